@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventflow.plans import app_events, page_events
+from eventflow.plans import actions, app_events, page_events, text, topics
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -45,4 +45,28 @@ JOBS: dict[str, Job] = {
     "lateness_by_lane_hour": app_events.lateness_by_lane_hour,
     "event_log_route": app_events.event_log_route,
     "key_by_partition": app_events.key_by_partition,
+    # action and profile line streams
+    "action_profile_window_join": actions.action_profile_window_join,
+    "action_profile_cogroup": actions.action_profile_cogroup,
+    "action_profile_window_left_join": actions.action_profile_window_left_join,
+    "action_profile_enrich_asof": actions.action_profile_enrich_asof,
+    "action_profile_lookup": actions.action_profile_lookup,
+    "profile_state_final": actions.profile_state_final,
+    "action_parse_tap": actions.action_parse_tap,
+    "action_keyed_upper": actions.action_keyed_upper,
+    "connect_co_map": actions.connect_co_map,
+    "union_prefix": actions.union_prefix,
+    "stamp_processing_time": actions.stamp_processing_time,
+    # watched text files and user lines
+    "word_count": text.word_count,
+    "word_count_jdbc_upsert": text.word_count_jdbc_upsert,
+    "word_count_kv_upsert": text.word_count_kv_upsert,
+    "line_stream_words": text.line_stream_words,
+    "file_watch_reemit": text.file_watch_reemit,
+    "user_info_upper": text.user_info_upper,
+    # topic records
+    "kafka_lines_read": topics.kafka_lines_read,
+    "kafka_sliding_event_count": topics.kafka_sliding_event_count,
+    "kafka_word_count": topics.kafka_word_count,
+    "kafka_lines_write": topics.kafka_lines_write,
 }

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventflow.plans import actions, app_events, page_events, text, topics
+from eventflow.plans import actions, app_events, io_jobs, page_events, text, topics
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -69,4 +69,10 @@ JOBS: dict[str, Job] = {
     "kafka_sliding_event_count": topics.kafka_sliding_event_count,
     "kafka_word_count": topics.kafka_word_count,
     "kafka_lines_write": topics.kafka_lines_write,
+    "kafka_start_offsets": topics.kafka_start_offsets,
+    "kafka_bounded_backfill": topics.kafka_bounded_backfill,
+    # user-defined sources and sinks
+    "custom_partitioned_source": io_jobs.custom_partitioned_source,
+    "sink_text_labeled": io_jobs.sink_text_labeled,
+    "sink_partition_tagged": io_jobs.sink_partition_tagged,
 }

@@ -1,0 +1,2 @@
+-- The app event log, all rows and columns.
+SELECT * FROM app_events

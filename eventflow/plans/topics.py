@@ -10,7 +10,8 @@ from eventflow.operators.time_windows import END, START, count_per_window
 from eventflow.operators.words import word_counts
 from eventflow.sinks.topic import to_records
 from eventflow.sources import tables
-from eventflow.sources.kafka import decode_records, usable_lines
+from eventflow.functions.text import decode_utf8
+from eventflow.sources.kafka import decode_records, earliest_offsets, slice_offsets, usable_lines
 from eventflow.sources.page_events import valid_events
 
 PAGE_TOPIC = "page-events"
@@ -41,3 +42,28 @@ def kafka_lines_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = tables.page_event_lines(spark, tables_dir)
     valid = valid_events(lines.withColumnRenamed("value", "line"), value="line", keep=("line",))
     return to_records(valid, F.col("line"))
+
+
+def kafka_start_offsets(spark: SparkSession, tables_dir: str, mode: str = "specific", skip: int = 100) -> DataFrame:
+    """Page-events records from chosen start positions per partition.
+
+    'specific' starts every partition ``skip`` records past its earliest
+    retained offset; 'earliest' reads everything and 'latest' none of the
+    existing records.
+    """
+    records = tables.kafka_records(spark, tables_dir)
+    starting = earliest_offsets(records, PAGE_TOPIC, skip) if mode == "specific" else mode
+    rows = slice_offsets(records, PAGE_TOPIC, starting=starting)
+    return rows.select("partition", "offset", decode_utf8("value").alias("line"))
+
+
+def kafka_bounded_backfill(spark: SparkSession, tables_dir: str, span: int = 1000) -> DataFrame:
+    """Batch backfill of page-events from the earliest offsets to fixed stop offsets.
+
+    The stop offset of a partition is its earliest offset plus ``span``
+    (exclusive); the read ends there even when more records exist.
+    """
+    records = tables.kafka_records(spark, tables_dir)
+    ending = earliest_offsets(records, PAGE_TOPIC, span)
+    rows = slice_offsets(records, PAGE_TOPIC, starting="earliest", ending=ending)
+    return rows.select("partition", "offset", decode_utf8("value").alias("line"))

@@ -16,6 +16,17 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from eventflow.session import ship_package
+
+
+def local_path(path: str) -> str:
+    """POSIX path of a ``file:`` URI (Python writers use the local or mounted file system)."""
+    if path.startswith("file://"):
+        return path[len("file://") :]
+    if path.startswith("file:"):
+        return path[len("file:") :]
+    return path
+
 
 class TaggedLineWriter:
     """Writes every value twice, bare and prefixed with the task index.
@@ -26,7 +37,7 @@ class TaggedLineWriter:
     """
 
     def __init__(self, folder: str) -> None:
-        self.folder = folder
+        self.folder = local_path(folder)
         self._fh = None
         self._tmp = None
         self._final = None
@@ -69,6 +80,8 @@ def write_with(
     batches; only the writer's own ``process`` is called per value.
     """
 
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ctx = TaskContext.get()
         pid = ctx.partitionId() if ctx else 0

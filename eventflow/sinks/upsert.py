@@ -19,6 +19,8 @@ from collections.abc import Callable, Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from eventflow.session import ship_package
+
 
 def upsert_statement(table: str, key_cols: Sequence[str], value_cols: Sequence[str], dialect: str = "sqlite") -> str:
     """The upsert statement for one row, with ``?``/``%s`` placeholders by dialect."""
@@ -48,6 +50,8 @@ def sql_upsert(
     stmt = upsert_statement(table, key_cols, value_cols, dialect)
     cols = [*key_cols, *value_cols]
 
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         conn = connect()
         n = 0
@@ -77,6 +81,8 @@ def hash_upsert(
 ) -> int:
     """Set ``field -> value`` (as text) in one key-value hash for every row."""
 
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
         n = 0

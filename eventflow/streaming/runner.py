@@ -61,3 +61,4 @@ def run_until_offset(df: DataFrame, out_path: str, checkpoint: str, offset: int,
         if _end_offset(q) >= offset:
             return runs
     raise RuntimeError("source did not reach the requested offset")
+

@@ -249,9 +249,10 @@ def session_summary(
     start: str = "session_start_ms",
     end: str = "session_end_ms",
     count_name: str = "n",
+    num_buckets: int | None = None,
 ) -> DataFrame:
     """One row per session: start, end (last time + gap) and row count."""
-    tagged = with_sessions(df, time_col, gap_ms, keys, session_col=start)
+    tagged = with_sessions(df, time_col, gap_ms, keys, session_col=start, num_buckets=num_buckets)
     return tagged.groupBy(*keys, start).agg(
         (F.max(time_col) + F.lit(gap_ms)).alias(end),
         F.count(F.lit(1)).alias(count_name),

@@ -202,3 +202,12 @@ def key_by_partition(spark: SparkSession, tables_dir: str, n: int = 16) -> DataF
     """Rows placed by user into ``n`` partitions, with each row's partition."""
     placed = key_by(_events(spark, tables_dir).select("seq", "guid"), ["guid"], n)
     return placed.select("seq", "guid", F.spark_partition_id().alias("partition"))
+
+
+def proc_session_idle_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user processing-time sessions closed after 30 s without arrivals,
+    replayed by the streaming state machine on the recorded ingest times."""
+    from eventflow.streaming.idle_sessions import replay_folder
+
+    out = replay_folder(spark, tables_dir, glob="app_events.parquet", gap_ms=SESSION_GAP_MS)
+    return out.select("guid", "session_start_ms", "session_end_ms", "n")

@@ -45,6 +45,7 @@ JOBS: dict[str, Job] = {
     "lateness_by_lane_hour": app_events.lateness_by_lane_hour,
     "event_log_route": app_events.event_log_route,
     "key_by_partition": app_events.key_by_partition,
+    "proc_session_idle_close": app_events.proc_session_idle_close,
     # action and profile line streams
     "action_profile_window_join": actions.action_profile_window_join,
     "action_profile_cogroup": actions.action_profile_cogroup,

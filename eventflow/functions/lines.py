@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A base-10 integer as line parsers accept it: optional sign, digits only.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
@@ -67,7 +68,8 @@ def keep_where(df: DataFrame, condition: Column, columns: Sequence[Column | str]
     code-generated, so this stays a single fused stage.
     """
     row = F.struct(*columns)
-    return df.select(F.inline(F.array_compact(F.array(F.when(condition, row)))))
+    none = F.array().cast(T.ArrayType(df.select(row).schema[0].dataType))
+    return df.select(F.inline(F.when(condition, F.array(row)).otherwise(none)))
 
 
 def page_line_fields(lines: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:

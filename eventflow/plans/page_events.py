@@ -19,8 +19,9 @@ SLIDE_SIZE_MS = 30_000
 SLIDE_STEP_MS = 10_000
 
 
-def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_events(tables.page_event_lines(spark, tables_dir))
+def _events(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("file", "line_no", "recv_ts")) -> DataFrame:
+    """Valid page events with only the ``keep`` line columns (the scan reads no more)."""
+    return valid_events(tables.page_event_lines(spark, tables_dir), keep=keep)
 
 
 def sliding_counts(events: DataFrame, size_ms: int = SLIDE_SIZE_MS, slide_ms: int = SLIDE_STEP_MS) -> DataFrame:
@@ -33,7 +34,7 @@ def sliding_event_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Every valid line counts, however late; re-landed copies count again.
     """
-    return sliding_counts(_events(spark, tables_dir)).select("guid", START, END, "n")
+    return sliding_counts(_events(spark, tables_dir, keep=())).select("guid", START, END, "n")
 
 
 def page_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def double_duration(events: DataFrame) -> DataFrame:
 def transform_double(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Named transform with a declared output type, doubling durations."""
     return named_transform(
-        _events(spark, tables_dir),
+        _events(spark, tables_dir, keep=("file", "line_no")),
         "double_duration",
         double_duration,
         "file STRING, line_no INT, duration2 BIGINT",
@@ -65,7 +66,7 @@ def transform_double(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_hourly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page and hour of event time: views and total duration."""
-    ev = _events(spark, tables_dir).select("page_id", "ts_ms", "duration")
+    ev = _events(spark, tables_dir, keep=()).select("page_id", "ts_ms", "duration")
     hourly = ev.withColumn(START, tumbling_start("ts_ms", 3_600_000))
     return hourly.groupBy("page_id", START).agg(
         F.count(F.lit(1)).alias("views"),

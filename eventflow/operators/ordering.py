@@ -74,7 +74,7 @@ def bucketize(df: DataFrame, sort_cols: Sequence[str | Column], num_buckets: int
     """
     k = bucket_count(df.sparkSession, num_buckets)
     ranged = df.repartitionByRange(k, *sort_cols).withColumn(BUCKET, F.spark_partition_id())
-    return materialize(ranged)
+    return materialize(ranged, "buckets")
 
 
 def _key_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], broadcast: bool) -> DataFrame:

@@ -54,14 +54,18 @@ def _counter():
 _COUNTER = _counter()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint folder and read it back (lineage cut).
-
-    A reliable checkpoint survives lost executors, and pins any
-    partition-dependent column (such as a range bucket) to one value.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    This cuts the lineage: lost executors re-read the table instead of
+    recomputing its inputs, and any partition-dependent column (such as a
+    range bucket) keeps the value it was written with.  Parquet keeps the
+    table columnar and compressed, so later reads touch only the columns
+    they use.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -211,3 +211,21 @@ def proc_session_idle_close(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     out = replay_folder(spark, tables_dir, glob="app_events.parquet", gap_ms=SESSION_GAP_MS)
     return out.select("guid", "session_start_ms", "session_end_ms", "n")
+
+
+def app_event_first_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At-least-once redeliveries collapsed: each distinct event at its first arrival.
+
+    Copies agree in every column but seq, recv_ms and lane.  The attribute
+    map is compared by its sorted entries, so entry order does not matter.
+    ``copies`` counts the deliveries.  The first arrival is picked with a
+    mergeable ``min_by``, so duplicates combine before the shuffle.
+    """
+    ev = _events(spark, tables_dir)
+    content = ["guid", "session_id", "event_id", "ts_ms"]
+    keyed = ev.withColumn("_info_key", F.array_sort(F.map_entries("event_info")))
+    first = F.min_by(F.struct("seq", "event_info", "recv_ms", "lane"), F.col("seq"))
+    out = keyed.groupBy(*content, "_info_key").agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"))
+    return out.select(
+        "_first.seq", *content, "_first.event_info", "_first.recv_ms", "_first.lane", "copies"
+    )

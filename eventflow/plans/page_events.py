@@ -164,3 +164,22 @@ def late_event_drop(spark: SparkSession, tables_dir: str, delay_ms: int = 0) ->
 def windowed_events(events: DataFrame, size_ms: int, slide_ms: int | None = None) -> DataFrame:
     """Events repeated once per window they fall in (epoch-ms bounds)."""
     return assign_windows(events, "ts_ms", size_ms, slide_ms)
+
+
+# A re-landed copy of a file carries this suffix before its extension.
+RELANDED_SUFFIX = r"-r[0-9]+(\.[^./]*)\z"
+
+
+def page_line_first_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines with re-landed file copies collapsed to their first landing.
+
+    A copy named ``<name>-r1.csv`` repeats ``<name>.csv``; lines are
+    identified by (original file name, line number) and the earliest landing
+    is kept.  ``landings`` counts how often the line landed.
+    """
+    lines = tables.page_event_lines(spark, tables_dir)
+    original = F.regexp_replace("file", RELANDED_SUFFIX, "$1")
+    keyed = lines.withColumn("original_file", original)
+    first = F.min_by(F.struct("file", "value", "recv_ts"), F.struct("recv_ts", "file"))
+    out = keyed.groupBy("original_file", "line_no").agg(first.alias("_first"), F.count(F.lit(1)).alias("landings"))
+    return out.select("original_file", "line_no", "_first.file", "_first.value", "_first.recv_ts", "landings")

@@ -46,6 +46,8 @@ JOBS: dict[str, Job] = {
     "event_log_route": app_events.event_log_route,
     "key_by_partition": app_events.key_by_partition,
     "proc_session_idle_close": app_events.proc_session_idle_close,
+    "app_event_first_arrivals": app_events.app_event_first_arrivals,
+    "page_line_first_landing": page_events.page_line_first_landing,
     # action and profile line streams
     "action_profile_window_join": actions.action_profile_window_join,
     "action_profile_cogroup": actions.action_profile_cogroup,

@@ -105,15 +105,22 @@ def _page_ok(prefix: str = "") -> Column:
     )
 
 
-def parse_page_events(lines: DataFrame, value: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+def parse_page_events(
+    lines: DataFrame, value: str = "value", keep: Sequence[str] = (), strict: bool = False
+) -> DataFrame:
     """Valid page-event lines as typed events plus the ``keep`` columns.
 
     Valid: at least five fields after trailing commas are removed, guid and
     ts_ms base-10 BIGINTs and duration a base-10 INT (each trimmed of
-    spaces); event_id and page_id verbatim; extra fields ignored.
+    spaces); event_id and page_id verbatim; extra fields ignored.  Invalid
+    lines are skipped, or with ``strict`` fail the job with the bad line.
     """
     keep = list(keep)
-    fields = page_line_fields(lines, value, keep)
+    fields = page_line_fields(lines, value, keep + ([value] if strict and value not in keep else []))
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("bad page-event line: "), F.col(value))).cast("boolean")
+        checked = fields.where(F.when(_page_ok(), F.lit(True)).otherwise(failure))
+        return checked.select(*keep, *PAGE_EVENT_FIELDS)
     return keep_where(fields, _page_ok(), [*keep, *PAGE_EVENT_FIELDS])
 
 

@@ -54,6 +54,8 @@ class TaggedLineWriter:
         return True
 
     def process(self, value) -> None:
+        if hasattr(value, "__fields__"):  # a Row from writeStream.foreach
+            value = value[0]
         text = "null" if value is None else str(value)
         self._fh.write(text + "\n")
         self._fh.write(f"{self._task}> {text}\n")

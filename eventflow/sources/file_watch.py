@@ -57,7 +57,7 @@ def read_file_lines(spark: SparkSession, versions: DataFrame) -> DataFrame:
     paths = [r["path"] for r in versions.select("path").distinct().collect()]
     if not paths:
         return spark.createDataFrame([], "path STRING, mtime TIMESTAMP, line_no INT, value STRING")
-    files = spark.read.option("wholetext", "true").text(paths).select(
+    files = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("mtime"),
         "value",

@@ -117,3 +117,18 @@ class SlidingCountJob:
 
     def quarantined(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_dir)
+
+
+def counts_without_watermark_stream(
+    events: DataFrame, time_ms: str = "ts_ms", size_ms: int = 30_000, slide_ms: int = 10_000, key: str = "guid"
+) -> DataFrame:
+    """Per key window counts with no watermark: run in update (or complete) mode.
+
+    Nothing is ever late, so state grows with the number of windows; the
+    latest emitted count of each window is its total so far.
+    """
+    timed = events.where(F.col(key).isNotNull()).select(key, event_time(time_ms).alias("event_time"))
+    agg = timed.groupBy(key, stream_window("event_time", size_ms, slide_ms).alias("window")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return agg.select(key, *window_bounds_ms("window"), "n")

@@ -77,6 +77,8 @@ def test_file_watch_emits_each_version_once(spark, scratch):
     assert file_watch.poll_once(spark, folder, manifest, out) == 1
     lines = spark.read.parquet(out)
     assert lines.count() == 2 + 1 + 3
+    latest_a = lines.where(F.col("path").endswith("a.txt")).orderBy(F.desc("mtime"), "line_no").collect()[:3]
+    assert [(r["line_no"], r["value"]) for r in latest_a] == [(1, "one two"), (2, "three"), (3, "four")]
     a_versions = lines.where(F.col("path").endswith("a.txt")).select("mtime").distinct().count()
     assert a_versions == 2
 

@@ -203,3 +203,37 @@ def test_idle_sessions_close_without_new_input(spark, scratch):
     finally:
         q.stop()
     assert got == {(1, 1000, 3500, 2), (1, 9000, 11000, 1), (2, 2000, 4000, 1)}
+
+
+def test_line_words_stream_with_bounded_files_per_trigger(spark, sf_small, scratch):
+    from eventflow.operators.words import words
+
+    landing = os.path.join(scratch, "landing")
+    land_in_chunks(tables.text_lines(spark, sf_small), "mtime", landing, 3)
+    stream = _stream(spark, landing, "text_lines", per_trigger=1)
+    out = _run_to_parquet(words(stream, keep=["path", "mtime", "line_no"], position="word_no"), scratch, "words")
+    _same(out, text.line_stream_words(spark, sf_small))
+
+
+def test_counts_without_watermark_in_update_mode(spark, sf_small, scratch):
+    from pyspark.sql import Window
+
+    from eventflow.plans import app_events
+    from eventflow.streaming.page_counts import counts_without_watermark_stream
+
+    landing = os.path.join(scratch, "landing")
+    land_in_chunks(tables.app_events(spark, sf_small), "seq", landing, 3)
+    updates = os.path.join(scratch, "updates")
+
+    def keep_updates(batch, epoch_id):
+        batch.withColumn("epoch", F.lit(epoch_id)).write.mode("append").parquet(updates)
+
+    counts = counts_without_watermark_stream(_stream(spark, landing, "app_events"))
+    writer = (
+        counts.writeStream.outputMode("update").foreachBatch(keep_updates)
+        .option("checkpointLocation", os.path.join(scratch, "ck"))
+    )
+    run_available(writer)
+    latest = Window.partitionBy("guid", "window_start_ms").orderBy(F.desc("epoch"))
+    final = spark.read.parquet(updates).withColumn("_r", F.row_number().over(latest)).where("_r = 1")
+    _same(final, app_events.window_counts_no_watermark(spark, sf_small))

@@ -77,18 +77,35 @@ def bucketize(df: DataFrame, sort_cols: Sequence[str | Column], num_buckets: int
     return materialize(ranged, "buckets")
 
 
-def _key_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], broadcast: bool) -> DataFrame:
-    """Join ``table`` on (bucket, keys) with null-safe key equality."""
-    renamed = table
-    cond = [rows[BUCKET] == F.col("_t_bucket")]
-    renamed = renamed.withColumnRenamed(BUCKET, "_t_bucket")
+def _non_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str], list[str]]:
+    """Replace nullable keys by non-null stand-ins (value or default, null flag).
+
+    Plain equality on the stand-ins groups null keys together, and lets the
+    join back use exactly the columns the rows are partitioned by, so the
+    large side is not shuffled again.  Returns the frame, the key columns to
+    use, and the helper columns to drop at the end.
+    """
+    fields = {f.name: f for f in df.schema.fields}
+    use: list[str] = []
+    helpers: list[str] = []
     for i, k in enumerate(keys):
-        renamed = renamed.withColumnRenamed(k, f"_t_key{i}")
-        cond.append(rows[k].eqNullSafe(F.col(f"_t_key{i}")))
+        if not fields[k].nullable:
+            use.append(k)
+            continue
+        value, flag = f"_kv{i}", f"_kn{i}"
+        df = df.withColumn(value, F.coalesce(F.col(k), F.lit(0).cast(fields[k].dataType))).withColumn(
+            flag, F.col(k).isNull()
+        )
+        use += [value, flag]
+        helpers += [value, flag]
+    return df, use, helpers
+
+
+def _key_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], broadcast: bool) -> DataFrame:
+    """Join ``table`` on (bucket, keys); keys are non-null stand-ins here."""
     if broadcast:
-        renamed = F.broadcast(renamed)
-    joined = rows.join(renamed, on=cond, how="inner")
-    return joined.drop("_t_bucket", *[f"_t_key{i}" for i in range(len(keys))])
+        table = F.broadcast(table)
+    return rows.join(table, on=[BUCKET, *keys], how="inner")
 
 
 def with_prefix(
@@ -107,8 +124,8 @@ def with_prefix(
     for s in specs:
         if s.kind not in _KINDS:
             raise ValueError(f"unknown prefix kind {s.kind!r}")
-    keys = list(keys)
     order_by = list(order_by)
+    df, keys, helper_keys = _non_null_keys(df, list(keys))
     rows = bucketize(df, [*keys, *order_by], num_buckets)
 
     w_local = Window.partitionBy(BUCKET, *keys).orderBy(*order_by)
@@ -165,7 +182,7 @@ def with_prefix(
         else:
             value = F.coalesce(local, carry)
         out_cols.append(value.alias(s.name))
-    helper = [f"_{p}_{s.name}" for s in specs for p in ("local", "carry")]
+    helper = [f"_{p}_{s.name}" for s in specs for p in ("local", "carry")] + helper_keys
     result = joined.select("*", *out_cols).drop(*helper)
     return result if keep_bucket else result.drop(BUCKET)
 
@@ -198,7 +215,7 @@ def with_sessions(
     the same key when the boundary gap is small enough.  Stitching only
     looks at one row per (bucket, key), so a hot key costs ``K`` rows there.
     """
-    keys = list(keys)
+    df, keys, helper_keys = _non_null_keys(df, list(keys))
     t = F.col(time_col)
     gap = F.lit(gap_ms)
     rows = bucketize(df, [*keys, time_col], num_buckets)
@@ -237,7 +254,9 @@ def with_sessions(
         F.when(F.col("_local_start") == F.col("_first_ls"), F.col("_session_first"))
         .otherwise(F.col("_local_start"))
     )
-    return joined.withColumn(session_col, session).drop("_local_start", "_first_ls", "_session_first", BUCKET)
+    return joined.withColumn(session_col, session).drop(
+        "_local_start", "_first_ls", "_session_first", BUCKET, *helper_keys
+    )
 
 
 def session_summary(

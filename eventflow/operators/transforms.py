@@ -30,7 +30,7 @@ def named_transform(
     """Apply ``fn`` as a named step whose output type is declared up front.
 
     The declared schema is checked when the plan is built, before any data
-    moves, so a transform that drifts from its contract fails fast.
+    moves, so a transform that drifts from its declared type fails fast.
     """
     out = df.transform(fn)
     want = _schema(output_schema)

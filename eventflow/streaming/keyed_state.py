@@ -209,36 +209,65 @@ def idle_sessions_stream(
     )
     conf = GroupStateTimeout.ProcessingTimeTimeout if timeout == "processing" else GroupStateTimeout.EventTimeTimeout
 
-    def emit(k, start, last, n):
-        return pd.DataFrame({key: [k[0]], "session_start_ms": [start], "session_end_ms": [last + gap_ms], "n": [n]})
+    def emit(k, starts, lasts, counts):
+        return pd.DataFrame(
+            {key: k[0], "session_start_ms": starts, "session_end_ms": lasts + gap_ms, "n": counts}
+        ).astype({"session_start_ms": "int64", "session_end_ms": "int64", "n": "int64"})
 
     def step(k, chunks, state):
         if state.hasTimedOut:
             start, last, n = state.get
             state.remove()
-            yield emit(k, start, last, n)
+            yield emit(k, np.array([start]), np.array([last]), np.array([n]))
             return
         pdf = _combined(chunks, [time_ms])
         t = pdf[time_ms].astype("int64").to_numpy()
-        start, last, n = state.get if state.exists else (int(t[0]), int(t[0]), 0)
-        if n and t[0] - last > gap_ms:
-            yield emit(k, start, last, n)
-            start, n = int(t[0]), 0
         breaks = np.nonzero(np.diff(t) > gap_ms)[0]
-        seg_start = 0
-        for b in breaks:
-            seg = t[seg_start : b + 1]
-            yield emit(k, start, int(seg[-1]), n + len(seg))
-            start, n = int(t[b + 1]), 0
-            seg_start = b + 1
-        tail = t[seg_start:]
-        last, n = int(tail[-1]), n + len(tail)
-        state.update((start, last, n))
+        first_idx = np.concatenate([[0], breaks + 1])
+        last_idx = np.concatenate([breaks, [len(t) - 1]])
+        starts, lasts = t[first_idx], t[last_idx]
+        counts = last_idx - first_idx + 1
+        if state.exists:
+            p_start, p_last, p_n = state.get
+            if t[0] - p_last > gap_ms:
+                starts = np.concatenate([[p_start], starts])
+                lasts = np.concatenate([[p_last], lasts])
+                counts = np.concatenate([[p_n], counts])
+            else:
+                starts[0] = p_start
+                counts[0] += p_n
+        if len(starts) > 1:
+            yield emit(k, starts[:-1], lasts[:-1], counts[:-1])
+        state.update((int(starts[-1]), int(lasts[-1]), int(counts[-1])))
         if timeout == "processing":
             state.setTimeoutDuration(gap_ms)
         else:
-            state.setTimeoutTimestamp(last + gap_ms)
+            state.setTimeoutTimestamp(int(lasts[-1]) + gap_ms)
 
     return events.groupBy(key).applyInPandasWithState(
         step, out_schema, "start LONG, last LONG, n LONG", "append", conf
     )
+
+
+def watermark_trace_stream(events: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Each row with the event-time watermark in force in its micro-batch.
+
+    ``events`` must carry a watermark (``withWatermark``).  The watermark a
+    streaming engine applies moves once per micro-batch, so all rows of a
+    batch report the same value (null before the first watermark is set).
+    Keying only spreads the work; no state is kept.
+    """
+    ship_package(events.sparkSession)
+    out_schema = T.StructType([*_fields(events, columns), T.StructField("watermark_ms", T.LongType())])
+    cols = list(columns)
+
+    def step(k, chunks, state):
+        wm = state.getCurrentWatermarkMs()
+        for pdf in chunks:
+            out = pdf[cols].copy()
+            out["watermark_ms"] = None if wm <= 0 else wm
+            yield out
+
+    return events.groupBy(key).applyInPandasWithState(
+        step, out_schema, "unused LONG", "append", GroupStateTimeout.NoTimeout
+    )

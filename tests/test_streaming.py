@@ -237,3 +237,19 @@ def test_counts_without_watermark_in_update_mode(spark, sf_small, scratch):
     latest = Window.partitionBy("guid", "window_start_ms").orderBy(F.desc("epoch"))
     final = spark.read.parquet(updates).withColumn("_r", F.row_number().over(latest)).where("_r = 1")
     _same(final, app_events.window_counts_no_watermark(spark, sf_small))
+
+
+def test_watermark_trace_moves_per_micro_batch(spark, scratch):
+    from eventflow.streaming.keyed_state import watermark_trace_stream
+
+    # made-up events in three landed files
+    landing = os.path.join(scratch, "landing")
+    schema = "guid BIGINT, ts_ms BIGINT"
+    for rows in ([(1, 10_000), (2, 40_000)], [(1, 20_000)], [(2, 5_000)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        time.sleep(0.05)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    timed = stream.withColumn("ts", F.timestamp_millis("ts_ms")).withWatermark("ts", "1 second")
+    out = _run_to_parquet(watermark_trace_stream(timed, "guid", ["guid", "ts_ms"]), scratch, "trace")
+    got = sorted((r["ts_ms"], r["watermark_ms"]) for r in out.collect())
+    assert got == [(5_000, 39_000), (10_000, None), (20_000, 39_000), (40_000, None)]

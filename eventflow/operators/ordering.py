@@ -19,8 +19,8 @@ The scan here splits the order instead of the keys:
    local prefix.  Without keys the totals table has exactly ``K`` rows and is
    broadcast; with keys the join is co-partitioned with the window output.
 
-``K`` defaults to ``spark.sql.shuffle.partitions`` (at least the default
-parallelism), i.e. the cluster's configured shuffle width.
+``K`` defaults to ``spark.sql.shuffle.partitions``, capped at four buckets
+per core of the cluster (and at least one per core).
 """
 
 from __future__ import annotations
@@ -59,10 +59,17 @@ class Prefix:
 
 
 def bucket_count(spark, num_buckets: int | None = None) -> int:
+    """Buckets of an ordered scan: the shuffle width, capped at four per core.
+
+    The cap keeps a session whose shuffle width was sized for other work
+    from cutting a small input into many near-empty buckets; on a large
+    cluster it still allows tens of thousands of buckets.
+    """
     if num_buckets:
         return int(num_buckets)
+    cores = max(spark.sparkContext.defaultParallelism, 1)
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle, spark.sparkContext.defaultParallelism, 1)
+    return max(cores, min(shuffle, 4 * cores))
 
 
 def bucketize(df: DataFrame, sort_cols: Sequence[str | Column], num_buckets: int | None = None) -> DataFrame:

@@ -66,7 +66,14 @@ def replay_folder(
         .option("checkpointLocation", os.path.join(work, "checkpoint"))
         .outputMode("append")
     )
-    run_available(writer)
+    # A fresh query fixes its number of state partitions at its first run;
+    # size it to the cluster rather than to the session's shuffle width.
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(max(1, spark.sparkContext.defaultParallelism)))
+    try:
+        run_available(writer)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     for _ in range(2):
         sentinel = spark.createDataFrame([(SENTINEL_GUID, SENTINEL_MS)], "guid BIGINT, recv_ms BIGINT")
         sentinel.coalesce(1).write.mode("append").parquet(control)

@@ -139,3 +139,26 @@ def test_odd_rows_match_reference(spark, odd_dir, name):
     cols, got = compare.spark_rows(JOBS[name](spark, odd_dir), json_cols)
     want = compare.duck_rows(con, reference_sql.load(name), cols, json_cols)
     assert compare.diff(got, want) == ""
+
+
+def test_routed_and_validated_writes(spark, sf_small, scratch):
+    from eventflow.plans.app_events import event_log_sides
+    from eventflow.sinks.routing import write_routed, write_validated_lines
+
+    ev = tables.app_events(spark, sf_small)
+    paths = {"launch": os.path.join(scratch, "launch"), "back": os.path.join(scratch, "back")}
+    write_routed(ev, event_log_sides(), os.path.join(scratch, "main"), paths)
+    assert spark.read.parquet(os.path.join(scratch, "main")).count() == ev.count()
+    launches = spark.read.parquet(paths["launch"])
+    assert launches.count() == ev.where(F.col("event_id") == "appLaunch").count()
+    assert launches.columns == ev.columns
+    assert spark.read.parquet(paths["back"]).count() == ev.where(F.col("event_id") == "putBack").count()
+    with pytest.raises(KeyError):
+        write_routed(ev, event_log_sides(), os.path.join(scratch, "m2"), {"nope": os.path.join(scratch, "x")})
+
+    lines = tables.page_event_lines(spark, sf_small)
+    write_validated_lines(lines, os.path.join(scratch, "parsed"), os.path.join(scratch, "quarantine"))
+    parsed = spark.read.parquet(os.path.join(scratch, "parsed"))
+    quarantine = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    assert parsed.count() + quarantine.count() == lines.count()
+    assert quarantine.where(F.col("status") == "ok").count() == 0

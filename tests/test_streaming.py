@@ -253,3 +253,42 @@ def test_watermark_trace_moves_per_micro_batch(spark, scratch):
     out = _run_to_parquet(watermark_trace_stream(timed, "guid", ["guid", "ts_ms"]), scratch, "trace")
     got = sorted((r["ts_ms"], r["watermark_ms"]) for r in out.collect())
     assert got == [(5_000, 39_000), (10_000, None), (20_000, 39_000), (40_000, None)]
+
+
+def test_topic_lines_stream_resumes_without_repeats(spark, sf_small, scratch):
+    from eventflow.sources.kafka import decode_records
+
+    records = tables.kafka_records(spark, sf_small)
+    staged = land_in_chunks(records, "timestamp", os.path.join(scratch, "staged"), 2)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    os.replace(staged[0], os.path.join(landing, "a.parquet"))
+
+    def run():
+        stream = _stream(spark, landing, "kafka_records")
+        return _run_to_parquet(decode_records(stream).select("topic", "partition", "offset", "line", "ok"), scratch, "lines")
+
+    run()
+    os.replace(staged[1], os.path.join(landing, "b.parquet"))
+    out = run()  # resumes from the checkpointed position
+    _same(out, decode_records(records).select("topic", "partition", "offset", "line", "ok"))
+
+
+def test_topic_word_totals_stream(spark, sf_small, scratch):
+    from pyspark.sql import Window
+
+    from eventflow.plans import topics
+    from eventflow.sources.kafka import usable_lines
+
+    landing = os.path.join(scratch, "landing")
+    land_in_chunks(tables.kafka_records(spark, sf_small), "timestamp", landing, 2)
+    updates = os.path.join(scratch, "updates")
+
+    def keep(batch, epoch_id):
+        batch.withColumn("epoch", F.lit(epoch_id)).write.mode("append").parquet(updates)
+
+    lines = usable_lines(_stream(spark, landing, "kafka_records"), "text-lines").withColumnRenamed("line", "value")
+    run_word_count_upserts(spark, landing, os.path.join(scratch, "ck"), keep, lines=lines)
+    latest = Window.partitionBy("word").orderBy(F.desc("epoch"))
+    final = spark.read.parquet(updates).withColumn("_r", F.row_number().over(latest)).where("_r = 1")
+    _same(final, topics.kafka_word_count(spark, sf_small))

@@ -225,7 +225,10 @@ def with_sessions(
     df, keys, helper_keys = _non_null_keys(df, list(keys))
     t = F.col(time_col)
     gap = F.lit(gap_ms)
-    rows = bucketize(df, [*keys, time_col], num_buckets)
+    # Rows with equal (key, time) may be numerous; a unique tiebreaker lets the
+    # range partitioner split them too (ties are 0 apart, so any cut is safe).
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    rows = bucketize(tied, [*keys, time_col, "_tie"], num_buckets).drop("_tie")
 
     w_local = Window.partitionBy(BUCKET, *keys).orderBy(time_col)
     prev = F.lag(t).over(w_local)

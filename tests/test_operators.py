@@ -173,3 +173,15 @@ def test_named_transform_checks_declared_type(spark):
     assert ok.first()["v2"] == 2
     with pytest.raises(TypeError):
         named_transform(df, "double", lambda d: d.select((F.col("v") * 2).alias("v2")), "v2 BIGINT")
+
+
+def test_sessions_split_a_hot_repeated_time_across_buckets(spark):
+    from eventflow.operators.ordering import BUCKET, bucketize
+
+    rows = [(1, 1000)] * 3000 + [(1, 50000), (2, 7)]
+    df = spark.createDataFrame(rows, "k BIGINT, t BIGINT")
+    got = sorted(tuple(r) for r in session_summary(df, "t", 30000, ["k"], num_buckets=4).collect())
+    assert got == [(1, 1000, 31000, 3000), (1, 50000, 80000, 1), (2, 7, 30007, 1)]
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    sizes = [r["count"] for r in bucketize(tied, ["k", "t", "_tie"], 4).groupBy(BUCKET).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 1500

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.lines import parse_actions, parse_integer, parse_profiles
 from eventflow.functions.text import prefixed, render_fields, upper_full
 from eventflow.operators.joins import asof_enrich, cogroup_window, lookup, window_join
-from eventflow.operators.transforms import SideOutputs, co_map, key_by, union_checked
+from eventflow.operators.transforms import co_map, key_by, union_checked
 from eventflow.sources import tables
 
 PREFIX = "p_"
@@ -176,12 +176,3 @@ def union_prefix(spark: SparkSession, tables_dir: str, prefix: str = PREFIX) ->
 def stamp_processing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every action line stamped with the wall-clock time of its processing."""
     return tables.action_lines(spark, tables_dir).select("seq", F.current_timestamp().alias("proc_ts"))
-
-
-def action_sides() -> SideOutputs:
-    """Example routing of actions: page loads and ad clicks to their own outputs."""
-    return (
-        SideOutputs()
-        .declare("page_load", F.col("event_id") == F.lit("pageLoad"), [F.col("seq"), F.col("id")])
-        .declare("ad_click", F.col("event_id") == F.lit("adClick"), [F.col("seq"), F.col("id")])
-    )

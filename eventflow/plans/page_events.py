@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.lines import split_fields
 from eventflow.operators.count_windows import count_sliding, count_tumbling
 from eventflow.operators.ordering import Prefix, with_prefix
-from eventflow.operators.time_windows import END, START, assign_windows, count_per_window, tumbling_start
+from eventflow.operators.time_windows import END, START, count_per_window, tumbling_start
 from eventflow.operators.transforms import named_transform
 from eventflow.operators.watermarks import is_late, windows_after_late_drop, with_watermark_trace
 from eventflow.sources import tables
@@ -161,11 +161,6 @@ def late_event_drop(spark: SparkSession, tables_dir: str, delay_ms: int = 0) ->
     return out.select("guid", START, END, "n", "dropped")
 
 
-def windowed_events(events: DataFrame, size_ms: int, slide_ms: int | None = None) -> DataFrame:
-    """Events repeated once per window they fall in (epoch-ms bounds)."""
-    return assign_windows(events, "ts_ms", size_ms, slide_ms)
-
-
 # A re-landed copy of a file carries this suffix before its extension.
 RELANDED_SUFFIX = r"-r[0-9]+(\.[^./]*)\z"
 

@@ -9,9 +9,8 @@ of failing the job.  Arrival order of landed lines is
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from eventflow.functions.lines import PAGE_EVENT_FIELDS, PAGE_STATUS_OK, classify_page_lines, parse_page_events
+from eventflow.functions.lines import PAGE_EVENT_FIELDS, classify_page_lines, parse_page_events
 
 # Arrival order of landed lines: landing time, then file, then line.
 ARRIVAL_ORDER = ["recv_ts", "file", "line_no"]
@@ -27,8 +26,3 @@ def classify_lines(lines: DataFrame, value: str = "value", keep: tuple[str, ...]
 def valid_events(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ("file", "line_no", "recv_ts")) -> DataFrame:
     """Only the valid lines, as typed page events plus the ``keep`` columns."""
     return parse_page_events(lines, value, keep)
-
-
-def rejected_lines(classified: DataFrame) -> DataFrame:
-    """Quarantine view: rows whose status is not 'ok'."""
-    return classified.where(F.col("status") != PAGE_STATUS_OK)

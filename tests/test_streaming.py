@@ -8,7 +8,6 @@ import os
 import sqlite3
 import time
 
-import pytest
 from pyspark.sql import functions as F
 
 import compare

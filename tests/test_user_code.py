@@ -6,7 +6,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from eventflow.functions.lines import parse_page_events

@@ -229,3 +229,33 @@ def app_event_first_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(
         "_first.seq", *content, "_first.event_info", "_first.recv_ms", "_first.lane", "copies"
     )
+
+
+def ingest_lag_by_lane_hour(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per ingest lane and hour of ingest time: how late events arrive.
+
+    lag_ms = recv_ms - ts_ms (negative when the device clock runs ahead).
+    Quantiles come from ``percentile_approx``, a mergeable sketch with rank
+    error about 1/``accuracy``, so partial sketches combine before the
+    shuffle; ``over_2min`` is the exact share of rows more than two minutes
+    late.
+    """
+    ev = _events(spark, tables_dir).select("lane", "recv_ms", (F.col("recv_ms") - F.col("ts_ms")).alias("lag"))
+    hour = F.col("recv_ms") - F.pmod(F.col("recv_ms"), F.lit(3_600_000))
+    q = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
+    out = ev.groupBy("lane", hour.alias("hour_start_ms")).agg(
+        F.count(F.lit(1)).alias("n"),
+        q.alias("_q"),
+        F.max("lag").alias("max_lag_ms"),
+        F.avg((F.col("lag") > F.lit(120_000)).cast("double")).alias("over_2min"),
+    )
+    return out.select(
+        "lane",
+        "hour_start_ms",
+        "n",
+        F.col("_q")[0].alias("p50_lag_ms"),
+        F.col("_q")[1].alias("p95_lag_ms"),
+        F.col("_q")[2].alias("p99_lag_ms"),
+        "max_lag_ms",
+        "over_2min",
+    )

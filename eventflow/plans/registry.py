@@ -48,6 +48,7 @@ JOBS: dict[str, Job] = {
     "proc_session_idle_close": app_events.proc_session_idle_close,
     "app_event_first_arrivals": app_events.app_event_first_arrivals,
     "page_line_first_landing": page_events.page_line_first_landing,
+    "ingest_lag_by_lane_hour": app_events.ingest_lag_by_lane_hour,
     # action and profile line streams
     "action_profile_window_join": actions.action_profile_window_join,
     "action_profile_cogroup": actions.action_profile_cogroup,

@@ -162,3 +162,23 @@ def test_routed_and_validated_writes(spark, sf_small, scratch):
     quarantine = spark.read.parquet(os.path.join(scratch, "quarantine"))
     assert parsed.count() + quarantine.count() == lines.count()
     assert quarantine.where(F.col("status") == "ok").count() == 0
+
+
+def test_ingest_lag_quantiles_within_sketch_error(spark, sf_mid):
+    import numpy as np
+
+    out = {(r["lane"], r["hour_start_ms"]): r for r in app_events.ingest_lag_by_lane_hour(spark, sf_mid).collect()}
+    pdf = tables.app_events(spark, sf_mid).select("lane", "recv_ms", "ts_ms").toPandas()
+    pdf["lag"] = pdf["recv_ms"] - pdf["ts_ms"]
+    pdf["hour"] = pdf["recv_ms"] - pdf["recv_ms"] % 3_600_000
+    assert len(out) == pdf.groupby(["lane", "hour"]).ngroups
+    for (lane, hour), g in pdf.groupby(["lane", "hour"]):
+        row = out[(lane, hour)]
+        lags = np.sort(g["lag"].to_numpy())
+        assert row["n"] == len(lags) and row["max_lag_ms"] == lags[-1]
+        assert row["over_2min"] == pytest.approx((lags > 120_000).mean())
+        for q, col in ((0.5, "p50_lag_ms"), (0.95, "p95_lag_ms"), (0.99, "p99_lag_ms")):
+            low = np.searchsorted(lags, row[col], side="left") / len(lags)
+            high = np.searchsorted(lags, row[col], side="right") / len(lags)
+            tol = 0.01 + 1 / len(lags)
+            assert low - tol <= q <= high + tol

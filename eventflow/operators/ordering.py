@@ -10,7 +10,8 @@ The scan here splits the order instead of the keys:
 1. Range-partition the rows on ``(keys..., order...)`` into ``K`` buckets.
    Spark samples the sort key, so a hot key is cut into several buckets by
    its order column.  The bucket id is the partition index, pinned by a
-   reliable checkpoint so that every later read sees the same cut.
+   table written under the checkpoint folder, so every later read sees the
+   same cut.
 2. Inside each ``(bucket, key)`` group, a window computes the local prefix.
 3. A small table of per-``(bucket, key)`` totals (at most ``K + keys`` rows)
    gets an exclusive prefix over earlier buckets of the same key.  For a key
@@ -76,8 +77,9 @@ def bucketize(df: DataFrame, sort_cols: Sequence[str | Column], num_buckets: int
     """Range-partition on ``sort_cols`` and tag each row with its bucket.
 
     Buckets follow the sort order: every row of bucket ``i`` sorts before
-    every row of bucket ``i + 1``.  The result is checkpointed so the bucket
-    assignment is fixed even if executors are lost and stages re-run.
+    every row of bucket ``i + 1``.  The result is written under the checkpoint
+    folder so the bucket assignment is fixed even if executors are lost and
+    stages re-run.
     """
     k = bucket_count(df.sparkSession, num_buckets)
     ranged = df.repartitionByRange(k, *sort_cols).withColumn(BUCKET, F.spark_partition_id())

@@ -1,7 +1,7 @@
 """Session helpers: checkpoint folder, lineage cuts and shipping the package.
 
-Lineage is cut with a reliable ``DataFrame.checkpoint`` written under the
-folder named by ``spark.checkpoint.dir``.  On a cluster that folder must be a
+Lineage is cut by writing a Parquet table under the folder named by
+``spark.checkpoint.dir``.  On a cluster that folder must be a
 shared file system (HDFS, S3, ...); it is read from the session and never
 invented there.  Only a local-mode session without a setting gets a fresh
 scratch folder of its own.

@@ -108,23 +108,12 @@ def window_keyed_event_session(spark: SparkSession, tables_dir: str) -> DataFram
 def user_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user session (gap 30 s): rows and the count of each event kind.
 
-    Kinds are counted per (session, kind) first, which is a small partial
-    aggregate, and only then folded into one map per session.
+    Kinds are counted per (partial session, kind) first, a small table, and
+    only then folded into one map per session.
     """
-    from eventflow.operators.ordering import with_sessions
-
     ev = _keyed(spark, tables_dir).select("guid", "ts_ms", "event_id")
-    tagged = with_sessions(ev, "ts_ms", SESSION_GAP_MS, keys=["guid"], session_col="session_start_ms")
-    per_kind = tagged.groupBy("guid", "session_start_ms", "event_id").agg(
-        F.count(F.lit(1)).alias("_c"), F.max("ts_ms").alias("_last")
-    )
-    return per_kind.groupBy("guid", "session_start_ms").agg(
-        (F.max("_last") + F.lit(SESSION_GAP_MS)).alias("session_end_ms"),
-        F.sum("_c").alias("n"),
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("event_id").isNotNull(), F.struct("event_id", "_c")))
-        ).alias("kinds"),
-    )
+    out = session_summary(ev, "ts_ms", SESSION_GAP_MS, keys=["guid"], count_by="event_id", count_by_name="kinds")
+    return out.select("guid", "session_start_ms", "session_end_ms", "n", "kinds")
 
 
 def window_keyed_event_sliding(spark: SparkSession, tables_dir: str, delay_ms: int = 120_000) -> DataFrame:

@@ -71,3 +71,17 @@ def test_sessions_match_model(spark, rows, buckets, gap):
     unkeyed = session_summary(df.select("t"), "t", gap, num_buckets=buckets).collect()
     want = _model_sessions([(0, t, None) for _, t, _ in rows], gap)
     assert sorted((0, r["session_start_ms"], r["session_end_ms"], r["n"]) for r in unkeyed) == want
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=rows_strategy, buckets=st.sampled_from([1, 3, 7]), gap=st.sampled_from([0, 10]))
+def test_row_session_tags_match_model(spark, rows, buckets, gap):
+    from eventflow.operators.ordering import with_sessions
+
+    data = [(i, k, t) for i, (k, t, _) in enumerate(rows)]
+    df = spark.createDataFrame(data, "rid BIGINT, k BIGINT, t BIGINT")
+    got = {r["rid"]: r["s"] for r in with_sessions(df, "t", gap, keys=["k"], session_col="s", num_buckets=buckets).collect()}
+    sessions = _model_sessions(rows, gap)
+    for rid, k, t in data:
+        starts = [s for kk, s, e, _ in sessions if kk == k and s <= t <= e - gap]
+        assert got[rid] == starts[0]

@@ -291,3 +291,51 @@ def test_topic_word_totals_stream(spark, sf_small, scratch):
     latest = Window.partitionBy("word").orderBy(F.desc("epoch"))
     final = spark.read.parquet(updates).withColumn("_r", F.row_number().over(latest)).where("_r = 1")
     _same(final, topics.kafka_word_count(spark, sf_small))
+
+
+def test_window_joins_as_streams(spark, sf_small, scratch):
+    from eventflow.functions.lines import parse_actions, parse_profiles
+    from eventflow.functions.text import render_fields
+    from eventflow.streaming.joins import window_join_stream
+
+    # land both line streams in two matching cuts, then one far-future line each
+    a = tables.action_lines(spark, sf_small)
+    p = tables.profile_lines(spark, sf_small)
+    edge = a.select(F.unix_micros("arrival_ts").cast("double").alias("k")).approxQuantile("k", [0.5], 0.0)
+    cut = [dt.datetime.fromtimestamp(edge[0] / 1e6, dt.timezone.utc)]
+    land_by_edges(a, "arrival_ts", cut, os.path.join(scratch, "a"))
+    land_by_edges(p, "arrival_ts", cut, os.path.join(scratch, "p"))
+
+    def streams():
+        acts = parse_actions(_stream(spark, os.path.join(scratch, "a"), "action_lines"), keep=["seq", "arrival_ts"])
+        profs = parse_profiles(_stream(spark, os.path.join(scratch, "p"), "profile_lines"), keep=["seq", "arrival_ts"])
+        left = acts.select(F.col("seq").alias("action_seq"), F.col("arrival_ts").alias("a_ts"), "id", "event_id")
+        right = profs.select(F.col("seq").alias("profile_seq"), F.col("arrival_ts").alias("p_ts"), "id", "age", "city")
+        return left, right
+
+    left, right = streams()
+    inner = window_join_stream(left, right, "id", "a_ts", "p_ts", 20_000)
+    inner_out = inner.select(
+        "action_seq", "profile_seq", "id", "event_id", "age", "city", "window_start",
+        render_fields("id", "event_id", "id", "age", "city").alias("line"),
+    )
+    _same(_run_to_parquet(inner_out, scratch, "inner"), actions.action_profile_window_join(spark, sf_small))
+
+    left, right = streams()
+    outer = window_join_stream(left, right, "id", "a_ts", "p_ts", 30_000, how="left")
+    outer_out = outer.select("action_seq", "profile_seq", "id", "event_id", "age", "city")
+    w = (
+        outer_out.writeStream.format("parquet").option("path", os.path.join(scratch, "left"))
+        .option("checkpointLocation", os.path.join(scratch, "ck_left")).outputMode("append")
+    )
+    run_available(w)
+    far = dt.datetime(2100, 1, 1, tzinfo=dt.timezone.utc)
+    for i in range(2):  # the second run evicts windows closed by the first one's watermark
+        spark.createDataFrame([(10**9 + i, far, "flush,flush")], tables.SCHEMAS["action_lines"]).write.mode(
+            "append").parquet(os.path.join(scratch, "a"))
+        spark.createDataFrame([(10**9 + i, far, "flush,0,x")], tables.SCHEMAS["profile_lines"]).write.mode(
+            "append").parquet(os.path.join(scratch, "p"))
+        run_available(w)
+    got = spark.read.parquet(os.path.join(scratch, "left")).where(F.col("id") != "flush")
+    want = actions.action_profile_window_left_join(spark, sf_small).drop("line")
+    _same(got, want)

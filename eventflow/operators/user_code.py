@@ -118,3 +118,19 @@ def process_keyed(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame
     """Run ``fn`` over all rows of each key (the key's rows meet in one task)."""
     ship_package(df.sparkSession)
     return df.groupBy(*keys).applyInPandas(fn, schema)
+
+
+def cogroup_apply(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Hand each key's rows from both inputs to ``fn`` (either side may be empty).
+
+    Use it where the per-key logic is arbitrary code; for collecting or
+    aggregating both sides, ``operators.joins.cogroup_window`` stays native.
+    """
+    ship_package(left.sparkSession)
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)

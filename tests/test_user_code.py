@@ -88,3 +88,17 @@ def test_strict_parsing_fails_on_a_bad_line(spark):
     bad = spark.createDataFrame([("1,e01,10000,p01,10",), ("1,e01,10000,p01",)], "value STRING")
     with pytest.raises(Exception, match="bad page-event line"):
         parse_page_events(bad, strict=True).collect()
+
+
+def test_cogroup_apply_sees_both_sides(spark):
+    from eventflow.operators.user_code import cogroup_apply
+
+    left = spark.createDataFrame([("1", 10), ("1", 11), ("2", 12)], "id STRING, a BIGINT")
+    right = spark.createDataFrame([("1", 20), ("3", 21)], "id STRING, b BIGINT")
+
+    def count_both(lhs, rhs):
+        key = lhs["id"].iloc[0] if len(lhs) else rhs["id"].iloc[0]
+        return pd.DataFrame({"id": [key], "n_left": [len(lhs)], "n_right": [len(rhs)]})
+
+    out = cogroup_apply(left, right, ["id"], count_both, "id STRING, n_left BIGINT, n_right BIGINT").collect()
+    assert sorted(tuple(r) for r in out) == [("1", 2, 1), ("2", 1, 0), ("3", 0, 1)]

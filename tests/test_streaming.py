@@ -339,3 +339,13 @@ def test_window_joins_as_streams(spark, sf_small, scratch):
     got = spark.read.parquet(os.path.join(scratch, "left")).where(F.col("id") != "flush")
     want = actions.action_profile_window_left_join(spark, sf_small).drop("line")
     _same(got, want)
+
+
+def test_flagship_stream_with_default_delay_counts_every_line(spark, sf_small, scratch):
+    landing = os.path.join(scratch, "landing")
+    land_in_chunks(tables.page_event_lines(spark, sf_small), "recv_ts", landing, 4)
+    job = SlidingCountJob(spark, landing, os.path.join(scratch, "out"), os.path.join(scratch, "q"),
+                          os.path.join(scratch, "ck"), max_files_per_trigger=1)
+    job.run_available()
+    job.flush()
+    _same(job.results(), page_events.sliding_event_count(spark, sf_small))

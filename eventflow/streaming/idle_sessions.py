@@ -5,9 +5,9 @@ state with a processing-time timeout: a session closes 30 s after its last
 arrival even while the input is idle.  For replay and audit the same
 operator runs on the recorded ingest time (``recv_ms``) with an event-time
 timeout under a zero-delay watermark, so results are reproducible.  At the
-end of a replay two sentinel rows far in the future are landed in the job's
-own control folder, one run each, so the watermark passes every open
-session and it is emitted.
+end of a replay a sentinel row far in the future is landed in the job's
+own control folder; it moves the watermark past every open session, and the
+empty batch that follows emits them.
 """
 
 from __future__ import annotations
@@ -74,8 +74,9 @@ def replay_folder(
         run_available(writer)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
-    for _ in range(2):
-        sentinel = spark.createDataFrame([(SENTINEL_GUID, SENTINEL_MS)], "guid BIGINT, recv_ms BIGINT")
-        sentinel.coalesce(1).write.mode("append").parquet(control)
-        run_available(writer)
+    # One sentinel after all data moves the watermark past every session; the
+    # stateful operator then runs an empty batch that fires their timeouts.
+    sentinel = spark.createDataFrame([(SENTINEL_GUID, SENTINEL_MS)], "guid BIGINT, recv_ms BIGINT")
+    sentinel.coalesce(1).write.mode("append").parquet(control)
+    run_available(writer)
     return spark.read.parquet(out).where(F.col("guid") != F.lit(SENTINEL_GUID))

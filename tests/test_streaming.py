@@ -349,3 +349,26 @@ def test_flagship_stream_with_default_delay_counts_every_line(spark, sf_small, s
     job.run_available()
     job.flush()
     _same(job.results(), page_events.sliding_event_count(spark, sf_small))
+
+
+def test_asof_state_survives_a_restart(spark, sf_small, scratch):
+    a = tables.action_lines(spark, sf_small)
+    p = tables.profile_lines(spark, sf_small)
+    edges = a.select(F.unix_micros("arrival_ts").cast("double").alias("k")).approxQuantile("k", [0.5], 0.0)
+    cuts = [dt.datetime.fromtimestamp(e / 1e6, dt.timezone.utc) for e in edges]
+    staged_a = land_by_edges(a, "arrival_ts", cuts, os.path.join(scratch, "sa"))
+    staged_p = land_by_edges(p, "arrival_ts", cuts, os.path.join(scratch, "sp"))
+    la, lp = os.path.join(scratch, "a"), os.path.join(scratch, "p")
+    os.makedirs(la)
+    os.makedirs(lp)
+
+    def run():
+        enriched = enrich_actions_stream(_stream(spark, la, "action_lines"), _stream(spark, lp, "profile_lines"))
+        return _run_to_parquet(enriched, scratch, "asof")
+
+    os.replace(staged_a[0], os.path.join(la, "0.parquet"))
+    os.replace(staged_p[0], os.path.join(lp, "0.parquet"))
+    run()  # stops here; the latest profile per id is in the checkpointed state
+    os.replace(staged_a[1], os.path.join(la, "1.parquet"))
+    os.replace(staged_p[1], os.path.join(lp, "1.parquet"))
+    _same(run(), actions.action_profile_enrich_asof(spark, sf_small))

@@ -182,3 +182,18 @@ def test_ingest_lag_quantiles_within_sketch_error(spark, sf_mid):
             high = np.searchsorted(lags, row[col], side="right") / len(lags)
             tol = 0.01 + 1 / len(lags)
             assert low - tol <= q <= high + tol
+
+
+def test_relanded_copies_collapse_to_first_landing(spark, data_dir):
+    from eventflow.plans import page_events
+
+    sf = os.path.join(data_dir, "sf0.1")
+    lines = tables.page_event_lines(spark, sf)
+    copies = lines.where(F.col("file").rlike(r"-r[0-9]+\.csv$"))
+    if copies.count() == 0:
+        pytest.skip("no re-landed files at this scale")
+    out = page_events.page_line_first_landing(spark, sf)
+    assert out.count() == lines.count() - copies.count()
+    twice = out.where("landings = 2")
+    assert twice.count() == copies.count()
+    assert twice.where(F.col("file").rlike(r"-r[0-9]+\.csv$")).count() == 0

@@ -337,12 +337,12 @@ def session_summary(
     )
     tagged = joined.withColumn(start, session)
     out_keys = list(keys)
-    merged = tagged.groupBy(*out_keys, start, *sub).agg(F.sum("_n").alias("_n"), F.max("_last").alias("_last"))
-    aggs = [
-        (F.max("_last") + gap).alias(end),
-        F.sum("_n").alias(count_name),
-    ]
-    if count_by:
-        entries = F.collect_list(F.when(F.col(count_by).isNotNull(), F.struct(F.col(count_by), F.col("_n"))))
-        aggs.append(F.map_from_entries(entries).alias(count_by_name))
-    return merged.groupBy(*out_keys, start).agg(*aggs)
+    totals = [(F.max("_last") + gap).alias(end), F.sum("_n").alias(count_name)]
+    if not count_by:
+        return tagged.groupBy(*out_keys, start).agg(*totals)
+    # Partial sessions are few per session; one exchange by session serves
+    # both the per-value counts and the per-session fold.
+    by_session = tagged.repartition(*out_keys, start)
+    merged = by_session.groupBy(*out_keys, start, count_by).agg(F.sum("_n").alias("_n"), F.max("_last").alias("_last"))
+    entries = F.collect_list(F.when(F.col(count_by).isNotNull(), F.struct(F.col(count_by), F.col("_n"))))
+    return merged.groupBy(*out_keys, start).agg(*totals, F.map_from_entries(entries).alias(count_by_name))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventflow.operators.ordering import Prefix, with_prefix
 
@@ -74,14 +75,30 @@ def cogroup_window(
     return both.groupBy(key, window_col).agg(*aggs)
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = 5_000_000) -> DataFrame:
-    """Broadcast hint for a dimension whose row count is checked to be small.
+def _row_bytes(dim: DataFrame) -> Column:
+    """Approximate bytes of a row: text and binary lengths plus 8 per other field."""
+    parts = []
+    for f in dim.schema.fields:
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            parts.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)))
+        else:
+            parts.append(F.lit(8))
+    total = F.lit(0)
+    for p in parts:
+        total = total + p
+    return total
 
-    Beyond ``max_rows`` the dimension is joined by shuffle instead, so a
-    dimension that grows never exhausts executor memory.
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = 5_000_000, max_bytes: int = 256 * 1024 * 1024) -> DataFrame:
+    """Broadcast hint for a dimension whose size is checked to be small.
+
+    One aggregate pass counts the rows and their approximate bytes; beyond
+    ``max_rows`` or ``max_bytes`` the dimension is joined by shuffle
+    instead, so a dimension that grows never exhausts executor memory.
     """
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    stats = dim.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(dim)).alias("b")).first()
+    rows, size = stats["n"], stats["b"] or 0
+    return F.broadcast(dim) if rows <= max_rows and size <= max_bytes else dim
 
 
 def lookup(facts: DataFrame, dim: DataFrame, key: str, max_broadcast_rows: int = 5_000_000) -> DataFrame:

@@ -63,17 +63,20 @@ def test_ordered_scans_never_move_all_rows_to_one_task(spark, sf_small):
 def test_lookup_falls_back_to_a_shuffle_join_beyond_the_limit(spark, sf_small):
     from pyspark.sql import functions as F
 
-    from eventflow.operators.joins import lookup
+    from eventflow.operators.joins import broadcast_if_small, lookup
     from eventflow.sources import tables
 
     facts = tables.action_lines(spark, sf_small).select(F.split("value", ",")[0].alias("id"))
     dim = tables.profile_snapshot(spark, sf_small).select("id", "age")
     small = lookup(facts, dim, "id")
     with_limit = lookup(facts, dim, "id", max_broadcast_rows=0)
+    too_wide = facts.join(broadcast_if_small(dim, max_bytes=10), "id", "left")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         text = plan(with_limit)
         assert "BroadcastHashJoin" not in text and "Join" in text
+        assert "BroadcastHashJoin" not in plan(too_wide)
+        assert "BroadcastHashJoin" in plan(small)
         assert sorted(map(tuple, with_limit.collect())) == sorted(map(tuple, small.collect()))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -101,9 +101,20 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = 5_000_000, max_bytes: int
     return F.broadcast(dim) if rows <= max_rows and size <= max_bytes else dim
 
 
-def lookup(facts: DataFrame, dim: DataFrame, key: str, max_broadcast_rows: int = 5_000_000) -> DataFrame:
-    """Left join a static dimension (one row per key); a miss gives nulls."""
-    return facts.join(broadcast_if_small(dim, max_broadcast_rows), on=key, how="left")
+def lookup(
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    max_broadcast_rows: int = 5_000_000,
+    max_broadcast_bytes: int = 256 * 1024 * 1024,
+) -> DataFrame:
+    """Left join a static dimension (one row per key); a miss gives nulls.
+
+    Works for batch and streaming facts (a stream-static join); the
+    dimension is broadcast only when its checked size allows.
+    """
+    small = broadcast_if_small(dim, max_broadcast_rows, max_broadcast_bytes)
+    return facts.join(small, on=key, how="left")
 
 
 def asof_enrich(

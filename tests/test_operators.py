@@ -185,3 +185,21 @@ def test_sessions_split_a_hot_repeated_time_across_buckets(spark):
     tied = df.withColumn("_tie", F.monotonically_increasing_id())
     sizes = [r["count"] for r in bucketize(tied, ["k", "t", "_tie"], 4).groupBy(BUCKET).count().collect()]
     assert len(sizes) == 4 and max(sizes) < 1500
+
+
+def test_row_transforms_and_placement(spark):
+    from eventflow.operators.transforms import filter_rows, flat_map, key_by, map_rows, set_parallelism
+
+    df = spark.createDataFrame([(i,) for i in range(1, 7)], "v INT")
+    assert [r["w"] for r in map_rows(df, w=F.col("v") * 2).orderBy("w").collect()] == [2, 4, 6, 8, 10, 12]
+    assert [r["v"] for r in filter_rows(df, F.col("v") % 2 == 0).orderBy("v").collect()] == [2, 4, 6]
+    same = flat_map(df, F.array("v"), "x")
+    assert sorted(r["x"] for r in same.collect()) == [1, 2, 3, 4, 5, 6]
+    lines = spark.createDataFrame([("12 13 14",), ("181",)], "value STRING")
+    words = flat_map(lines, F.split("value", " "), "word", position="pos")
+    assert sorted((r["pos"], r["word"]) for r in words.collect()) == [(0, "12"), (0, "181"), (1, "13"), (2, "14")]
+    assert set_parallelism(df, 3).rdd.getNumPartitions() == 3
+    assert set_parallelism(df.repartition(6), 2).rdd.getNumPartitions() == 2
+    placed = key_by(spark.createDataFrame([(i % 3, i) for i in range(30)], "k INT, v INT"), ["k"], 5)
+    parts = placed.select("k", F.spark_partition_id().alias("p")).distinct().groupBy("k").count()
+    assert parts.where("count > 1").count() == 0

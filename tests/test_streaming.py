@@ -372,3 +372,16 @@ def test_asof_state_survives_a_restart(spark, sf_small, scratch):
     os.replace(staged_a[1], os.path.join(la, "1.parquet"))
     os.replace(staged_p[1], os.path.join(lp, "1.parquet"))
     _same(run(), actions.action_profile_enrich_asof(spark, sf_small))
+
+
+def test_text_line_stream_reads_landed_files(spark, scratch):
+    from eventflow.sources.files import read_line_stream
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # made-up text files
+    for i, body in enumerate(["a b\nc\n", "d e f\n"]):
+        with open(os.path.join(landing, f"f{i}.txt"), "w") as fh:
+            fh.write(body)
+    out = _run_to_parquet(read_line_stream(spark, landing, max_files_per_trigger=1), scratch, "lines")
+    assert sorted(r["value"] for r in out.collect()) == ["a b", "c", "d e f"]

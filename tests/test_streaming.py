@@ -385,3 +385,31 @@ def test_text_line_stream_reads_landed_files(spark, scratch):
             fh.write(body)
     out = _run_to_parquet(read_line_stream(spark, landing, max_files_per_trigger=1), scratch, "lines")
     assert sorted(r["value"] for r in out.collect()) == ["a b", "c", "d e f"]
+
+
+def test_text_sink_and_routed_outputs_on_streams(spark, sf_small, scratch):
+    from eventflow.plans.app_events import event_log_sides
+    from eventflow.sinks.routing import routed_batch_writer
+    from eventflow.sinks.text import write_text_stream
+
+    landing = os.path.join(scratch, "actions")
+    land_in_chunks(tables.action_lines(spark, sf_small), "seq", landing, 2)
+    out = os.path.join(scratch, "text")
+    run_available(write_text_stream(_stream(spark, landing, "action_lines"), "value", out,
+                                    os.path.join(scratch, "ck_text"), label="actions"))
+    got = sorted(r["value"] for r in spark.read.text(out).collect())
+    assert got == sorted("actions> " + r["value"] for r in tables.action_lines(spark, sf_small).collect())
+
+    events = os.path.join(scratch, "events")
+    land_in_chunks(tables.app_events(spark, sf_small), "seq", events, 2)
+    paths = {"launch": os.path.join(scratch, "launch"), "back": os.path.join(scratch, "back")}
+    writer = (
+        _stream(spark, events, "app_events").writeStream
+        .foreachBatch(routed_batch_writer(event_log_sides(), os.path.join(scratch, "main"), paths))
+        .option("checkpointLocation", os.path.join(scratch, "ck_route"))
+    )
+    run_available(writer)
+    ev = tables.app_events(spark, sf_small)
+    assert spark.read.parquet(os.path.join(scratch, "main")).count() == ev.count()
+    assert spark.read.parquet(paths["launch"]).count() == ev.where(F.col("event_id") == "appLaunch").count()
+    assert spark.read.parquet(paths["back"]).count() == ev.where(F.col("event_id") == "putBack").count()

@@ -413,3 +413,26 @@ def test_text_sink_and_routed_outputs_on_streams(spark, sf_small, scratch):
     assert spark.read.parquet(os.path.join(scratch, "main")).count() == ev.count()
     assert spark.read.parquet(paths["launch"]).count() == ev.where(F.col("event_id") == "appLaunch").count()
     assert spark.read.parquet(paths["back"]).count() == ev.where(F.col("event_id") == "putBack").count()
+
+
+def test_live_sessions_stamp_arrival_and_close_when_idle(spark, scratch):
+    from eventflow.streaming.idle_sessions import live_sessions
+
+    # made-up arrivals: three rows of user 1 and one of user 2 in one file
+    landing = os.path.join(scratch, "landing")
+    spark.createDataFrame([(1,), (1,), (1,), (2,)], "guid BIGINT").coalesce(1).write.parquet(landing)
+    stream = spark.readStream.schema("guid BIGINT").parquet(landing)
+    q = (
+        live_sessions(stream, gap_ms=1500).writeStream.format("memory").queryName("live_sessions")
+        .outputMode("append").option("checkpointLocation", os.path.join(scratch, "ck"))
+        .trigger(processingTime="300 milliseconds").start()
+    )
+    try:
+        deadline = time.time() + 60
+        rows = []
+        while time.time() < deadline and len(rows) < 2:
+            time.sleep(1)
+            rows = spark.sql("SELECT guid, n, session_end_ms - session_start_ms AS span FROM live_sessions").collect()
+    finally:
+        q.stop()
+    assert sorted((r["guid"], r["n"], r["span"]) for r in rows) == [(1, 3, 1500), (2, 1, 1500)]

@@ -436,3 +436,23 @@ def test_live_sessions_stamp_arrival_and_close_when_idle(spark, scratch):
     finally:
         q.stop()
     assert sorted((r["guid"], r["n"], r["span"]) for r in rows) == [(1, 3, 1500), (2, 1, 1500)]
+
+
+def test_paced_counter_counts_from_one_without_gaps(spark, scratch):
+    from eventflow.sources.generators import paced_counter_stream
+
+    q = (
+        paced_counter_stream(spark, rows_per_second=50, num_partitions=2).writeStream.format("memory")
+        .queryName("paced_counter").option("checkpointLocation", os.path.join(scratch, "ck"))
+        .trigger(processingTime="500 milliseconds").start()
+    )
+    try:
+        deadline = time.time() + 60
+        values = []
+        while time.time() < deadline and len(values) < 50:
+            time.sleep(1)
+            values = [r["value"] for r in spark.sql("SELECT value FROM paced_counter").collect()]
+    finally:
+        q.stop()
+    values.sort()
+    assert values[0] == 1 and values == list(range(1, len(values) + 1)) and len(values) >= 50

@@ -197,3 +197,15 @@ def test_relanded_copies_collapse_to_first_landing(spark, data_dir):
     twice = out.where("landings = 2")
     assert twice.count() == copies.count()
     assert twice.where(F.col("file").rlike(r"-r[0-9]+\.csv$")).count() == 0
+
+
+def test_offset_positions_reject_unknown_modes(spark, sf_small):
+    records = tables.kafka_records(spark, sf_small)
+    with pytest.raises(ValueError):
+        offsets_json("t", "newest")
+    with pytest.raises(ValueError):
+        slice_offsets(records, "page-events", "earliest", ending="earliest")
+    stops = {0: 5, 1: 5}
+    bounded = slice_offsets(records, "page-events", "earliest", ending=stops)
+    assert bounded.where(F.col("partition") > 1).count() == 0
+    assert bounded.where(F.col("offset") >= 5).count() == 0

@@ -154,7 +154,7 @@ def write_warc(records: DataFrame, path: str) -> None:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of text archives written by ``write_warc``, as ``derive_records`` returned them."""
     separator = f"\r\n\r\n{VERSION}\r\n"
-    value = F.regexp_replace("value", rf"\A{VERSION}\r\n|\r\n\r\n\z", "")
+    value = F.regexp_replace("value", rf"\A{VERSION}\r\n", "")
     rows = spark.read.option("lineSep", separator).text(path).select(value.alias("value"))
     head = F.concat(F.lit("\r\n"), F.substring_index("value", "\r\n\r\n", 1), F.lit("\r\n"))
 
@@ -162,6 +162,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         found = F.regexp_extract(head, rf"\r\n{name}: (.*?)\r\n", 1)
         return F.when(found != "", found)
 
+    length = header("Content-Length").cast("long")
+    block = F.substr("value", F.instr("value", "\r\n\r\n") + 4)
+    # The last record of a file still has its closing line breaks.
+    whole = F.when(F.octet_length(block) > length, F.substr(block, F.lit(1), F.length(block) - 4)).otherwise(block)
     return rows.select(
         header("WARC-Record-ID").alias("record_id"),
         header("WARC-Type").alias("record_type"),
@@ -169,7 +173,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         header("WARC-Target-URI").alias("target_uri"),
         header("WARC-Date").alias("warc_date"),
         header("Content-Type").alias("content_type"),
-        header("Content-Length").cast("long").alias("content_length"),
+        length.alias("content_length"),
         header("WARC-Block-Digest").alias("block_digest"),
-        F.expr("substring(value, instr(value, '\\r\\n\\r\\n') + 4)").alias("block"),
+        whole.alias("block"),
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable
 from itertools import chain
 
@@ -20,35 +21,44 @@ _CODECS: dict[tuple[str, str], "ChunkCodec"] = {}
 
 
 class ChunkCodec:
-    """Ids of whole texts from a bounded table of distinct chunks."""
+    """Ids of whole texts, as little-endian unsigned 32-bit integers, from a bounded table of distinct chunks.
+
+    The table has two generations.  When the younger one reaches ``limit``
+    bytes it becomes the older one, and what the texts still use moves on.
+    """
 
     def __init__(
         self,
         split: Callable[[str], list[str]],
         encode_chunks: Callable[[list[str]], Iterable[list[int]]],
         decode: Callable[[list[list[int]]], list[str]] | None = None,
-        limit: int = 12_000_000,
+        limit: int = 110_000_000,
     ):
         self._split = split
         self._encode_chunks = encode_chunks
-        self.decode = decode
+        self._decode = decode
         self._limit = limit
         self._size = 0
-        self._table: dict[str, tuple[int, ...]] = {}
+        self._table: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text counts as empty."""
         chunks = [self._split(t) if t else [] for t in texts]
-        distinct = set(chain.from_iterable(chunks))
-        new = list(distinct.difference(self._table))
         if self._size > self._limit:
-            self._table, self._size, new = {}, 0, list(distinct)
+            self._older, self._table, self._size = self._table, {}, 0
+        missing = set(chain.from_iterable(chunks)).difference(self._table)
+        found = {c: self._older[c] for c in missing if c in self._older}
+        new = list(missing.difference(found))
         if new:
-            for chunk, ids in zip(new, self._encode_chunks(new)):
-                self._table[chunk] = tuple(ids)
-                self._size += 24 + len(chunk) + len(ids)
+            found.update((c, array("I", ids).tobytes()) for c, ids in zip(new, self._encode_chunks(new)))
+        self._table.update(found)
+        self._size += sum(200 + len(c) + len(ids) for c, ids in found.items())
         find = self._table.__getitem__
-        return [list(chain.from_iterable(map(find, c))) for c in chunks]
+        return [b"".join(map(find, c)) for c in chunks]
+
+    def decode(self, ids: list[bytes]) -> list[str]:
+        return self._decode([array("I", x).tolist() for x in ids])
 
 
 def model_bytes(path: str) -> bytes:
@@ -96,8 +106,15 @@ def _tokenizers(model: bytes) -> ChunkCodec:
         raise ValueError("this tokenizer keeps white space; its words can't be encoded on their own")
     batch = getattr(tok, "encode_batch_fast", tok.encode_batch)
 
+    # Small letters reach the model as they are, unless this tokenizer treats them otherwise.
+    plain = re.compile("[a-z]+").fullmatch
+    direct = all(
+        [t.id for t in tok.model.tokenize(w)] == tok.encode(w, add_special_tokens=False).ids for w in ("a", "the", "qzxj")
+    )
+
     def encode_chunks(chunks: list[str]) -> Iterable[list[int]]:
-        return (e.ids for e in batch(chunks, add_special_tokens=False))
+        rest = iter(batch([c for c in chunks if not (direct and plain(c))], add_special_tokens=False))
+        return ([t.id for t in tok.model.tokenize(c)] if direct and plain(c) else next(rest).ids for c in chunks)
 
     return ChunkCodec(lambda text: text.split(" "), encode_chunks)
 

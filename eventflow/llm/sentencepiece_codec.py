@@ -11,6 +11,7 @@ import hashlib
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -53,16 +54,17 @@ def encode_and_decode(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = codec("sentencepiece", model)
+        begin, end = (array("I", [i]).tobytes() for i in (begin_id, end_id))
         for whole in batches:
             for at in range(0, whole.num_rows, _SLICE):
                 batch = whole.slice(at, _SLICE)
-                ids = [[begin_id, *x, end_id] for x in pieces.encode(batch.column(1).to_pylist())]
+                ids = [begin + x + end for x in pieces.encode(batch.column(1).to_pylist())]
                 texts = pieces.decode(ids) if decoding else []
                 made = {
-                    "n_tokens": lambda: [len(x) for x in ids],
-                    "ids": lambda: ids,
+                    "n_tokens": lambda: [len(x) // 4 for x in ids],
+                    "ids": lambda: [np.frombuffer(x, np.int32) for x in ids],
                     "decoded": lambda: texts,
-                    "ids_sha256": lambda: [hashlib.sha256(array("I", x)).hexdigest() for x in ids],
+                    "ids_sha256": lambda: [hashlib.sha256(x).hexdigest() for x in ids],
                     "decoded_sha256": lambda: [hashlib.sha256(t.encode()).hexdigest() for t in texts],
                 }
                 yield pa.RecordBatch.from_arrays(

@@ -62,7 +62,7 @@ def count_tokens(
         for whole in batches:
             for at in range(0, whole.num_rows, _SLICE):
                 batch = whole.slice(at, _SLICE)
-                counts = [len(x) for x in pieces.encode(batch.column(1).to_pylist())]
+                counts = [len(x) // 4 for x in pieces.encode(batch.column(1).to_pylist())]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(counts, pa.int64())], names=["digest", "n_tokens"]
                 )

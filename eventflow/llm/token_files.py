@@ -43,19 +43,20 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = codec("tokenizers", model)
+        end = np.int32(end_id).tobytes()
         part, start = TaskContext.get().partitionId(), 0
         for whole in batches:
             for at in range(0, whole.num_rows, _SLICE):
                 batch = whole.slice(at, _SLICE)
-                ids = [np.array([*x, end_id], np.int32) for x in words.encode(batch.column(1).to_pylist())]
-                ends = np.cumsum([0, *map(len, ids)])
+                ids = [x + end for x in words.encode(batch.column(1).to_pylist())]
+                ends = np.cumsum([0, *map(len, ids)]) // 4
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0),
                         pa.array(np.full(len(ids), part, np.int32)),
                         pa.array(start + ends[:-1]),
                         pa.array(np.diff(ends)),
-                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids))),
+                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32))),
                     ],
                     names=[id_col, "part", "part_start", "n_tokens", "ids"],
                 )

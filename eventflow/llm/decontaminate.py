@@ -1,7 +1,7 @@
 """Benchmark questions found in documents, also with other numbers and names.
 
 Both sides are turned into templates: numbers, names and units become typed
-placeholders.  Windows of eight template tokens are joined by hash.  For
+placeholders.  Windows of six template tokens are joined by hash.  For
 each pair that meets, the question is then laid over the document at that
 place, which gives the share of equal tokens and the values that its slots
 take.  A slot value must stand for the same value throughout.
@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from eventflow.operators.joins import broadcast_if_small
+from eventflow.session import materialize
 
-WINDOW = 8
-# Every fourth window of a document is looked up among all windows of the questions.
-STRIDE = 4
+WINDOW = 6
+# Every sixth window of a document is looked up among all windows of the questions.
+STRIDE = 6
 UNITS = "mm|cm|m|km|mg|g|kg|ml|l|s|ms|min|h|hours?|minutes?|seconds?|days?|miles?|feet|inches|lbs?|percent|dollars?|euros?"
 
 
@@ -27,8 +28,8 @@ def _template(spaced: Column) -> Column:
     """One template token for each space-separated token of ``spaced``."""
     t = F.regexp_replace(spaced, r"\p{Lu}(?<=[\p{L}\p{N},;] .)\p{L}+", "\u0001")
     t = F.regexp_replace(t, r"\d+(?:[.,:/]\d+)*", "\u0002")
-    t = F.regexp_replace(t, rf"(?<=\u0002 ?)(?:{UNITS})(?![\p{{L}}\p{{N}}])", "\u0003")
-    return F.split(F.translate(F.lower(t), ".,;:!?\"'()[]{}%$€£#&*-", ""), " ")
+    t = F.regexp_replace(t, rf"\u0002( ?)(?:{UNITS})(?![\p{{L}}\p{{N}}])", "\u0002$1\u0003")
+    return F.split(F.regexp_replace(F.lower(t), r"[.,;:!?\"'()\[\]{}%$€£#&*-]", ""), " ")
 
 
 def _is_slot(token: Column) -> Column:
@@ -38,7 +39,7 @@ def _is_slot(token: Column) -> Column:
 def _windows(tokens: str, stride: int) -> Column:
     last = F.size(tokens) - WINDOW
     starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(tokens, i + 1, WINDOW)).alias("hash")))
+    return F.transform(starts, lambda i: F.xxhash64(F.slice(tokens, i + 1, WINDOW)))
 
 
 def find_leaks(
@@ -55,7 +56,7 @@ def find_leaks(
     in the document, from 0) and ``changed`` (slots with another value).
 
     A run of 11 template tokens always meets.  Runs that are mostly
-    placeholders don't count, nor do questions under eight tokens, null or
+    placeholders don't count, nor do questions under six tokens, null or
     empty texts.  Equal questions are reported under each id; a document id
     that occurs twice is reported once.
     """
@@ -64,29 +65,33 @@ def find_leaks(
         "item_tokens", _template(F.col("item_spaced"))
     )
 
-    literal = F.size(F.filter(F.slice("item_tokens", F.col("w.at") + 1, WINDOW), lambda t: ~_is_slot(t)))
+    literal = F.size(F.filter(F.slice("item_tokens", F.col("item_at") + 1, WINDOW), lambda t: ~_is_slot(t)))
     of_items = (
-        items.select("item_id", "item_tokens", F.explode(_windows("item_tokens", 1)).alias("w"))
+        items.select("item_id", "item_tokens", F.posexplode(_windows("item_tokens", 1)).alias("item_at", "hash"))
         .where(literal * 2 >= WINDOW)
-        .select("item_id", F.col("w.at").alias("item_at"), F.col("w.hash").alias("hash"))
+        .select("item_id", "item_at", "hash")
     )
     of_docs = (
         spaced.select("doc", _template(F.col("spaced")).alias("tokens"))
-        .select("doc", F.explode(_windows("tokens", STRIDE)).alias("w"))
-        .select("doc", F.col("w.at").alias("doc_at"), F.col("w.hash").alias("hash"))
+        .select("doc", F.posexplode(_windows("tokens", STRIDE)).alias("nth", "hash"))
+        .select("doc", (F.col("nth") * STRIDE).alias("doc_at"), "hash")
     )
-    met = (
+    met = materialize(
         of_docs.join(broadcast_if_small(of_items), "hash")
         .select("doc", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
-        .distinct()
+        .distinct(),
+        "template-matches",
     )
 
-    laid = (
-        spaced.join(met, "doc")
+    # Written out, as the checks below would otherwise split the texts again for every token.
+    laid = materialize(
+        spaced.join(broadcast_if_small(met), "doc")
         .join(broadcast_if_small(items), "item_id")
         .withColumn("tokens", _template(F.col("spaced")))
         .withColumn("words", F.split("spaced", " "))
         .withColumn("item_words", F.split("item_spaced", " "))
+        .drop("spaced", "item_spaced"),
+        "template-places",
     )
     here = lambda i: i + F.col("shift")
     inside = F.filter(

@@ -2,11 +2,11 @@
 
     python -m eventflow list
     python -m eventflow run NAME TABLES_DIR OUTPUT_DIR
-    python -m eventflow stream-sliding LANDING OUTPUT QUARANTINE CHECKPOINT [--flush] [--delay "7 hours"]
+    python -m eventflow stream-sliding LANDING OUTPUT QUARANTINE CHECKPOINT
 
 ``stream-sliding`` processes every page-event file landed so far (resuming
 from CHECKPOINT) and appends closed windows to OUTPUT and rejected lines to
-QUARANTINE; ``--flush`` marks the end of input and emits the open windows.
+QUARANTINE.
 
 The session is taken from ``spark-submit`` or built with the library's
 defaults; ``spark.checkpoint.dir`` must name a shared folder on a cluster.
@@ -49,19 +49,14 @@ def _stream_sliding(args: list[str]) -> int:
     parser.add_argument("output")
     parser.add_argument("quarantine")
     parser.add_argument("checkpoint")
-    parser.add_argument("--flush", action="store_true")
-    parser.add_argument("--delay", default="7 hours")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
     opts = parser.parse_args(args)
     spark = builder("eventflow-stream-sliding").getOrCreate()
     checkpoint_dir(spark)
     job = SlidingCountJob(
-        spark, opts.landing, opts.output, opts.quarantine, opts.checkpoint, opts.delay, opts.max_files_per_trigger
+        spark, opts.landing, opts.output, opts.quarantine, opts.checkpoint, opts.max_files_per_trigger
     )
-    if opts.flush:
-        job.flush()
-    else:
-        job.run_available()
+    job.run_available()
     return 0
 
 

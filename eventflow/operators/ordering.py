@@ -60,17 +60,8 @@ class Prefix:
 
 
 def bucket_count(spark, num_buckets: int | None = None) -> int:
-    """Buckets of an ordered scan: the shuffle width, capped at four per core.
-
-    The cap keeps a session whose shuffle width was sized for other work
-    from cutting a small input into many near-empty buckets; on a large
-    cluster it still allows tens of thousands of buckets.
-    """
-    if num_buckets:
-        return int(num_buckets)
-    cores = max(spark.sparkContext.defaultParallelism, 1)
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(cores, min(shuffle, 4 * cores))
+    """Buckets of an ordered scan: the configured shuffle width, unless given."""
+    return int(num_buckets or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def bucketize(df: DataFrame, sort_cols: Sequence[str | Column], num_buckets: int | None = None) -> DataFrame:
@@ -279,70 +270,33 @@ def session_summary(
     start: str = "session_start_ms",
     end: str = "session_end_ms",
     count_name: str = "n",
-    num_buckets: int | None = None,
     count_by: str | None = None,
     count_by_name: str = "kinds",
 ) -> DataFrame:
     """One row per session: start, end (last time + gap) and row count.
 
     With ``count_by`` a map column ``count_by_name`` counts each non-null
-    value of that column in the session.  Rows are first folded into local
-    sessions inside each bucket (one pass of the bucket window), and only
-    those partial sessions are stitched across bucket borders and merged,
-    so everything after the window works on a table the size of the
-    session count.
+    value of that column in the session.  Rows are first folded into cells
+    one gap long, map-side included.  Two rows of a cell are never more than
+    a gap apart, so only whole cells are put in order and joined, and a hot
+    key costs one row per gap of time instead of one per event.
     """
-    df, key_cols, helper_keys = _non_null_keys(df, list(keys))
     t = F.col(time_col)
-    gap = F.lit(gap_ms)
-    tied = df.withColumn("_tie", F.monotonically_increasing_id())
-    rows = bucketize(tied, [*key_cols, time_col, "_tie"], num_buckets).drop("_tie")
-
-    w_local = Window.partitionBy(BUCKET, *key_cols).orderBy(time_col)
-    prev = F.lag(t).over(w_local)
-    rows = rows.withColumn("_new", prev.isNull() | ((t - prev) > gap))
-    rows = rows.withColumn(
-        "_local_start",
-        F.max(F.when(F.col("_new"), t)).over(w_local.rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    orig_keys = [k for k in keys if k not in key_cols]
     sub = [count_by] if count_by else []
-    partial = rows.groupBy(BUCKET, *key_cols, *orig_keys, "_local_start", *sub).agg(
-        F.count(F.lit(1)).alias("_n"), F.max(t).alias("_last")
-    )
-    bounds = partial.groupBy(BUCKET, *key_cols).agg(
-        F.min("_local_start").alias("_first_ls"),
-        F.max("_local_start").alias("_last_ls"),
-        F.max("_last").alias("_last_t"),
+    cells = (
+        df.where(t.isNotNull())
+        .groupBy(*keys, *sub, (t - F.pmod(t, F.lit(gap_ms + 1))).alias("_cell"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_first"), F.max(t).alias("_last"))
     )
-    w_b = Window.partitionBy(*key_cols).orderBy(BUCKET)
-    prev_last = F.lag("_last_t").over(w_b)
-    bounds = bounds.withColumn("_cont", prev_last.isNotNull() & ((F.col("_first_ls") - prev_last) <= gap))
-    single = F.col("_first_ls") == F.col("_last_ls")
-    bounds = bounds.withColumn(
-        "_emit",
-        F.when(~single, F.col("_last_ls")).when(~F.col("_cont"), F.col("_first_ls")),
-    )
-    inherited = F.last("_emit", ignorenulls=True).over(w_b.rowsBetween(Window.unboundedPreceding, -1))
-    bounds = bounds.select(
-        BUCKET,
-        *key_cols,
-        "_first_ls",
-        F.when(F.col("_cont"), inherited).otherwise(F.col("_first_ls")).alias("_session_first"),
-    )
-    joined = _key_join(partial, bounds, key_cols, broadcast=not key_cols)
-    session = (
-        F.when(F.col("_local_start") == F.col("_first_ls"), F.col("_session_first"))
-        .otherwise(F.col("_local_start"))
+    order = Window.partitionBy(*keys).orderBy("_first", "_last")
+    reached = F.max("_last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = reached.isNull() | (F.col("_first") - reached > gap_ms)
+    tagged = cells.withColumn("_opens", F.when(opens, F.col("_first"))).withColumn(
+        start, F.max("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
     )
-    tagged = joined.withColumn(start, session)
-    out_keys = list(keys)
-    totals = [(F.max("_last") + gap).alias(end), F.sum("_n").alias(count_name)]
+    totals = [(F.max("_last") + gap_ms).alias(end), F.sum("_n").alias(count_name)]
     if not count_by:
-        return tagged.groupBy(*out_keys, start).agg(*totals)
-    # Partial sessions are few per session; one exchange by session serves
-    # both the per-value counts and the per-session fold.
-    by_session = tagged.repartition(*out_keys, start)
-    merged = by_session.groupBy(*out_keys, start, count_by).agg(F.sum("_n").alias("_n"), F.max("_last").alias("_last"))
+        return tagged.groupBy(*keys, start).agg(*totals)
+    merged = tagged.groupBy(*keys, start, count_by).agg(F.sum("_n").alias("_n"), F.max("_last").alias("_last"))
     entries = F.collect_list(F.when(F.col(count_by).isNotNull(), F.struct(F.col(count_by), F.col("_n"))))
-    return merged.groupBy(*out_keys, start).agg(*totals, F.map_from_entries(entries).alias(count_by_name))
+    return merged.groupBy(*keys, start).agg(*totals, F.map_from_entries(entries).alias(count_by_name))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.lines import split_words
+from eventflow.operators.joins import broadcast_if_small
 
 
 def words(lines: DataFrame, value: str = "value", keep: Sequence[str] = (), position: str | None = None) -> DataFrame:
@@ -27,4 +28,4 @@ def word_counts(lines: DataFrame, value: str = "value", count_name: str = "n") -
 def latest_versions(lines: DataFrame, path: str = "path", version: str = "mtime") -> DataFrame:
     """Only the rows of each file's latest version."""
     latest = lines.groupBy(path).agg(F.max(version).alias(version))
-    return lines.join(latest, on=[path, version], how="left_semi")
+    return lines.join(broadcast_if_small(latest), on=[path, version], how="left_semi")

@@ -198,7 +198,7 @@ def proc_session_idle_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     replayed by the streaming state machine on the recorded ingest times."""
     from eventflow.streaming.idle_sessions import replay_folder
 
-    out = replay_folder(spark, tables_dir, glob="app_events.parquet", gap_ms=SESSION_GAP_MS)
+    out = replay_folder(spark, tables.table_path(tables_dir, "app_events"), gap_ms=SESSION_GAP_MS)
     return out.select("guid", "session_start_ms", "session_end_ms", "n")
 
 

@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.operators.joins import broadcast_if_small
 from eventflow.functions.text import decode_utf8, utf8_ok
 
 Positions = str | Mapping[int, int]
@@ -35,14 +36,19 @@ def read_topic(
     topic: str,
     starting: Positions = "earliest",
     max_offsets_per_trigger: int | None = None,
+    skip_lost_offsets: bool = False,
 ) -> DataFrame:
-    """Streaming subscription to ``topic``; progress is kept in the query checkpoint."""
+    """Streaming subscription to ``topic``; progress is kept in the query checkpoint.
+
+    Offsets that expired before they were read stop the query, unless
+    ``skip_lost_offsets`` is set.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", topic)
         .option("startingOffsets", offsets_json(topic, starting))
-        .option("failOnDataLoss", "false")
+        .option("failOnDataLoss", str(not skip_lost_offsets).lower())
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
@@ -104,11 +110,11 @@ def slice_offsets(
     else:
         start_df = starting if isinstance(starting, DataFrame) else _positions_frame(spark, starting, "offset")
         start_df = start_df.select("partition", F.col("offset").alias("_start"))
-        rows = rows.join(start_df, "partition").where(F.col("offset") >= F.col("_start")).drop("_start")
+        rows = rows.join(broadcast_if_small(start_df), "partition").where(F.col("offset") >= F.col("_start")).drop("_start")
     if not isinstance(ending, str):
         end_df = ending if isinstance(ending, DataFrame) else _positions_frame(spark, ending, "offset")
         end_df = end_df.select("partition", F.col("offset").alias("_end"))
-        rows = rows.join(end_df, "partition").where(F.col("offset") < F.col("_end")).drop("_end")
+        rows = rows.join(broadcast_if_small(end_df), "partition").where(F.col("offset") < F.col("_end")).drop("_end")
     elif ending != "latest":
         raise ValueError("a stop position must be 'latest' or explicit offsets")
     return rows

@@ -44,19 +44,21 @@ def replay_sessions(events: DataFrame, gap_ms: int = 30_000) -> DataFrame:
 
 
 def replay_folder(
-    spark: SparkSession, folder: str, glob: str = "*.parquet", gap_ms: int = 30_000, work_dir: str | None = None
+    spark: SparkSession, table_path: str, gap_ms: int = 30_000, work_dir: str | None = None
 ) -> DataFrame:
-    """Replay every app-event file in ``folder`` and return all sessions."""
+    """Replay an app-event table, stored as one file or several, and return all sessions.
+
+    All files form one micro-batch, so their order doesn't matter.
+    """
     work = work_dir or scratch_path(spark, "idle-sessions")
     control = os.path.join(work, "control")
     spark.createDataFrame([], "guid BIGINT, recv_ms BIGINT").write.mode("append").parquet(control)
-    events = (
-        spark.readStream.schema(SCHEMAS["app_events"])
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", "1")
-        .parquet(folder)
-        .select("guid", "recv_ms")
-    )
+    folder, name = table_path.rstrip("/").rsplit("/", 1)
+    reader = spark.readStream.schema(SCHEMAS["app_events"])
+    stored_as = spark.read.schema(SCHEMAS["app_events"]).parquet(table_path).inputFiles()
+    if len(stored_as) == 1 and stored_as[0].endswith(f"/{name}"):  # streams read folders only
+        reader, table_path = reader.option("pathGlobFilter", name), folder
+    events = reader.parquet(table_path).select("guid", "recv_ms")
     marks = spark.readStream.schema("guid BIGINT, recv_ms BIGINT").parquet(control)
     sessions = replay_sessions(events.unionByName(marks), gap_ms)
     out = os.path.join(work, "sessions")

@@ -23,13 +23,14 @@ def window_join_stream(
     time_left: str,
     time_right: str,
     size_ms: int,
+    delay: str,
     how: str = "inner",
-    delay: str = "0 seconds",
 ) -> DataFrame:
     """Join two streams on ``key`` and the tumbling window of their times.
 
     Right-side columns must not clash with left-side ones apart from
-    ``key``.  The result carries ``window_start`` (timestamp).
+    ``key``.  Rows more than ``delay`` behind the latest time of their side
+    lose their pairs, so choose it by how far out of order rows land.  The result carries ``window_start`` (timestamp).
     """
     lw = left.withWatermark(time_left, delay).withColumn("_lwin", stream_window(time_left, size_ms))
     rw = (

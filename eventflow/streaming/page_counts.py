@@ -3,49 +3,30 @@
 Landed files are read as a stream with an explicit schema.  Two queries
 share the landing folder, each with its own checkpoint:
 
-* counts: valid lines -> event time from ts_ms under a watermark ->
-  30 s windows sliding by 10 s per guid -> closed windows appended to the
-  output table;
+* counts: each micro-batch writes its own counts per guid and window to a
+  folder of its batch number; ``results`` adds them up;
 * quarantine: every line that fails validation, with file, line_no and its
   status, appended to the quarantine table.
 
-Both resume from their checkpoints after a stop: a file is read once and a
-closed window is written once.  Windows still open at the end of the input
-are flushed by ``flush``: it lands a sentinel line far in the future, which
-moves the watermark past every real window, and then a second one, whose
-micro-batch evicts those windows (a streaming aggregate applies a new
-watermark from the next micro-batch on).  The sentinels' own windows never
-close, so they never reach the output.  Input landed after a
-flush is behind the watermark and is dropped, so flush only at end of input.
+Nothing waits for a watermark, so a line counts however late it arrives and
+a device clock far ahead closes no window.  Both queries resume from their
+checkpoints after a stop.  A micro-batch that runs again writes another
+attempt, and only the last attempt of a batch counts.
 """
 
 from __future__ import annotations
 
-import uuid
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.lines import PAGE_STATUS_OK, classify_page_lines, parse_page_events
-from eventflow.operators.time_windows import END, START, event_time, stream_window, window_bounds_ms
-from eventflow.sources.tables import SCHEMAS, read_table_stream
+from eventflow.operators.joins import broadcast_if_small
+from eventflow.operators.time_windows import END, START, count_per_window, event_time, stream_window, window_bounds_ms
+from eventflow.sources.tables import read_table_stream
 from eventflow.streaming.runner import run_available
 
-# A line dated 2100-01-01T00:00:00Z for guid 0: its watermark closes every earlier window.
-FLUSH_TS_MS = 4_102_444_800_000
-
-
-def sliding_counts_stream(
-    lines: DataFrame, delay: str, size_ms: int = 30_000, slide_ms: int = 10_000
-) -> DataFrame:
-    """Per guid counts in sliding event-time windows of a line stream."""
-    events = parse_page_events(lines)
-    timed = events.select("guid", event_time("ts_ms").alias("event_time")).withWatermark("event_time", delay)
-    agg = timed.groupBy("guid", stream_window("event_time", size_ms, slide_ms).alias("window")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return agg.select("guid", *window_bounds_ms("window"), "n")
-
 
 def quarantine_stream(lines: DataFrame) -> DataFrame:
     """Lines that fail validation, with their file, line number and status."""
@@ -63,7 +44,6 @@ class SlidingCountJob:
         output_dir: str,
         quarantine_dir: str,
         checkpoint_dir: str,
-        delay: str = "7 hours",
         max_files_per_trigger: int | None = None,
     ) -> None:
         self.spark = spark
@@ -71,7 +51,6 @@ class SlidingCountJob:
         self.output_dir = output_dir
         self.quarantine_dir = quarantine_dir
         self.checkpoint_dir = checkpoint_dir.rstrip("/")
-        self.delay = delay
         self.max_files_per_trigger = max_files_per_trigger
 
     def _lines(self) -> DataFrame:
@@ -80,10 +59,8 @@ class SlidingCountJob:
     def run_available(self) -> None:
         """Process everything landed so far, then stop (resumable)."""
         counts = (
-            sliding_counts_stream(self._lines(), self.delay)
-            .writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", self.output_dir)
+            self._lines()
+            .writeStream.foreachBatch(self._write_counts)
             .option("checkpointLocation", f"{self.checkpoint_dir}/counts")
         )
         bad = (
@@ -96,24 +73,17 @@ class SlidingCountJob:
         run_available(counts)
         run_available(bad)
 
-    def _land_sentinel(self) -> None:
-        name = f"flush-{uuid.uuid4().hex}"
-        sentinel = self.spark.createDataFrame(
-            [(name, 1, f"0,flush,{FLUSH_TS_MS},flush,0", None)], SCHEMAS["page_event_lines"]
-        ).withColumn("recv_ts", F.current_timestamp())
-        # An append write commits whole files; its temporary files are hidden
-        # from the stream source until then.
-        sentinel.coalesce(1).write.mode("append").parquet(self.landing_dir)
-
-    def flush(self) -> None:
-        """End of input: land two sentinel lines, one run each, emitting every open window."""
-        self._land_sentinel()
-        self.run_available()
-        self._land_sentinel()
-        self.run_available()
+    def _write_counts(self, lines: DataFrame, batch: int) -> None:
+        counts = count_per_window(parse_page_events(lines), "ts_ms", 30_000, 10_000, ["guid"])
+        attempt = time.time_ns()
+        counts.write.parquet(f"{self.output_dir.rstrip('/')}/batch={batch}/attempt={attempt}")
 
     def results(self) -> DataFrame:
-        return self.spark.read.parquet(self.output_dir).select("guid", START, END, "n")
+        """Counts of every line processed so far; later lines may still add to any window."""
+        parts = self.spark.read.parquet(self.output_dir)
+        last = parts.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+        kept = parts.join(broadcast_if_small(last), ["batch", "attempt"])
+        return kept.groupBy("guid", START, END).agg(F.sum("n").alias("n"))
 
     def quarantined(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_dir)

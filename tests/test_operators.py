@@ -101,7 +101,7 @@ def test_count_windows_and_running_sum(spark, buckets):
 @pytest.mark.parametrize("buckets", BUCKETS)
 def test_session_boundary(spark, buckets):
     df = spark.createDataFrame([(1, 10000), (1, 40000), (1, 70001)], "k BIGINT, t BIGINT")
-    got = session_summary(df, "t", 30000, keys=["k"], num_buckets=buckets).collect()
+    got = session_summary(df, "t", 30000, keys=["k"]).collect()
     assert sorted((r["session_start_ms"], r["session_end_ms"], r["n"]) for r in got) == [
         (10000, 70000, 2),
         (70001, 100001, 1),
@@ -180,7 +180,7 @@ def test_sessions_split_a_hot_repeated_time_across_buckets(spark):
 
     rows = [(1, 1000)] * 3000 + [(1, 50000), (2, 7)]
     df = spark.createDataFrame(rows, "k BIGINT, t BIGINT")
-    got = sorted(tuple(r) for r in session_summary(df, "t", 30000, ["k"], num_buckets=4).collect())
+    got = sorted(tuple(r) for r in session_summary(df, "t", 30000, ["k"]).collect())
     assert got == [(1, 1000, 31000, 3000), (1, 50000, 80000, 1), (2, 7, 30007, 1)]
     tied = df.withColumn("_tie", F.monotonically_increasing_id())
     sizes = [r["count"] for r in bucketize(tied, ["k", "t", "_tie"], 4).groupBy(BUCKET).count().collect()]
@@ -203,3 +203,19 @@ def test_row_transforms_and_placement(spark):
     placed = key_by(spark.createDataFrame([(i % 3, i) for i in range(30)], "k INT, v INT"), ["k"], 5)
     parts = placed.select("k", F.spark_partition_id().alias("p")).distinct().groupBy("k").count()
     assert parts.where("count > 1").count() == 0
+
+
+def test_sessions_split_only_beyond_the_gap_at_cell_borders(spark):
+    times = [0, 30_000, 60_001, 60_002, 90_002, 120_002]
+    got = session_summary(spark.createDataFrame([(t,) for t in times], "t BIGINT"), "t", 30_000).collect()
+    assert sorted(tuple(r) for r in got) == [(0, 60_000, 2), (60_001, 150_002, 4)]
+
+
+def test_idle_replay_reads_tables_of_several_files(spark, sf_small, scratch):
+    from eventflow.sources import tables
+    from eventflow.streaming.idle_sessions import replay_folder
+
+    one = tables.table_path(sf_small, "app_events")
+    spark.read.parquet(one).repartition(3).write.parquet(f"{scratch}/parts")
+    want = sorted(map(tuple, replay_folder(spark, one).collect()))
+    assert want and sorted(map(tuple, replay_folder(spark, f"{scratch}/parts").collect())) == want

@@ -66,9 +66,9 @@ def test_prefix_matches_model(spark, rows, buckets):
 @given(rows=rows_strategy, buckets=st.sampled_from([1, 2, 5, 13]), gap=st.sampled_from([0, 5, 30]))
 def test_sessions_match_model(spark, rows, buckets, gap):
     df = spark.createDataFrame(rows, "k BIGINT, t BIGINT, v BIGINT")
-    got = session_summary(df, "t", gap, keys=["k"], num_buckets=buckets).collect()
+    got = session_summary(df, "t", gap, keys=["k"]).collect()
     assert sorted((r["k"], r["session_start_ms"], r["session_end_ms"], r["n"]) for r in got) == _model_sessions(rows, gap)
-    unkeyed = session_summary(df.select("t"), "t", gap, num_buckets=buckets).collect()
+    unkeyed = session_summary(df.select("t"), "t", gap).collect()
     want = _model_sessions([(0, t, None) for _, t, _ in rows], gap)
     assert sorted((0, r["session_start_ms"], r["session_end_ms"], r["n"]) for r in unkeyed) == want
 

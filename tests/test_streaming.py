@@ -46,7 +46,7 @@ def _run_to_parquet(df, base, name):
     return df.sparkSession.read.parquet(os.path.join(base, name))
 
 
-def test_flagship_stream_matches_batch_after_restart_and_flush(spark, sf_small, scratch):
+def test_flagship_stream_matches_batch_after_restart(spark, sf_small, scratch):
     lines = tables.page_event_lines(spark, sf_small)
     landing = os.path.join(scratch, "landing")
     staged = os.path.join(scratch, "staged")
@@ -54,7 +54,7 @@ def test_flagship_stream_matches_batch_after_restart_and_flush(spark, sf_small,
     os.makedirs(landing)
     job = SlidingCountJob(
         spark, landing, os.path.join(scratch, "out"), os.path.join(scratch, "quarantine"),
-        os.path.join(scratch, "ck"), delay="3650 days", max_files_per_trigger=1,
+        os.path.join(scratch, "ck"), max_files_per_trigger=1,
     )
     # first two files, stop; then the third lands and the job resumes
     for f in files[:2]:
@@ -63,31 +63,28 @@ def test_flagship_stream_matches_batch_after_restart_and_flush(spark, sf_small,
     job.run_available()  # nothing new: a no-op, not a recount
     os.replace(files[2], os.path.join(landing, os.path.basename(files[2])))
     job.run_available()
-    job.flush()
     _same(job.results(), page_events.sliding_event_count(spark, sf_small))
     rejected = page_events.page_line_validation(spark, sf_small).where(F.col("status") != "ok")
     _same(job.quarantined(), rejected.select("file", "line_no", "status"))
 
 
-def test_flagship_stream_drops_rows_behind_watermark(spark, scratch):
-    # made-up lines: the third arrives after the watermark closed its windows
+def test_flagship_stream_counts_late_and_far_ahead_lines(spark, scratch):
+    # made-up lines: user 2's clock is ten years ahead, and user 1 sends one line 8 hours late
     schema = tables.SCHEMAS["page_event_lines"]
-    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-    batches = [
-        [("f1", 1, "1,e01,10000,p01,10", t0)],
-        [("f2", 1, "1,e01,100000,p01,10", t0)],
-        [("f3", 1, "1,e01,15000,p01,10", t0)],
-    ]
+    t0, hour = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc), 3_600_000
     landing = os.path.join(scratch, "landing")
     job = SlidingCountJob(spark, landing, os.path.join(scratch, "out"), os.path.join(scratch, "q"),
-                          os.path.join(scratch, "ck"), delay="0 seconds", max_files_per_trigger=1)
-    for rows in batches:
+                          os.path.join(scratch, "ck"), max_files_per_trigger=1)
+    for i, (guid, ts) in enumerate([(1, 9 * hour), (2, 87_600 * hour), (1, hour), (3, 9 * hour)]):
+        rows = [(f"f{i}", 1, f"{guid},e01,{ts},p01,10", t0)]
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
         job.run_available()
-    job.flush()
-    got = {(r["window_start_ms"], r["n"]) for r in job.results().where("guid = 1").collect()}
-    # the late row (15000) arrives after watermark 100000: windows ending <= 100000 are closed
-    assert got == {(-10000, 1), (0, 1), (10000, 1), (80000, 1), (90000, 1), (100000, 1)}
+    assert {(r["guid"], r["n"], r["c"]) for r in job.results().groupBy("guid", "n").agg(F.count("*").alias("c")).collect()} == {
+        (1, 1, 6), (2, 1, 3), (3, 1, 3)
+    }
+    before = job.results().count()
+    job._write_counts(spark.read.schema(schema).parquet(landing).where("file = 'f3'"), 3)  # the last batch runs again
+    assert job.results().count() == before and job.results().where("n > 1").count() == 0
 
 
 def test_running_sum_and_count_windows_stream(spark, sf_small, scratch):
@@ -314,7 +311,7 @@ def test_window_joins_as_streams(spark, sf_small, scratch):
         return left, right
 
     left, right = streams()
-    inner = window_join_stream(left, right, "id", "a_ts", "p_ts", 20_000)
+    inner = window_join_stream(left, right, "id", "a_ts", "p_ts", 20_000, delay="0 seconds")
     inner_out = inner.select(
         "action_seq", "profile_seq", "id", "event_id", "age", "city", "window_start",
         render_fields("id", "event_id", "id", "age", "city").alias("line"),
@@ -322,7 +319,7 @@ def test_window_joins_as_streams(spark, sf_small, scratch):
     _same(_run_to_parquet(inner_out, scratch, "inner"), actions.action_profile_window_join(spark, sf_small))
 
     left, right = streams()
-    outer = window_join_stream(left, right, "id", "a_ts", "p_ts", 30_000, how="left")
+    outer = window_join_stream(left, right, "id", "a_ts", "p_ts", 30_000, delay="0 seconds", how="left")
     outer_out = outer.select("action_seq", "profile_seq", "id", "event_id", "age", "city")
     w = (
         outer_out.writeStream.format("parquet").option("path", os.path.join(scratch, "left"))
@@ -341,16 +338,6 @@ def test_window_joins_as_streams(spark, sf_small, scratch):
     _same(got, want)
 
 
-def test_flagship_stream_with_default_delay_counts_every_line(spark, sf_small, scratch):
-    landing = os.path.join(scratch, "landing")
-    land_in_chunks(tables.page_event_lines(spark, sf_small), "recv_ts", landing, 4)
-    job = SlidingCountJob(spark, landing, os.path.join(scratch, "out"), os.path.join(scratch, "q"),
-                          os.path.join(scratch, "ck"), max_files_per_trigger=1)
-    job.run_available()
-    job.flush()
-    _same(job.results(), page_events.sliding_event_count(spark, sf_small))
-
-
 def test_asof_state_survives_a_restart(spark, sf_small, scratch):
     a = tables.action_lines(spark, sf_small)
     p = tables.profile_lines(spark, sf_small)

@@ -1,4 +1,4 @@
-"""Jobs that exercise user-defined sources and sinks on the platform tables."""
+"""Jobs that exercise user-defined sinks on the platform tables."""
 
 from __future__ import annotations
 
@@ -9,13 +9,6 @@ from eventflow.session import scratch_path
 from eventflow.sinks.task_writer import TaggedLineWriter, write_with
 from eventflow.sinks.text import write_text
 from eventflow.sources import tables
-from eventflow.sources.custom import read_row_groups
-
-
-def custom_partitioned_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The app event log read through the user-defined row-group source."""
-    path = tables.table_path(tables_dir, "app_events")
-    return read_row_groups(spark, path, tables.SCHEMAS["app_events"])
 
 
 def sink_text_labeled(spark: SparkSession, tables_dir: str, label: str = "actions") -> DataFrame:

@@ -76,7 +76,6 @@ JOBS: dict[str, Job] = {
     "kafka_start_offsets": topics.kafka_start_offsets,
     "kafka_bounded_backfill": topics.kafka_bounded_backfill,
     # user-defined sources and sinks
-    "custom_partitioned_source": io_jobs.custom_partitioned_source,
     "sink_text_labeled": io_jobs.sink_text_labeled,
     "sink_partition_tagged": io_jobs.sink_partition_tagged,
 }

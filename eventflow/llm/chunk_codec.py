@@ -98,6 +98,7 @@ def _sentencepiece(model: bytes) -> ChunkCodec:
 def _tokenizers(model: bytes) -> ChunkCodec:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     tok = Tokenizer.from_str(model.decode())
     if tok.encode("a b", add_special_tokens=False).ids != [
@@ -106,15 +107,23 @@ def _tokenizers(model: bytes) -> ChunkCodec:
         raise ValueError("this tokenizer keeps white space; its words can't be encoded on their own")
     batch = getattr(tok, "encode_batch_fast", tok.encode_batch)
 
-    # Small letters reach the model as they are, unless this tokenizer treats them otherwise.
-    plain = re.compile("[a-z]+").fullmatch
-    direct = all(
-        [t.id for t in tok.model.tokenize(w)] == tok.encode(w, add_special_tokens=False).ids for w in ("a", "the", "qzxj")
-    )
+    # A Latin word and the mark behind it can go straight to the model, which saves most of the time.
+    # This holds for tokenizers that lower-case, split off marks and spell bytes as characters.
+    plain = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
+    spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    letters = {ord(c): spell(c)[0][0] for c in map(chr, range(0xC0, 0x100))}
+
+    def straight(word: str, mark: str) -> list[int]:
+        parts = [word.lower().translate(letters), mark] if mark else [word.lower().translate(letters)]
+        return [t.id for part in parts for t in tok.model.tokenize(part)]
+
+    probes = ("a", "the", "qzxj", "The,", "Élan.", "Straße", "ÑU.")
+    direct = all(straight(*plain(w).groups()) == tok.encode(w, add_special_tokens=False).ids for w in probes)
 
     def encode_chunks(chunks: list[str]) -> Iterable[list[int]]:
-        rest = iter(batch([c for c in chunks if not (direct and plain(c))], add_special_tokens=False))
-        return ([t.id for t in tok.model.tokenize(c)] if direct and plain(c) else next(rest).ids for c in chunks)
+        found = [plain(c) if direct else None for c in chunks]
+        rest = iter(batch([c for c, m in zip(chunks, found) if not m], add_special_tokens=False))
+        return (straight(*m.groups()) if m else next(rest).ids for m in found)
 
     return ChunkCodec(lambda text: text.split(" "), encode_chunks)
 

@@ -57,7 +57,9 @@ def test_ordered_scans_never_move_all_rows_to_one_task(spark, sf_small):
         assert single, "expected the per-bucket table to be gathered"
         assert text.count("SinglePartition") == len(single)
         for inputs in single:
-            assert "_bucket" in inputs and "file" not in inputs
+            gathered = {x.split("#")[0].strip() for x in inputs.split(",")}
+            # One row per bucket, or per gap of time for sessions; never the rows themselves.
+            assert gathered & {"_bucket", "_first"} and "file" not in gathered
 
 
 def test_lookup_falls_back_to_a_shuffle_join_beyond_the_limit(spark, sf_small):

@@ -1,6 +1,6 @@
 """Count windows: windows of N consecutive rows in arrival order.
 
-Rows are numbered with the bucketed ordinal scan (no single-task window),
+Rows are numbered with the sliced ordinal scan (no single-task window),
 then grouped by window number.  A tumbling window emits only when full.  A
 sliding window fires at every ``slide``-th row and holds up to ``size`` of
 the latest rows, so the first firings hold fewer rows.
@@ -25,11 +25,11 @@ def count_tumbling(
     keys: Sequence[str] = (),
     window_no: str = "window_no",
     total: str = "total_duration",
-    num_buckets: int | None = None,
+    slice_width: int | None = None,
 ) -> DataFrame:
     """Per key, windows of ``size`` consecutive rows; sum of ``value`` as BIGINT."""
     keys = list(keys)
-    r = row_ordinal(df.select(*keys, *[c for c in order_by if isinstance(c, str)], value), order_by, keys, "_r", num_buckets)
+    r = row_ordinal(df.select(*keys, *[c for c in order_by if isinstance(c, str)], value), order_by, keys, "_r", slice_width)
     grouped = r.withColumn(window_no, F.floor((F.col("_r") - 1) / size) + 1)
     out = grouped.groupBy(*keys, window_no).agg(
         F.count(F.lit(1)).alias("n"),
@@ -47,7 +47,7 @@ def count_sliding(
     keys: Sequence[str] = (),
     firing_no: str = "firing_no",
     total: str = "total_duration",
-    num_buckets: int | None = None,
+    slice_width: int | None = None,
 ) -> DataFrame:
     """Per key, at every ``slide``-th row, the sum of the last ``size`` rows.
 
@@ -56,7 +56,7 @@ def count_sliding(
     row does.
     """
     keys = list(keys)
-    r = row_ordinal(df.select(*keys, *[c for c in order_by if isinstance(c, str)], value), order_by, keys, "_r", num_buckets)
+    r = row_ordinal(df.select(*keys, *[c for c in order_by if isinstance(c, str)], value), order_by, keys, "_r", slice_width)
     rc = F.col("_r")
     first = rc + F.pmod(-rc, F.lit(slide))
     n_fire = math.ceil(size / slide)

@@ -132,7 +132,7 @@ def asof_enrich(
     types (for example arrival time and sequence number); at equal values
     updates are taken to arrive first.  The whole update payload is carried
     as one struct, so a null field in a newer update replaces an older
-    value.  The merge runs on the bucketed ordered scan, so a hot key is
+    value.  The merge runs on the sliced ordered scan, so a hot key is
     spread over many tasks; earlier results never change.
     """
     if len(fact_order) != len(update_order):

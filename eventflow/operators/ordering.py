@@ -1,4 +1,4 @@
-"""Order-dependent computations (prefix aggregates, lags) that scale out.
+"""Order-dependent computations (prefix aggregates, sessions) that scale out.
 
 A running total, a row ordinal or an "everything seen so far" watermark
 depends on all earlier rows.  Computing it with one window over the whole
@@ -7,21 +7,15 @@ task; with a hot key that holds a third of the data, that task never ends.
 
 The scan here splits the order instead of the keys:
 
-1. Range-partition the rows on ``(keys..., order...)`` into ``K`` buckets.
-   Spark samples the sort key, so a hot key is cut into several buckets by
-   its order column.  The bucket id is the partition index, pinned by a
-   table written under the checkpoint folder, so every later read sees the
-   same cut.
-2. Inside each ``(bucket, key)`` group, a window computes the local prefix.
-3. A small table of per-``(bucket, key)`` totals (at most ``K + keys`` rows)
-   gets an exclusive prefix over earlier buckets of the same key.  For a key
-   that spans many buckets that is still only ``K`` rows.
-4. The carry-in is joined back on ``(bucket, key)`` and combined with the
-   local prefix.  Without keys the totals table has exactly ``K`` rows and is
-   broadcast; with keys the join is co-partitioned with the window output.
-
-``K`` defaults to ``spark.sql.shuffle.partitions``, capped at four buckets
-per core of the cluster (and at least one per core).
+1. Each row belongs to a slice of the first order column: an hour of a
+   timestamp, or a run of whole numbers.  The slice follows from the row
+   alone, so nothing is sampled or written out, and a hot key is spread over
+   as many tasks as it has slices.
+2. Inside each ``(slice, key)`` group, a window computes the local prefix.
+3. One row of totals per ``(slice, key)``, combined before the shuffle, gets
+   an exclusive prefix over earlier slices of the same key.
+4. That carry-in is joined back on ``(slice, key)``, by which the window's
+   output is partitioned already, and combined with the local prefix.
 """
 
 from __future__ import annotations
@@ -31,10 +25,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, TimestampType
 
-from eventflow.session import materialize
-
-BUCKET = "_bucket"
+SLICE = "_slice"
+HOUR_US = 3_600_000_000
+RUN = 100_000  # whole numbers in a slice
 
 _KINDS = ("sum", "count", "max", "min", "last")
 
@@ -59,22 +54,21 @@ class Prefix:
         return F.col(self.value) if isinstance(self.value, str) else self.value
 
 
-def bucket_count(spark, num_buckets: int | None = None) -> int:
-    """Buckets of an ordered scan: the configured shuffle width, unless given."""
-    return int(num_buckets or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def bucketize(df: DataFrame, sort_cols: Sequence[str | Column], num_buckets: int | None = None) -> DataFrame:
-    """Range-partition on ``sort_cols`` and tag each row with its bucket.
+def order_slice(df: DataFrame, order: str | Column, width: int | None = None) -> Column:
+    """Start of the slice of ``order`` that a row falls in; nulls sort first.
 
-    Buckets follow the sort order: every row of bucket ``i`` sorts before
-    every row of bucket ``i + 1``.  The result is written under the checkpoint
-    folder so the bucket assignment is fixed even if executors are lost and
-    stages re-run.
+    ``width`` is in microseconds for timestamps (an hour by default) and in
+    units of the column for whole numbers (100,000 by default).
     """
-    k = bucket_count(df.sparkSession, num_buckets)
-    ranged = df.repartitionByRange(k, *sort_cols).withColumn(BUCKET, F.spark_partition_id())
-    return materialize(ranged, "buckets")
+    order = F.col(order) if isinstance(order, str) else order
+    kind = df.select(order).schema[0].dataType
+    if isinstance(kind, TimestampType):
+        value, width = F.unix_micros(order), width or HOUR_US
+    elif isinstance(kind, IntegralType):
+        value, width = order.cast("bigint"), width or RUN
+    else:
+        raise TypeError(f"an ordered scan starts with a timestamp or a whole number, not {kind.simpleString()}")
+    return F.coalesce(value - F.pmod(value, F.lit(width)), F.lit(-(1 << 62)))
 
 
 def _non_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str], list[str]]:
@@ -101,40 +95,34 @@ def _non_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[
     return df, use, helpers
 
 
-def _key_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], broadcast: bool) -> DataFrame:
-    """Join ``table`` on (bucket, keys); keys are non-null stand-ins here."""
-    if broadcast:
-        table = F.broadcast(table)
-    return rows.join(table, on=[BUCKET, *keys], how="inner")
-
-
 def with_prefix(
     df: DataFrame,
     order_by: Sequence[str | Column],
     specs: Sequence[Prefix],
     keys: Sequence[str] = (),
-    num_buckets: int | None = None,
-    keep_bucket: bool = False,
+    slice_width: int | None = None,
 ) -> DataFrame:
     """Add one column per ``Prefix``: aggregates over earlier rows in order.
 
-    ``order_by`` must be a total order within each key (ties make the result
-    depend on chance).  With ``keys`` the prefix restarts for every key.
+    ``order_by`` is ascending, starts with a timestamp or a whole number and
+    must be a total order within each key (ties make the result depend on
+    chance).  With ``keys`` the prefix restarts for every key.  The result
+    doesn't depend on ``slice_width`` (see ``order_slice``).
     """
     for s in specs:
         if s.kind not in _KINDS:
             raise ValueError(f"unknown prefix kind {s.kind!r}")
     order_by = list(order_by)
     df, keys, helper_keys = _non_null_keys(df, list(keys))
-    rows = bucketize(df, [*keys, *order_by], num_buckets)
+    rows = df.withColumn(SLICE, order_slice(df, order_by[0], slice_width))
 
-    w_local = Window.partitionBy(BUCKET, *keys).orderBy(*order_by)
+    w_local = Window.partitionBy(SLICE, *keys).orderBy(*order_by)
     order_struct = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
 
     local_cols = []
     total_cols = []
     carry_cols = []
-    w_carry = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    w_carry = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     for s in specs:
         frame = w_local.rowsBetween(Window.unboundedPreceding, 0 if s.inclusive else -1)
         v = s.column()
@@ -163,9 +151,9 @@ def with_prefix(
             carry_cols.append(F.last(total, ignorenulls=True).over(w_carry).alias(carry))
 
     with_local = rows.select("*", *local_cols)
-    totals = rows.groupBy(BUCKET, *keys).agg(*total_cols)
-    carries = totals.select(BUCKET, *keys, *carry_cols)
-    joined = _key_join(with_local, carries, keys, broadcast=not keys)
+    totals = rows.groupBy(SLICE, *keys).agg(*total_cols)
+    carries = totals.select(SLICE, *keys, *carry_cols)
+    joined = with_local.join(carries, [SLICE, *keys])
 
     out_cols = []
     for s in specs:
@@ -183,8 +171,7 @@ def with_prefix(
             value = F.coalesce(local, carry)
         out_cols.append(value.alias(s.name))
     helper = [f"_{p}_{s.name}" for s in specs for p in ("local", "carry")] + helper_keys
-    result = joined.select("*", *out_cols).drop(*helper)
-    return result if keep_bucket else result.drop(BUCKET)
+    return joined.select("*", *out_cols).drop(SLICE, *helper)
 
 
 def row_ordinal(
@@ -192,10 +179,35 @@ def row_ordinal(
     order_by: Sequence[str | Column],
     keys: Sequence[str] = (),
     name: str = "rn",
-    num_buckets: int | None = None,
+    slice_width: int | None = None,
 ) -> DataFrame:
     """1-based position of each row in ``order_by`` (per key when given)."""
-    return with_prefix(df, order_by, [Prefix(name, "count")], keys, num_buckets)
+    return with_prefix(df, order_by, [Prefix(name, "count")], keys, slice_width)
+
+
+def _session_cells(df: DataFrame, time_col: str, gap_ms: int, keys: Sequence[str], sub: Sequence[str], start: str) -> DataFrame:
+    """Cells one gap long per key (and ``sub``), each with the start time of its session.
+
+    Two rows of a cell are never more than a gap apart, so only whole cells
+    are put in order, and a hot key costs one row per gap of time instead of
+    one per event.
+    """
+    t = F.col(time_col)
+    cells = (
+        df.where(t.isNotNull())
+        .groupBy(*keys, *sub, _cell(time_col, gap_ms).alias("_cell"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_first"), F.max(t).alias("_last"))
+    )
+    order = Window.partitionBy(*keys).orderBy("_first", "_last")
+    reached = F.max("_last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = reached.isNull() | (F.col("_first") - reached > gap_ms)
+    return cells.withColumn("_opens", F.when(opens, F.col("_first"))).withColumn(
+        start, F.max("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+
+
+def _cell(time_col: str, gap_ms: int) -> Column:
+    return F.col(time_col) - F.pmod(F.col(time_col), F.lit(gap_ms + 1))
 
 
 def with_sessions(
@@ -204,62 +216,17 @@ def with_sessions(
     gap_ms: int,
     keys: Sequence[str] = (),
     session_col: str = "session_start_ms",
-    num_buckets: int | None = None,
 ) -> DataFrame:
     """Tag each row with the start time of its gap-based session.
 
-    Rows are sorted by ``time_col`` per key; a gap greater than ``gap_ms``
-    to the previous row starts a new session, so rows exactly ``gap_ms``
-    apart share one.  Sessions are found inside each bucket first, then the
-    first local session of a bucket is stitched to the previous bucket of
-    the same key when the boundary gap is small enough.  Stitching only
-    looks at one row per (bucket, key), so a hot key costs ``K`` rows there.
+    A gap greater than ``gap_ms`` to the key's previous row starts a new
+    session, so rows exactly ``gap_ms`` apart share one.  A row without a
+    time has no session.
     """
     df, keys, helper_keys = _non_null_keys(df, list(keys))
-    t = F.col(time_col)
-    gap = F.lit(gap_ms)
-    # Rows with equal (key, time) may be numerous; a unique tiebreaker lets the
-    # range partitioner split them too (ties are 0 apart, so any cut is safe).
-    tied = df.withColumn("_tie", F.monotonically_increasing_id())
-    rows = bucketize(tied, [*keys, time_col, "_tie"], num_buckets).drop("_tie")
-
-    w_local = Window.partitionBy(BUCKET, *keys).orderBy(time_col)
-    prev = F.lag(t).over(w_local)
-    rows = rows.withColumn("_new", prev.isNull() | ((t - prev) > gap))
-    rows = rows.withColumn(
-        "_local_start",
-        F.max(F.when(F.col("_new"), t)).over(w_local.rowsBetween(Window.unboundedPreceding, 0)),
-    ).drop("_new")
-
-    bounds = rows.groupBy(BUCKET, *keys).agg(
-        F.min(t).alias("_first_t"),
-        F.max(t).alias("_last_t"),
-        F.min("_local_start").alias("_first_ls"),
-        F.max("_local_start").alias("_last_ls"),
-    )
-    w_b = Window.partitionBy(*keys).orderBy(BUCKET)
-    prev_last = F.lag("_last_t").over(w_b)
-    bounds = bounds.withColumn("_cont", prev_last.isNotNull() & ((F.col("_first_t") - prev_last) <= gap))
-    single = F.col("_first_ls") == F.col("_last_ls")
-    bounds = bounds.withColumn(
-        "_emit",
-        F.when(~single, F.col("_last_ls")).when(~F.col("_cont"), F.col("_first_ls")),
-    )
-    inherited = F.last("_emit", ignorenulls=True).over(w_b.rowsBetween(Window.unboundedPreceding, -1))
-    bounds = bounds.select(
-        BUCKET,
-        *keys,
-        "_first_ls",
-        F.when(F.col("_cont"), inherited).otherwise(F.col("_first_ls")).alias("_session_first"),
-    )
-    joined = _key_join(rows, bounds, keys, broadcast=not keys)
-    session = (
-        F.when(F.col("_local_start") == F.col("_first_ls"), F.col("_session_first"))
-        .otherwise(F.col("_local_start"))
-    )
-    return joined.withColumn(session_col, session).drop(
-        "_local_start", "_first_ls", "_session_first", BUCKET, *helper_keys
-    )
+    starts = _session_cells(df, time_col, gap_ms, keys, [], session_col).select(*keys, "_cell", session_col)
+    tagged = df.withColumn("_cell", _cell(time_col, gap_ms)).join(starts, [*keys, "_cell"], "left")
+    return tagged.drop("_cell", *helper_keys)
 
 
 def session_summary(
@@ -276,24 +243,9 @@ def session_summary(
     """One row per session: start, end (last time + gap) and row count.
 
     With ``count_by`` a map column ``count_by_name`` counts each non-null
-    value of that column in the session.  Rows are first folded into cells
-    one gap long, map-side included.  Two rows of a cell are never more than
-    a gap apart, so only whole cells are put in order and joined, and a hot
-    key costs one row per gap of time instead of one per event.
+    value of that column in the session.  Rows without a time are left out.
     """
-    t = F.col(time_col)
-    sub = [count_by] if count_by else []
-    cells = (
-        df.where(t.isNotNull())
-        .groupBy(*keys, *sub, (t - F.pmod(t, F.lit(gap_ms + 1))).alias("_cell"))
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_first"), F.max(t).alias("_last"))
-    )
-    order = Window.partitionBy(*keys).orderBy("_first", "_last")
-    reached = F.max("_last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = reached.isNull() | (F.col("_first") - reached > gap_ms)
-    tagged = cells.withColumn("_opens", F.when(opens, F.col("_first"))).withColumn(
-        start, F.max("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    tagged = _session_cells(df, time_col, gap_ms, keys, [count_by] if count_by else [], start)
     totals = [(F.max("_last") + gap_ms).alias(end), F.sum("_n").alias(count_name)]
     if not count_by:
         return tagged.groupBy(*keys, start).agg(*totals)

@@ -10,7 +10,7 @@ With several inputs (ingest lanes), each lane has its own watermark and the
 combined one is their minimum: the slowest lane holds everyone back.  It is
 null until every lane has delivered a row.
 
-All of it runs on the bucketed ordered scan, so no task sees the whole log.
+All of it runs on the sliced ordered scan, so no task sees the whole log.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ def with_watermark_trace(
     ts_ms: str,
     delay_ms: int = 0,
     name: str = "watermark_ms",
-    num_buckets: int | None = None,
+    slice_width: int | None = None,
 ) -> DataFrame:
     """Add the watermark in force when each row arrived (epoch ms)."""
-    traced = with_prefix(df, order_by, [Prefix("_seen_max", "max", ts_ms, inclusive=False)], (), num_buckets)
+    traced = with_prefix(df, order_by, [Prefix("_seen_max", "max", ts_ms, inclusive=False)], (), slice_width)
     return traced.withColumn(name, F.col("_seen_max") - F.lit(delay_ms)).drop("_seen_max")
 
 
@@ -45,14 +45,14 @@ def with_lane_watermark(
     lanes: Sequence[int],
     delay_ms: int = 0,
     name: str = "watermark_ms",
-    num_buckets: int | None = None,
+    slice_width: int | None = None,
 ) -> DataFrame:
     """Add the combined watermark over several input lanes (minimum of lanes)."""
     specs = [
         Prefix(f"_lane_max_{i}", "max", F.when(F.col(lane) == F.lit(v), F.col(ts_ms)), inclusive=False)
         for i, v in enumerate(lanes)
     ]
-    traced = with_prefix(df, order_by, specs, (), num_buckets)
+    traced = with_prefix(df, order_by, specs, (), slice_width)
     lane_cols = [F.col(s.name) for s in specs]
     any_missing = F.lit(False)
     for c in lane_cols:

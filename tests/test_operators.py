@@ -1,4 +1,4 @@
-"""Small worked cases of the operators, including bucket boundaries and odd rows."""
+"""Small worked cases of the operators, including slice boundaries and odd rows."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from eventflow.operators.time_windows import count_per_window
 from eventflow.operators.transforms import SideOutputs, named_transform, union_checked
 from eventflow.operators.watermarks import windows_after_late_drop, with_lane_watermark, with_watermark_trace
 
-BUCKETS = [1, 3, 8]
+SLICE_WIDTHS = [1, 3, 8, None]
 
 # Timed page events of the flagship example; the fifth line has a trailing comma.
 FLAGSHIP_LINES = [
@@ -84,22 +84,21 @@ def test_line_classification(spark):
     assert [r["line_no"] for r in valid] == [1, 6, 9]
 
 
-@pytest.mark.parametrize("buckets", BUCKETS)
-def test_count_windows_and_running_sum(spark, buckets):
+@pytest.mark.parametrize("width", SLICE_WIDTHS)
+def test_count_windows_and_running_sum(spark, width):
     rows = [(7, i, i) for i in range(1, 14)]
     df = spark.createDataFrame(rows, "k BIGINT, seq BIGINT, v INT")
-    tumbling = count_tumbling(df, ["seq"], 10, "v", keys=["k"], num_buckets=buckets).collect()
+    tumbling = count_tumbling(df, ["seq"], 10, "v", keys=["k"], slice_width=width).collect()
     assert [(r["window_no"], r["total_duration"]) for r in tumbling] == [(1, 55)]
-    sliding = count_sliding(df, ["seq"], 10, 2, "v", keys=["k"], num_buckets=buckets).orderBy("firing_no").collect()
+    sliding = count_sliding(df, ["seq"], 10, 2, "v", keys=["k"], slice_width=width).orderBy("firing_no").collect()
     assert [(r["n"], r["total_duration"]) for r in sliding] == [(2, 3), (4, 10), (6, 21), (8, 36), (10, 55), (10, 75)]
-    running = with_prefix(df, ["seq"], [Prefix("s", "sum", "v")], keys=["k"], num_buckets=buckets)
+    running = with_prefix(df, ["seq"], [Prefix("s", "sum", "v")], keys=["k"], slice_width=width)
     assert [r["s"] for r in running.orderBy("seq").collect()] == [i * (i + 1) // 2 for i in range(1, 14)]
-    unkeyed = count_tumbling(df, ["seq"], 10, "v", num_buckets=buckets).collect()
+    unkeyed = count_tumbling(df, ["seq"], 10, "v", slice_width=width).collect()
     assert [(r["window_no"], r["n"], r["total_duration"]) for r in unkeyed] == [(1, 10, 55)]
 
 
-@pytest.mark.parametrize("buckets", BUCKETS)
-def test_session_boundary(spark, buckets):
+def test_session_boundary(spark):
     df = spark.createDataFrame([(1, 10000), (1, 40000), (1, 70001)], "k BIGINT, t BIGINT")
     got = session_summary(df, "t", 30000, keys=["k"]).collect()
     assert sorted((r["session_start_ms"], r["session_end_ms"], r["n"]) for r in got) == [
@@ -144,7 +143,7 @@ def test_late_rows_skip_closed_windows(spark):
 def test_lane_watermark_waits_for_every_lane(spark):
     rows = [(1, 0, 100), (2, 1, 50), (3, 0, 200), (4, 1, 40), (5, 1, 300), (6, 0, 10)]
     df = spark.createDataFrame(rows, "seq BIGINT, lane INT, ts BIGINT")
-    out = with_lane_watermark(df, ["seq"], "ts", "lane", [0, 1], num_buckets=3).orderBy("seq").collect()
+    out = with_lane_watermark(df, ["seq"], "ts", "lane", [0, 1], slice_width=3).orderBy("seq").collect()
     assert [r["watermark_ms"] for r in out] == [None, None, 50, 50, 50, 200]
 
 
@@ -175,16 +174,24 @@ def test_named_transform_checks_declared_type(spark):
         named_transform(df, "double", lambda d: d.select((F.col("v") * 2).alias("v2")), "v2 BIGINT")
 
 
-def test_sessions_split_a_hot_repeated_time_across_buckets(spark):
-    from eventflow.operators.ordering import BUCKET, bucketize
-
+def test_sessions_hold_a_hot_repeated_time(spark):
     rows = [(1, 1000)] * 3000 + [(1, 50000), (2, 7)]
     df = spark.createDataFrame(rows, "k BIGINT, t BIGINT")
     got = sorted(tuple(r) for r in session_summary(df, "t", 30000, ["k"]).collect())
     assert got == [(1, 1000, 31000, 3000), (1, 50000, 80000, 1), (2, 7, 30007, 1)]
-    tied = df.withColumn("_tie", F.monotonically_increasing_id())
-    sizes = [r["count"] for r in bucketize(tied, ["k", "t", "_tie"], 4).groupBy(BUCKET).count().collect()]
-    assert len(sizes) == 4 and max(sizes) < 1500
+
+
+def test_ordered_scan_spreads_a_hot_key_and_keeps_null_orders(spark):
+    from eventflow.operators.ordering import order_slice
+
+    hot = spark.range(3000).selectExpr("1L AS k", "id AS seq", "timestamp_millis(id * 60000) AS at")
+    assert hot.select(order_slice(hot, "seq", 500)).distinct().count() == 6
+    assert hot.select(order_slice(hot, "at")).distinct().count() == 50
+    odd = spark.createDataFrame([(None, None, 1), (None, 5, 2), (1, -7, 4), (1, 5, 8)], "k BIGINT, seq BIGINT, v INT")
+    got = with_prefix(odd, ["seq"], [Prefix("s", "sum", "v")], keys=["k"], slice_width=2).collect()
+    assert sorted((r["v"], r["s"]) for r in got) == [(1, 1), (2, 3), (4, 4), (8, 12)]
+    with pytest.raises(TypeError):
+        order_slice(odd.selectExpr("'a' AS name"), "name")
 
 
 def test_row_transforms_and_placement(spark):

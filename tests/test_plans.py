@@ -50,16 +50,16 @@ def test_lookup_broadcasts_the_checked_dimension(spark, sf_small):
 
 
 def test_ordered_scans_never_move_all_rows_to_one_task(spark, sf_small):
-    # the only single-partition exchange is over the per-bucket table
+    # the only single-partition exchange is over the per-slice table
     for name in ("watermark_audit", "window_all_count_tumbling", "window_all_event_session"):
         text = plan(JOBS[name](spark, sf_small))
         single = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]\nArguments: SinglePartition", text)
-        assert single, "expected the per-bucket table to be gathered"
+        assert single, "expected the per-slice table to be gathered"
         assert text.count("SinglePartition") == len(single)
         for inputs in single:
             gathered = {x.split("#")[0].strip() for x in inputs.split(",")}
-            # One row per bucket, or per gap of time for sessions; never the rows themselves.
-            assert gathered & {"_bucket", "_first"} and "file" not in gathered
+            # One row per slice, or per gap of time for sessions; never the rows themselves.
+            assert gathered & {"_slice", "_first"} and "file" not in gathered
 
 
 def test_lookup_falls_back_to_a_shuffle_join_beyond_the_limit(spark, sf_small):

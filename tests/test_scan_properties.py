@@ -1,4 +1,4 @@
-"""The bucketed scans equal a plain sequential model for any data and bucket count."""
+"""The sliced scans equal a plain sequential model for any data and slice width."""
 
 from __future__ import annotations
 
@@ -48,8 +48,8 @@ def _model_sessions(rows, gap):
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
-@given(rows=rows_strategy, buckets=st.sampled_from([1, 2, 5, 13]))
-def test_prefix_matches_model(spark, rows, buckets):
+@given(rows=rows_strategy, width=st.sampled_from([1, 2, 5, 13, None]))
+def test_prefix_matches_model(spark, rows, width):
     data = [(i, k, t, v) for i, (k, t, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "seq BIGINT, k BIGINT, t BIGINT, v BIGINT")
     specs = [
@@ -58,13 +58,13 @@ def test_prefix_matches_model(spark, rows, buckets):
         Prefix("m", "max", "t", inclusive=False),
         Prefix("l", "last", "v"),
     ]
-    got = {r["seq"]: (r["s"], r["c"], r["m"], r["l"]) for r in with_prefix(df, ["seq"], specs, keys=["k"], num_buckets=buckets).collect()}
+    got = {r["seq"]: (r["s"], r["c"], r["m"], r["l"]) for r in with_prefix(df, ["seq"], specs, keys=["k"], slice_width=width).collect()}
     assert got == _model_prefix(rows)
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
-@given(rows=rows_strategy, buckets=st.sampled_from([1, 2, 5, 13]), gap=st.sampled_from([0, 5, 30]))
-def test_sessions_match_model(spark, rows, buckets, gap):
+@given(rows=rows_strategy, gap=st.sampled_from([0, 5, 30]))
+def test_sessions_match_model(spark, rows, gap):
     df = spark.createDataFrame(rows, "k BIGINT, t BIGINT, v BIGINT")
     got = session_summary(df, "t", gap, keys=["k"]).collect()
     assert sorted((r["k"], r["session_start_ms"], r["session_end_ms"], r["n"]) for r in got) == _model_sessions(rows, gap)
@@ -74,13 +74,13 @@ def test_sessions_match_model(spark, rows, buckets, gap):
 
 
 @settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
-@given(rows=rows_strategy, buckets=st.sampled_from([1, 3, 7]), gap=st.sampled_from([0, 10]))
-def test_row_session_tags_match_model(spark, rows, buckets, gap):
+@given(rows=rows_strategy, gap=st.sampled_from([0, 10]))
+def test_row_session_tags_match_model(spark, rows, gap):
     from eventflow.operators.ordering import with_sessions
 
     data = [(i, k, t) for i, (k, t, _) in enumerate(rows)]
     df = spark.createDataFrame(data, "rid BIGINT, k BIGINT, t BIGINT")
-    got = {r["rid"]: r["s"] for r in with_sessions(df, "t", gap, keys=["k"], session_col="s", num_buckets=buckets).collect()}
+    got = {r["rid"]: r["s"] for r in with_sessions(df, "t", gap, keys=["k"], session_col="s").collect()}
     sessions = _model_sessions(rows, gap)
     for rid, k, t in data:
         starts = [s for kk, s, e, _ in sessions if kk == k and s <= t <= e - gap]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventflow.functions.text import upper_full
 from eventflow.operators.words import latest_versions, word_counts, words
 from eventflow.sources import tables
-from eventflow.sources.file_watch import MANIFEST_SCHEMA, unseen_lines
+from eventflow.sources.file_watch import MANIFEST_SCHEMA, unseen
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def file_watch_reemit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every file version emitted once, in full, against an empty manifest."""
     lines = tables.text_lines(spark, tables_dir)
     manifest = spark.createDataFrame([], MANIFEST_SCHEMA)
-    return unseen_lines(lines, manifest).select("path", "mtime", "line_no", "value")
+    return unseen(lines, manifest).select("path", "mtime", "line_no", "value")
 
 
 def user_info_upper(spark: SparkSession, tables_dir: str) -> DataFrame:

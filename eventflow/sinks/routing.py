@@ -9,7 +9,7 @@ written; on streams the same function runs per micro-batch through
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.lines import PAGE_STATUS_OK, classify_page_lines
 from eventflow.operators.transforms import SideOutputs
+from eventflow.sinks.attempts import attempt_path
 
 
 def write_routed(
@@ -41,10 +42,32 @@ def write_routed(
 
 
 def routed_batch_writer(sides: SideOutputs, main_path: str, side_paths: Mapping[str, str]):
-    """``foreachBatch`` function writing routed outputs of every micro-batch."""
+    """``foreachBatch`` function writing routed outputs of every micro-batch.
+
+    ``attempts.read_last_attempts`` reads each table; a batch that runs again counts once.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        places = {tag: attempt_path(path, epoch_id) for tag, path in side_paths.items()}
+        write_routed(batch, sides, attempt_path(main_path, epoch_id), places)
+
+    return write
+
+
+def tapped_batch_writer(split: Callable[[DataFrame], tuple[DataFrame, DataFrame]], main_path: str, tap_path: str):
+    """``foreachBatch`` function for a main output and a tap on the same input.
+
+    ``split`` gives both, for example ``plans.actions.parse_with_tap``.  The
+    tables are read with ``attempts.read_last_attempts``.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        write_routed(batch, sides, main_path, side_paths)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for rows, path in zip(split(batch), (main_path, tap_path)):
+                rows.write.parquet(attempt_path(path, epoch_id))
+        finally:
+            batch.unpersist()
 
     return write
 

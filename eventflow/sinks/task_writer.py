@@ -9,65 +9,50 @@ opens the writer once before its first row and closes it after its last.
 
 from __future__ import annotations
 
-import os
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from eventflow.session import ship_package
 
 
-def local_path(path: str) -> str:
-    """POSIX path of a ``file:`` URI (Python writers use the local or mounted file system)."""
-    if path.startswith("file://"):
-        return path[len("file://") :]
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    return path
-
-
 class TaggedLineWriter:
     """Writes every value twice, bare and prefixed with the task index.
 
-    Each task writes ``part-<partition>.txt`` in ``folder``: it writes to a
-    temporary name and renames on close, so a retried task replaces its
-    earlier attempt instead of adding to it.
+    ``folder`` is a path or URI of any file system that Arrow can open.  Each
+    task writes one file under a temporary name and renames it on close, so
+    a retried task replaces its earlier attempt instead of adding to it.
     """
 
     def __init__(self, folder: str) -> None:
-        self.folder = local_path(folder)
-        self._fh = None
-        self._tmp = None
-        self._final = None
-        self._task = None
+        self.folder = folder
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        ctx = TaskContext.get()
-        attempt = ctx.attemptNumber() if ctx else 0
+        self._files, folder = FileSystem.from_uri(self.folder)
+        self._files.create_dir(folder, recursive=True)
+        name = f"part-{epoch_id:05d}-{partition_id:05d}"
         self._task = partition_id
-        self._final = os.path.join(self.folder, f"part-{epoch_id:05d}-{partition_id:05d}.txt")
-        self._tmp = os.path.join(self.folder, f".part-{epoch_id:05d}-{partition_id:05d}.{attempt}.tmp")
-        self._fh = open(self._tmp, "w", encoding="utf-8")
+        self._final = f"{folder}/{name}.txt"
+        self._partial = f"{folder}/.{name}.{uuid.uuid4().hex}.tmp"
+        self._out = self._files.open_output_stream(self._partial, compression=None, buffer_size=1 << 20)
         return True
 
     def process(self, value) -> None:
         if hasattr(value, "__fields__"):  # a Row from writeStream.foreach
             value = value[0]
         text = "null" if value is None else str(value)
-        self._fh.write(text + "\n")
-        self._fh.write(f"{self._task}> {text}\n")
+        self._out.write(f"{text}\n{self._task}> {text}\n".encode())
 
     def close(self, error) -> None:
-        if self._fh is None:
-            return
-        self._fh.close()
+        self._out.close()
         if error is None:
-            os.replace(self._tmp, self._final)
+            self._files.move(self._partial, self._final)
         else:
-            os.remove(self._tmp)
+            self._files.delete_file(self._partial)
 
 
 def write_with(

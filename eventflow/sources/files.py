@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -11,14 +11,38 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines with their file and 1-based line number (each file read by one task)."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"), "value"
+def read_split_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Lines with path, mtime and the file split they were read from, in order of ``_at`` within it."""
+    return spark.read.options(lineSep="\n", **options).text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("mtime"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_at"),
+        "value",
     )
-    body = F.regexp_replace("value", "\n\\z", "")
-    lines = files.select("file", F.posexplode(F.split(body, "\n", -1)).alias("_i", "value"))
-    return lines.select("file", (F.col("_i") + 1).cast("int").alias("line_no"), "value")
+
+
+def lines_per_split(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("path", "mtime", "_split").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def number_lines(rows: DataFrame, splits: DataFrame) -> DataFrame:
+    """(path, mtime, line_no, value) of the lines whose split is in ``splits``.
+
+    Lines are numbered within their split and moved on by the lines of
+    earlier splits, so no task holds a whole large file.
+    """
+    earlier = Window.partitionBy("path", "mtime").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = splits.select("path", "mtime", "_split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("path", "mtime", "_split").orderBy("_at"))
+    numbered = rows.join(firsts, ["path", "mtime", "_split"])
+    return numbered.select("path", "mtime", (F.col("_before") + within).cast("int").alias("line_no"), "value")
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with their file and 1-based line number; large files are read in parallel splits."""
+    rows = read_split_lines(spark, path)
+    return number_lines(rows, lines_per_split(rows)).select(F.col("path").alias("file"), "line_no", "value")
 
 
 def read_line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -16,14 +16,12 @@ attempt, and only the last attempt of a batch counts.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.lines import PAGE_STATUS_OK, classify_page_lines, parse_page_events
-from eventflow.operators.joins import broadcast_if_small
 from eventflow.operators.time_windows import END, START, count_per_window, event_time, stream_window, window_bounds_ms
+from eventflow.sinks.attempts import attempt_path, read_last_attempts
 from eventflow.sources.tables import read_table_stream
 from eventflow.streaming.runner import run_available
 
@@ -75,15 +73,12 @@ class SlidingCountJob:
 
     def _write_counts(self, lines: DataFrame, batch: int) -> None:
         counts = count_per_window(parse_page_events(lines), "ts_ms", 30_000, 10_000, ["guid"])
-        attempt = time.time_ns()
-        counts.write.parquet(f"{self.output_dir.rstrip('/')}/batch={batch}/attempt={attempt}")
+        counts.write.parquet(attempt_path(self.output_dir, batch))
 
     def results(self) -> DataFrame:
         """Counts of every line processed so far; later lines may still add to any window."""
-        parts = self.spark.read.parquet(self.output_dir)
-        last = parts.groupBy("batch").agg(F.max("attempt").alias("attempt"))
-        kept = parts.join(broadcast_if_small(last), ["batch", "attempt"])
-        return kept.groupBy("guid", START, END).agg(F.sum("n").alias("n"))
+        parts = read_last_attempts(self.spark, self.output_dir)
+        return parts.groupBy("guid", START, END).agg(F.sum("n").alias("n"))
 
     def quarantined(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_dir)

@@ -75,7 +75,7 @@ def test_file_watch_emits_each_version_once(spark, scratch):
         fh.write("one two\nthree\nfour\n")
     os.utime(os.path.join(folder, "a.txt"))
     assert file_watch.poll_once(spark, folder, manifest, out) == 1
-    lines = spark.read.parquet(out)
+    lines = file_watch.emitted_lines(spark, manifest, out)
     assert lines.count() == 2 + 1 + 3
     latest_a = lines.where(F.col("path").endswith("a.txt")).orderBy(F.desc("mtime"), "line_no").collect()[:3]
     assert [(r["line_no"], r["value"]) for r in latest_a] == [(1, "one two"), (2, "three"), (3, "four")]
@@ -141,6 +141,68 @@ def test_odd_rows_match_reference(spark, odd_dir, name):
     assert compare.diff(got, want) == ""
 
 
+def test_file_watch_survives_changes_and_stops(spark, scratch, monkeypatch):
+    folder, manifest, out = (os.path.join(scratch, x) for x in ("watched", "manifest", "out"))
+    os.makedirs(folder)
+    changing = os.path.join(folder, "a.txt")
+
+    def write(text, mtime):  # made-up text file
+        with open(changing, "w") as fh:
+            fh.write(text)
+        os.utime(changing, (mtime, mtime))
+
+    write("old\n", 1_700_000_000)
+    listed = file_watch.list_versions
+
+    def list_then_change(*args):
+        versions = listed(*args)
+        versions.count()
+        write("new\nlines\n", 1_700_000_100)
+        return versions
+
+    monkeypatch.setattr(file_watch, "list_versions", list_then_change)
+    assert file_watch.poll_once(spark, folder, manifest, out) == 1
+    monkeypatch.setattr(file_watch, "list_versions", listed)
+    assert file_watch.poll_once(spark, folder, manifest, out) == 0
+    assert [r["value"] for r in file_watch.emitted_lines(spark, manifest, out).orderBy("line_no").collect()] == ["new", "lines"]
+
+    # A poll that stops before it reaches the manifest leaves lines that don't count.
+    write("third\n", 1_700_000_200)
+    file_watch.poll_once(spark, folder, os.path.join(scratch, "lost"), out)
+    assert file_watch.emitted_lines(spark, manifest, out).count() == 2
+    assert file_watch.poll_once(spark, folder, manifest, out) == 1
+    assert file_watch.emitted_lines(spark, manifest, out).count() == 3
+
+
+def test_numbered_lines_of_a_file_read_in_splits(spark, scratch):
+    from eventflow.sources.files import read_numbered_lines
+
+    path = os.path.join(scratch, "long.txt")
+    with open(path, "w") as fh:
+        fh.writelines(f"line {i}\n" for i in range(1, 5001))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        rows = read_numbered_lines(spark, path).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 5000 and all(r["value"] == f"line {r['line_no']}" for r in rows)
+
+
+def test_tagged_sink_replaces_a_failed_attempt(scratch):
+    from eventflow.sinks.task_writer import TaggedLineWriter
+
+    folder = f"file://{scratch}/tagged"
+    for values, error in ((["a"], RuntimeError("lost")), (["a", None], None), (["a", None], None)):
+        writer = TaggedLineWriter(folder)
+        writer.open(3, 0)
+        for v in values:
+            writer.process(v)
+        writer.close(error)
+    assert os.listdir(f"{scratch}/tagged") == ["part-00000-00003.txt"]
+    with open(f"{scratch}/tagged/part-00000-00003.txt") as fh:
+        assert fh.read().splitlines() == ["a", "3> a", "null", "3> null"]
+
+
 def test_routed_and_validated_writes(spark, sf_small, scratch):
     from eventflow.plans.app_events import event_log_sides
     from eventflow.sinks.routing import write_routed, write_validated_lines

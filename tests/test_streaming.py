@@ -270,6 +270,45 @@ def test_topic_lines_stream_resumes_without_repeats(spark, sf_small, scratch):
     _same(out, decode_records(records).select("topic", "partition", "offset", "line", "ok"))
 
 
+def test_topic_counts_and_quarantine_resume(spark, sf_small, scratch):
+    from eventflow.plans.topics import kafka_sliding_event_count
+    from eventflow.streaming.topic_counts import TopicCountJob, unusable_records
+
+    records = tables.kafka_records(spark, sf_small)
+    staged = land_in_chunks(records, "timestamp", os.path.join(scratch, "staged"), 2)
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    folders = [os.path.join(scratch, x) for x in ("counts", "quarantine", "ck")]
+    for i, path in enumerate(staged):
+        os.replace(path, os.path.join(landing, f"{i}.parquet"))
+        job = TopicCountJob(_stream(spark, landing, "kafka_records"), "page-events", *folders)
+        job.run_available()
+    job.write_batch(spark.read.parquet(os.path.join(landing, "1.parquet")), 1)  # the last batch runs again
+    _same(job.results(), kafka_sliding_event_count(spark, sf_small))
+    _same(job.quarantined(), unusable_records(records, "page-events"))
+    # made-up records: null, not UTF-8, too short, valid
+    odd = [(b"1,e01,5,p01,1",), (None,), (b"\xff",), (b"1,e01",)]
+    odd = spark.createDataFrame(odd, "value BINARY").selectExpr("'t' topic", "0 partition", "1L offset", "value")
+    assert sorted(r["status"] for r in unusable_records(odd, "t").collect()) == ["null", "short", "undecodable"]
+
+
+def test_repeated_batches_leave_routed_and_tapped_tables_alone(spark, sf_small, scratch):
+    from eventflow.plans.actions import parse_with_tap
+    from eventflow.plans.app_events import event_log_sides
+    from eventflow.sinks.attempts import read_last_attempts
+    from eventflow.sinks.routing import routed_batch_writer, tapped_batch_writer
+
+    main, launch, parsed, raw = (os.path.join(scratch, x) for x in ("main", "launch", "parsed", "raw"))
+    events, actions = tables.app_events(spark, sf_small), tables.action_lines(spark, sf_small)
+    for _ in range(2):
+        routed_batch_writer(event_log_sides(), main, {"launch": launch})(events, 0)
+        tapped_batch_writer(parse_with_tap, parsed, raw)(actions, 0)
+    assert read_last_attempts(spark, main).count() == events.count()
+    assert read_last_attempts(spark, launch).count() == events.where("event_id = 'appLaunch'").count()
+    assert read_last_attempts(spark, raw).count() == actions.count()
+    assert read_last_attempts(spark, parsed).count() == parse_with_tap(actions)[0].count()
+
+
 def test_topic_word_totals_stream(spark, sf_small, scratch):
     from pyspark.sql import Window
 

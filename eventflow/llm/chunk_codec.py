@@ -14,6 +14,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 from itertools import chain
 
 _MARKED = re.compile(" +[^ ]*")
@@ -30,7 +31,7 @@ class ChunkCodec:
     def __init__(
         self,
         split: Callable[[str], list[str]],
-        encode_chunks: Callable[[list[str]], Iterable[list[int]]],
+        encode_chunks: Callable[[list[str]], Iterable[bytes]],
         decode: Callable[[list[list[int]]], list[str]] | None = None,
         limit: int = 110_000_000,
     ):
@@ -51,7 +52,7 @@ class ChunkCodec:
         found = {c: self._older[c] for c in missing if c in self._older}
         new = list(missing.difference(found))
         if new:
-            found.update((c, array("I", ids).tobytes()) for c, ids in zip(new, self._encode_chunks(new)))
+            found.update(zip(new, self._encode_chunks(new)))
         self._table.update(found)
         self._size += sum(200 + len(c) + len(ids) for c, ids in found.items())
         find = self._table.__getitem__
@@ -67,6 +68,10 @@ def model_bytes(path: str) -> bytes:
         return f.read()
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 def _marked_words(text: str) -> list[str]:
     """Words without their first marker; the library puts that one back.
 
@@ -86,11 +91,11 @@ def _sentencepiece(model: bytes) -> ChunkCodec:
         raise ValueError("this model has pieces that cross word markers; its words can't be encoded on their own")
     if sp.encode("a  b ", out_type=str) != sp.encode("a", out_type=str) + sp.encode(" b", out_type=str) + ["▁"]:
         raise ValueError("this model changes white space before it encodes; its words can't be encoded on their own")
-    marker = [sp.piece_to_id("▁")]
+    marker = _packed([sp.piece_to_id("▁")])
 
-    def encode_chunks(chunks: list[str]) -> Iterable[list[int]]:
+    def encode_chunks(chunks: list[str]) -> Iterable[bytes]:
         found = sp.encode(chunks, num_threads=1)
-        return (ids if chunk else marker for chunk, ids in zip(chunks, found))
+        return (_packed(ids) if chunk else marker for chunk, ids in zip(chunks, found))
 
     return ChunkCodec(_marked_words, encode_chunks, lambda ids: sp.decode(ids, num_threads=1))
 
@@ -107,25 +112,30 @@ def _tokenizers(model: bytes) -> ChunkCodec:
         raise ValueError("this tokenizer keeps white space; its words can't be encoded on their own")
     batch = getattr(tok, "encode_batch_fast", tok.encode_batch)
 
-    # A Latin word and the mark behind it can go straight to the model, which saves most of the time.
-    # This holds for tokenizers that lower-case, split off marks and spell bytes as characters.
-    plain = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)").fullmatch
+    # A Latin word and the marks behind it can go straight to the model, which saves most of the time.
+    # This holds for tokenizers that lower-case, split off runs of marks and spell bytes as characters.
+    plain = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)").fullmatch
     spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
     letters = {ord(c): spell(c)[0][0] for c in map(chr, range(0xC0, 0x100))}
 
-    def straight(word: str, mark: str) -> list[int]:
-        parts = [word.lower().translate(letters), mark] if mark else [word.lower().translate(letters)]
-        return [t.id for part in parts for t in tok.model.tokenize(part)]
+    @lru_cache(maxsize=200_000)
+    def part(lowered: str) -> bytes:
+        spelled = lowered if lowered.isascii() else lowered.translate(letters)
+        return _packed([t.id for t in tok.model.tokenize(spelled)])
+
+    def straight(word: str, marks: str) -> bytes:
+        return part(word.lower()) + part(marks) if marks else part(word.lower())
 
-    probes = ("a", "the", "qzxj", "The,", "Élan.", "Straße", "ÑU.")
-    direct = all(straight(*plain(w).groups()) == tok.encode(w, add_special_tokens=False).ids for w in probes)
+    probes = ("a", "the", "qzxj", "The,", "Élan.", "Straße", "ÑU.", "so!!", "No.***", "x,;:?#$%&")
+    direct = all(straight(*plain(w).groups()) == _packed(tok.encode(w, add_special_tokens=False).ids) for w in probes)
 
-    def encode_chunks(chunks: list[str]) -> Iterable[list[int]]:
+    def encode_chunks(chunks: list[str]) -> Iterable[bytes]:
         found = [plain(c) if direct else None for c in chunks]
         rest = iter(batch([c for c, m in zip(chunks, found) if not m], add_special_tokens=False))
-        return (straight(*m.groups()) if m else next(rest).ids for m in found)
+        return (straight(*m.groups()) if m else _packed(next(rest).ids) for m in found)
 
-    return ChunkCodec(lambda text: text.split(" "), encode_chunks)
+    lines_too = tok.encode("a\nb", add_special_tokens=False).ids == tok.encode("a b", add_special_tokens=False).ids
+    return ChunkCodec(lambda text: (text.replace("\n", " ") if lines_too else text).split(" "), encode_chunks)
 
 
 def codec(kind: str, model: bytes) -> ChunkCodec:

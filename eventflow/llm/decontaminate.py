@@ -15,8 +15,6 @@ from eventflow.operators.joins import broadcast_if_small
 from eventflow.session import materialize
 
 WINDOW = 6
-# Every sixth window of a document is looked up among all windows of the questions.
-STRIDE = 6
 UNITS = "mm|cm|m|km|mg|g|kg|ml|l|s|ms|min|h|hours?|minutes?|seconds?|days?|miles?|feet|inches|lbs?|percent|dollars?|euros?"
 
 
@@ -36,9 +34,9 @@ def _is_slot(token: Column) -> Column:
     return token.rlike("[\u0001\u0002\u0003]")
 
 
-def _windows(tokens: str, stride: int) -> Column:
+def _windows(tokens: str) -> Column:
     last = F.size(tokens) - WINDOW
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda i: F.xxhash64(F.slice(tokens, i + 1, WINDOW)))
 
 
@@ -55,7 +53,7 @@ def find_leaks(
     question's tokens found in place), ``at`` (first token of the question
     in the document, from 0) and ``changed`` (slots with another value).
 
-    A run of 11 template tokens always meets.  Runs that are mostly
+    A run of six template tokens always meets.  Runs that are mostly
     placeholders don't count, nor do questions under six tokens, null or
     empty texts.  Equal questions are reported under each id; a document id
     that occurs twice is reported once.
@@ -67,14 +65,13 @@ def find_leaks(
 
     literal = F.size(F.filter(F.slice("item_tokens", F.col("item_at") + 1, WINDOW), lambda t: ~_is_slot(t)))
     of_items = (
-        items.select("item_id", "item_tokens", F.posexplode(_windows("item_tokens", 1)).alias("item_at", "hash"))
+        items.select("item_id", "item_tokens", F.posexplode(_windows("item_tokens")).alias("item_at", "hash"))
         .where(literal * 2 >= WINDOW)
         .select("item_id", "item_at", "hash")
     )
     of_docs = (
         spaced.select("doc", _template(F.col("spaced")).alias("tokens"))
-        .select("doc", F.posexplode(_windows("tokens", STRIDE)).alias("nth", "hash"))
-        .select("doc", (F.col("nth") * STRIDE).alias("doc_at"), "hash")
+        .select("doc", F.posexplode(_windows("tokens")).alias("doc_at", "hash"))
     )
     met = materialize(
         of_docs.join(broadcast_if_small(of_items), "hash")

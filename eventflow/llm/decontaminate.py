@@ -4,7 +4,8 @@ Both sides are turned into templates: numbers, names and units become typed
 placeholders.  Windows of six template tokens are joined by hash.  For
 each pair that meets, the question is then laid over the document at that
 place, which gives the share of equal tokens and the values that its slots
-take.  A slot value must stand for the same value throughout.
+take.  A value of the question must become one and the same value
+throughout, unless the place is a copy with single words changed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from eventflow.operators.joins import broadcast_if_small
 from eventflow.session import materialize
 
 WINDOW = 6
+PUNCTUATION = r"[.,;:!?\"'()\[\]{}%$€£#&*-]"
 UNITS = "mm|cm|m|km|mg|g|kg|ml|l|s|ms|min|h|hours?|minutes?|seconds?|days?|miles?|feet|inches|lbs?|percent|dollars?|euros?"
 
 
@@ -27,13 +29,25 @@ def _template(spaced: Column) -> Column:
     t = F.regexp_replace(spaced, r"\p{Lu}(?<=[\p{L}\p{N},;] .)\p{L}+", "\u0001")
     t = F.regexp_replace(t, r"\d+(?:[.,:/]\d+)*", "\u0002")
     t = F.regexp_replace(t, rf"\u0002( ?)(?:{UNITS})(?![\p{{L}}\p{{N}}])", "\u0002$1\u0003")
-    return F.split(F.regexp_replace(F.lower(t), r"[.,;:!?\"'()\[\]{}%$€£#&*-]", ""), " ")
+    return F.split(F.regexp_replace(F.lower(t), PUNCTUATION, ""), " ")
 
 
 def _is_slot(token: Column) -> Column:
     return token.rlike("[\u0001\u0002\u0003]")
 
 
+def _bare(word: Column) -> Column:
+    """A word without the punctuation around it."""
+    return F.regexp_replace(word, rf"^{PUNCTUATION}+|{PUNCTUATION}+$", "")
+
+
+def _one_value_each(slots: Column) -> Column:
+    """Whether each value of the question stands for one value of the document."""
+    return F.size(F.array_distinct(F.transform(slots, lambda s: F.struct(s["item"], s["doc"])))) == F.size(
+        F.array_distinct(F.transform(slots, lambda s: s["item"]))
+    )
+
+
 def _windows(tokens: str) -> Column:
     last = F.size(tokens) - WINDOW
     starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
@@ -56,7 +70,9 @@ def find_leaks(
     A run of six template tokens always meets.  Runs that are mostly
     placeholders don't count, nor do questions under six tokens, null or
     empty texts.  Equal questions are reported under each id; a document id
-    that occurs twice is reported once.
+    that occurs twice is reported once.  A question value may become several
+    values only where the other tokens reach ``min_coverage`` unchanged, and
+    then only by single edits: numbers that all changed must still agree.
     """
     spaced = docs.select(F.col(id_col).alias("doc"), _spaced(text_col).alias("spaced"))
     items = benchmark.select("item_id", _spaced("text").alias("item_spaced")).withColumn(
@@ -99,22 +115,24 @@ def find_leaks(
     )
     slots = F.transform(
         F.filter("equal", lambda i: _is_slot(F.get("item_tokens", i))),
-        lambda i: F.struct(F.get("item_words", i).alias("item"), F.get("words", here(i)).alias("doc")),
+        lambda i: F.struct(_bare(F.get("item_words", i)).alias("item"), _bare(F.get("words", here(i))).alias("doc")),
+    )
+    changed = F.filter("slots", lambda s: s["item"] != s["doc"])
+    edited = _one_value_each(F.filter(changed, lambda s: s["item"].rlike(r"\d"))) & (
+        F.size("equal") - F.size(changed) >= min_coverage * F.size("item_tokens")
     )
-    pairs = F.size(F.array_distinct("slots"))
-    one_to_one = (pairs == F.size(F.array_distinct("slots.item"))) & (pairs == F.size(F.array_distinct("slots.doc")))
     return (
         laid.withColumn("equal", inside)
         .withColumn("slots", slots)
         .withColumn("coverage", F.size("equal") / F.size("item_tokens"))
-        .where(one_to_one & (F.col("coverage") >= min_coverage))
+        .where((_one_value_each(F.col("slots")) | edited) & (F.col("coverage") >= min_coverage))
         .groupBy("doc", "item_id")
         .agg(
             F.max(
                 F.struct(
                     "coverage",
                     (-F.col("shift")).alias("back"),
-                    F.size(F.filter("slots", lambda s: s["item"] != s["doc"])).alias("changed"),
+                    F.size(changed).alias("changed"),
                 )
             ).alias("best")
         )

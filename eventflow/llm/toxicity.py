@@ -7,7 +7,8 @@ by a carrier that both dictionaries know, since zstandard stores very short
 inputs as they are.  The bytes that the toxic dictionary saves mark a
 window as toxic, also for new endings of a known stem.  A logistic curve,
 calibrated on labelled documents that the dictionaries haven't seen, turns
-the savings of a whole text into a score.
+the savings of a whole text into a score.  Their density counts, too: some
+toxic texts hold no insult but use words thickly that others use rarely.
 """
 
 from __future__ import annotations
@@ -28,8 +29,9 @@ from eventflow.session import ship_package
 
 CARRIER = b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ!#"
 ORDINARY_WORDS = 4000
-STEMS = (4, 5, 6)  # characters of a word's beginning that can be typical by itself
+STEMS = (4, 5, 6, 7, 8)  # characters of a word's beginning that can be typical by itself
 SIGNIFICANT = 25.0  # log-likelihood ratio from which a word is typical of toxic text
+LEAST_TEXTS = 5  # toxic texts that a typical word occurs in
 MARKED = 3  # bytes saved from which a window counts as toxic
 _TABLE_WORDS = 400_000
 _TABLES: dict[int, dict[str, int]] = {}
@@ -37,11 +39,11 @@ _TABLES: dict[int, dict[str, int]] = {}
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries and the logistic curve over (largest saving, log of marked windows, 1)."""
+    """Dictionaries and the logistic curve over (largest saving, log of marked windows, log of their share, 1)."""
 
     toxic: bytes
     ordinary: bytes
-    weights: tuple[float, float, float]
+    weights: tuple[float, float, float, float]
 
     def savings(self) -> Callable[[str], int]:
         toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
@@ -89,25 +91,30 @@ def _without_near_copies(texts: list[str]) -> list[list[str]]:
 def _typical(toxic: list[list[str]], ordinary: list[list[str]]) -> tuple[list[str], list[str]]:
     """Words of both dictionaries, the most frequent last, where zstandard reaches them at least cost."""
 
-    def count(texts: list[list[str]]) -> Counter:
-        """Texts by the words and beginnings of words in them."""
-        return Counter(x for words in texts for x in {w[:n] for w in set(words) for n in (*STEMS, len(w))})
+    def stems(word: str) -> set[str]:
+        return {word[:n] for n in (*STEMS, len(word))}
 
-    a, b = count(toxic), count(ordinary)
-    n, m = len(toxic), len(ordinary)
+    def count(texts: list[list[str]]) -> tuple[Counter, int]:
+        """Different words of each text by their beginnings, and how many there are."""
+        different = [set(words) for words in texts]
+        return Counter(x for words in different for w in words for x in stems(w)), sum(map(len, different))
+
+    (a, n), (b, m) = count(toxic), count(ordinary)
+    texts = Counter(x for words in toxic for x in {x for w in words for x in stems(w)})
 
     def ratio(x: int, y: int) -> float:
         p = (x + y) / (n + m)
         parts = ((x, n * p), (y, m * p), (n - x, n * (1 - p)), (m - y, m * (1 - p)))
         return 2 * sum(seen * math.log(seen / expected) for seen, expected in parts if seen)
 
-    typical = {w for w, x in a.items() if b[w] * 10 * n < x * m and ratio(x, b[w]) >= SIGNIFICANT}
+    typical = {w for w, x in a.items() if texts[w] >= LEAST_TEXTS and b[w] * n < x * m and ratio(x, b[w]) >= SIGNIFICANT}
     common = [w for w, _ in b.most_common(ORDINARY_WORDS) if w not in typical]
     return sorted(typical, key=lambda w: (a[w], w)), common[::-1]
 
 
-def _features(saved: list[int]) -> tuple[float, float, float]:
-    return float(max(saved, default=0)), math.log1p(sum(s >= MARKED for s in saved)), 1.0
+def _features(saved: list[int]) -> tuple[float, float, float, float]:
+    marked = sum(s >= MARKED for s in saved)
+    return float(max(saved, default=0)), math.log1p(marked), math.log((marked + 0.5) / (len(saved) + 20)), 1.0
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 30, penalty: float = 0.1) -> np.ndarray:
@@ -130,7 +137,7 @@ def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel | None:
         return None
     typical = _typical(*([t for i, t in enumerate(k) if i % 3] for k in kinds))
     words = [(" " + " ".join(w) + " ").encode()[-(1 << 15) :] for w in typical]
-    saved = ToxicityModel(words[0], words[1], (0.0, 0.0, 0.0)).savings()
+    saved = ToxicityModel(words[0], words[1], (0.0, 0.0, 0.0, 0.0)).savings()
     rest = [[_features([saved(w) for w in t]) for t in islice(k, 0, None, 3)] for k in kinds]
     curve = _logistic(np.array(rest[0] + rest[1]), np.array([1.0] * len(rest[0]) + [0.0] * len(rest[1])))
     return ToxicityModel(words[0], words[1], tuple(map(float, curve)))

@@ -14,10 +14,9 @@ from eventflow.session import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that score under 0.7; those without an id stay."""
+    """Documents that score under 0.7."""
     model = toxicity.train(docs, table(spark, tables_dir, "labels"))
-    toxic = toxicity.score_documents(docs, model, threshold=0.7).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return toxicity.drop_toxic(docs, model, threshold=0.7)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -146,7 +146,9 @@ def find_leaks(
     )
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents in which no question is found, with all their columns; null ids stay."""
-    leaked = find_leaks(docs, benchmark, id_col=id_col).select(id_col).distinct()
-    return docs.join(leaked, id_col, "left_anti").select(docs.columns)
+def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows in whose own text no question is found, with all their columns."""
+    # Equal texts hold equal questions, so the digest of a text decides for each of its rows.
+    keyed = docs.withColumn("__digest", F.md5("text"))
+    leaked = find_leaks(keyed, benchmark, id_col="__digest").select("__digest").distinct()
+    return keyed.join(leaked, "__digest", "left_anti").select(docs.columns)

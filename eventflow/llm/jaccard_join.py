@@ -197,6 +197,9 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999,
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """One document of each class, with all its columns; documents without an id stay."""
-    others = near_copies(docs, id_col=id_col).where(F.col(id_col) != F.col("class_id")).select(id_col).distinct()
-    return docs.join(others, id_col, "left_anti").select(docs.columns)
+    """One row of each class, with all its columns: the one with the smallest id, or any where none has an id."""
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))
+    # Written out, as the numbers of the rows could differ when they are read again.
+    keyed = materialize(docs.withColumn("__key", key), "numbered-rows")
+    others = near_copies(keyed, id_col="__key").where("__key != class_id").select(F.col("__key.row").alias("__row"))
+    return keyed.withColumn("__row", F.col("__key.row")).join(others, "__row", "left_anti").select(docs.columns)

@@ -170,6 +170,26 @@ def train(
     return fit(*([r.text for r in rows if r.toxic == x] for x in (1, 0)))
 
 
+def _scorer(model: ToxicityModel | None) -> Callable[[pa.Array], np.ndarray]:
+    """Scores of a column of texts; windows seen before are looked up."""
+    saved = model.savings() if model else None
+    table = _TABLES.setdefault(hash(model), {})
+
+    def score(texts: pa.Array) -> np.ndarray:
+        scores = []
+        for text in texts if saved else ():
+            words = (text.as_py() or "").lower().split()
+            for w in set(words).difference(table):
+                table[w] = saved(w)
+            x = sum(a * b for a, b in zip(model.weights, _features([table[w] for w in words])))
+            scores.append(1 / (1 + math.exp(-max(-30.0, min(30.0, x)))))
+            if len(table) > _TABLE_WORDS:
+                table.clear()
+        return np.array(scores) if saved else np.zeros(len(texts))
+
+    return score
+
+
 def score_documents(docs: DataFrame, model: ToxicityModel | None, threshold: float = 0.7) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold``) of every whole text.
 
@@ -180,22 +200,9 @@ def score_documents(docs: DataFrame, model: ToxicityModel | None, threshold: flo
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        saved = model.savings() if model else None
-        table = _TABLES.setdefault(hash(model), {})
+        score = _scorer(model)
         for batch in batches:
-            scores = []
-            for text in batch.column(1):
-                if not saved:
-                    scores.append(0.0)
-                    continue
-                words = (text.as_py() or "").lower().split()
-                for w in set(words).difference(table):
-                    table[w] = saved(w)
-                x = sum(a * b for a, b in zip(model.weights, _features([table[w] for w in words])))
-                scores.append(1 / (1 + math.exp(-max(-30.0, min(30.0, x)))))
-                if len(table) > _TABLE_WORDS:
-                    table.clear()
-            scores = np.array(scores)
+            scores = score(batch.column(1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores), pa.array((scores >= threshold).astype(np.int32))],
                 names=["doc_id", "score", "predicted"],
@@ -204,3 +211,16 @@ def score_documents(docs: DataFrame, model: ToxicityModel | None, threshold: flo
     return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(
         run, f"doc_id {id_type}, score double, predicted int"
     )
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float = 0.7) -> DataFrame:
+    """The rows whose own text scores under ``threshold``, with all their columns."""
+    ship_package(docs.sparkSession)
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = _scorer(model)
+        for batch in batches:
+            yield batch.filter(pa.array(score(batch.column(at)) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)

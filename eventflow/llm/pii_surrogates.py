@@ -1,8 +1,9 @@
 """Surrogates for personal data.
 
-Names after a title, e-mail addresses, phone, card, account and insurance
-numbers, network addresses and credentials are replaced by invented ones of
-the same type and format.  A surrogate follows from a secret key and the
+Names after a title or words such as "my name is", e-mail addresses, phone,
+card, account and insurance numbers, network addresses and credentials are
+replaced by invented ones of the same type and format.  Once a name is found,
+each of its parts is replaced wherever else the document has it.  A surrogate follows from a secret key and the
 value, so a value has one surrogate in all documents.  Where two values
 would meet in one surrogate, or a surrogate is itself a value found in the
 corpus, it is drawn again.
@@ -17,19 +18,43 @@ from eventflow.session import materialize
 
 MALE = r"Mr|Herrn?|M|Sr|Señor|Monsieur|г-н|κ\.?κ"
 FEMALE = r"Mrs|Ms|Miss|Frau|Mme|Mlle|Sra|Señora|Madame|г-жа|κα"
+OTHER = r"Dr|Dra|Doctor|Doktor|Docteur|Prof|Professor|Professeur|Rev|Capt|Captain|Sgt|Lt|д-р|проф"
+CUES = (
+    r"[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|[Mm]i nombre es"
+    r"|[Мм]еня зовут|[Μμ]ε λένε"
+)
+LEAD = rf"(?:(?:(?:{MALE}|{FEMALE}|{OTHER})\.?|{CUES}) )+"
+# Inner apostrophes and hyphens belong to a word, a possessive ending doesn't.
+JOINED = r"(?:['’-](?!s(?!\p{L}))[\p{L}\p{N}]+)*"
+NAME = rf"(?:\p{{Lu}}\p{{L}}+{JOINED}|\p{{Lu}}{JOINED.removesuffix('*')}+|\p{{Lu}}\.)"
+BETWEEN = r"(?: (?:von|van|der|den|de|del|della|di|da|du|la|zu|bin|al))*"
+PIECE = rf"[\p{{L}}\p{{N}}]+{JOINED}|[^\p{{L}}\p{{N}}]+"
+LABEL = r"(?i:password|passwort|passwd|pwd|api[_-]?key|secret|token)[\"']? ?[:=] ?[\"']?"
+ISSUER = r"AKIA|ASIA|[spr]k[-_]|gh[a-z]_|xox[a-z]-"
+SECRET = r"(?<![A-Za-z0-9])[0-9a-fA-F]{32,64}(?![A-Za-z0-9])"
+KEY = (
+    rf"(?<![A-Za-z0-9_-])(?:(?:{ISSUER})[A-Za-z0-9_-]{{16,}}"
+    r"|(?=[A-Za-z_-]*\d)(?=[a-z0-9_-]*[A-Z])(?=[A-Z0-9_-]*[a-z])[A-Za-z0-9_-]{32,})"
+)
 PATTERNS = {
+    "labelled": rf"(?<!\p{{L}}){LABEL}(?!{SECRET}|{KEY})[^\s\"',;]{{6,}}",
     "email": r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"(?<![A-Za-z0-9])[0-9a-fA-F]{32,64}(?![A-Za-z0-9])",
+    "secret": SECRET,
+    "key": KEY,
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "card": r"(?<![A-Za-z0-9])\d{4}(?:[ -]?\d{4}){3}(?![A-Za-z0-9])",
+    "card": r"(?<![A-Za-z0-9])(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})(?![A-Za-z0-9])",
+    "long_address": r"(?<![\p{L}\p{N}:.])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+    r"|(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?)(?![\p{L}\p{N}:])",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)|(?<![\d.(-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)",
+    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)|(?<![\d.(-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)"
+    # National numbers: nine digits or more from a 0 on, but no dates.
+    r"|(?<![\p{L}\d.,:/(-])(?=\(?0)(?!\d\d[ /-]\d\d[ /-]\d{4})(?=\(?\d(?:[ /)-]{0,2}\d){8})\(?0\d{1,4}\)?[ /-]{1,2}\d{2,8}(?:[ -]\d{2,5}){0,4}(?!\d)",
     "insurance": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "name": rf"(?<![\p{{L}}\p{{N}}])(?:{MALE}|{FEMALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"(?<![\p{{L}}\p{{N}}]){LEAD}{NAME}(?:{BETWEEN} {NAME}){{0,3}}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # What a text must hold for any pattern to match.
-HINT = rf"[@\d]|(?:{MALE}|{FEMALE})\.? \p{{Lu}}"
+HINT = rf"[@\d]|{LEAD}\p{{Lu}}|{LABEL}|{ISSUER}"
 
 SYLLABLES = {
     "latin": "ba de fi go ka le mi no pa re si to va we zo lu",
@@ -66,10 +91,10 @@ def _same_shape(value: Column, digest: Column, hexadecimal: bool = False) -> Col
 
 
 def _checked_sum(digits: Column) -> Column:
-    """Sum of the card check over a string of 16 digits."""
+    """Sum of the card check over a string of digits."""
 
     def add(c: Column, i: Column) -> Column:
-        d = c.cast("int") * F.when(i % 2 == 0, 2).otherwise(1)
+        d = c.cast("int") * F.when(i % 2 == F.length(digits) % 2, 2).otherwise(1)
         return F.when(d > 9, d - 9).otherwise(d)
 
     return F.aggregate(F.transform(F.split(digits, ""), add), F.lit(0), lambda a, x: a + x)
@@ -86,10 +111,9 @@ def _card(value: Column, digest: Column) -> Column:
 
 
 def _name(value: Column, key: str, attempt: Column) -> Column:
-    """The title stays; each name becomes one of the same script, gender and case."""
-    parts = F.split(value, " ")
-    title = F.element_at(parts, 1)
-    female = title.rlike(rf"^(?:{FEMALE})\.?$").cast("int")
+    """The title stays; each name becomes one of the same script, gender and case, and an initial another one."""
+    title = F.regexp_extract(value, f"^{LEAD}", 0)
+    female = title.rlike(rf"^(?:{FEMALE})\.? ").cast("int")
 
     def invented(word: Column) -> Column:
         digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit("name"), F.lower(word), attempt.cast("string")), 256)
@@ -100,10 +124,31 @@ def _name(value: Column, key: str, attempt: Column) -> Column:
             return F.concat(F.initcap(spoken), F.element_at(F.array(*map(F.lit, ENDINGS[script])), female + 1))
 
         made = F.when(word.rlike(r"\p{IsCyrillic}"), of("cyrillic")).when(word.rlike(r"\p{IsGreek}"), of("greek")).otherwise(of("latin"))
-        return F.when(word == F.upper(word), F.upper(made)).otherwise(made)
+        return (
+            F.when(word.rlike(r"^\p{Ll}"), word)
+            .when(word.endswith("."), F.concat(F.substring(made, 1, 1), F.lit(".")))
+            .when(word == F.upper(word), F.upper(made))
+            .otherwise(made)
+        )
+
+    return F.concat(title, F.array_join(F.transform(_names(value), invented), " "))
+
+
+def _names(value: Column) -> Column:
+    """The words of a found name after its title."""
+    return F.split(F.regexp_replace(value, f"^{LEAD}", ""), " ")
 
-    names = F.transform(F.slice(parts, 2, 9), invented)
-    return F.concat_ws(" ", title, F.array_join(names, " "))
+
+def _other_mentions(gap: Column, old: Column, new: Column) -> Column:
+    """``gap`` with each capitalized word of ``old`` replaced by the word of ``new`` at its place."""
+
+    def piece(word: Column) -> Column:
+        at = F.when(word.rlike(r"^\p{Lu}"), F.array_position(old, F.lower(word)))
+        made = F.get(new, (at - 1).cast("int"))
+        shouted = (F.length(word) > 1) & (word == F.upper(word))
+        return F.when(at > 0, F.when(shouted, F.upper(made)).otherwise(made)).otherwise(word)
+
+    return F.array_join(F.transform(F.regexp_extract_all(gap, F.lit(PIECE), F.lit(0)), piece), "")
 
 
 def surrogate(value: Column, key: str, attempt: Column) -> Column:
@@ -114,15 +159,21 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     number = F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), domain), 256), 1, 6), 16, 10)
     octets = F.transform(F.split(value, r"\."), lambda _, i: (_nibble(digest, i) % 254 + 1).cast("string"))
     is_a = {kind: value.rlike(rf"^(?:{p})$") for kind, p in PATTERNS.items()}
+    kept = F.regexp_extract(value, rf"^(?:{LABEL}|{ISSUER})", 0)
+    labelled = F.substr(value, F.length(kept) + 1)
+    of_labelled = F.sha2(F.concat_ws("|", F.lit(key), labelled, attempt.cast("string")), 256)
     return (
-        F.when(
+        F.when(is_a["labelled"], F.concat(kept, _same_shape(labelled, of_labelled)))
+        .when(
             value.contains("@"),
             F.concat(_same_shape(F.substring_index(value, "@", 1), digest), F.lit("@mail"), number, F.lit(".example.org")),
         )
         .when(is_a["secret"], _same_shape(value, digest, hexadecimal=True))
         .when(is_a["card"], _card(value, digest))
+        .when(is_a["long_address"], _same_shape(value, digest, hexadecimal=True))
         .when(is_a["address"], F.array_join(octets, "."))
         .when(is_a["name"], _name(value, key, attempt))
+        .when(is_a["key"], F.concat(kept, F.substr(shaped, F.length(kept) + 1)))
         .when(is_a["account"], F.concat(F.substring(value, 1, 2), F.substr(shaped, F.lit(3))))
         .when(value.startswith("+"), F.concat(F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d", 0), F.regexp_replace(shaped, r"^\+\d{1,3}(?=\D)|^\+\d", "")))
         .otherwise(shaped)
@@ -161,7 +212,9 @@ def redrawn(values: DataFrame, key: str, max_rounds: int = 20) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = None) -> DataFrame:
     """The documents with surrogates in ``text_col``; all other columns stay.
 
-    ``count_col`` names an added column with the number of replaced values.
+    ``count_col`` names an added column with the number of replaced values,
+    without further mentions of a name.  A name that never follows a title
+    or cue in its document isn't found.
     Null and empty texts stay as they are.  ``key`` decides all surrogates:
     keep it secret, and keep it to get the same ones again.
     """
@@ -192,8 +245,19 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     def replaced(value: Column) -> Column:
         return F.coalesce(F.element_at(mapping, value), surrogate(value, key, F.lit(0)))
 
+    def of_names(values: str) -> Column:
+        """Words of the found names, taken from these values or their surrogates."""
+        return F.flatten(F.transform(F.filter(values, lambda v: v.rlike(f"^{LEAD}")), _names))
+
+    whole = whole.withColumn("__new", F.transform("__found", replaced))
+    whole = whole.withColumn("__new_words", of_names("__new")).withColumn(
+        "__old_words", F.transform(of_names("__found"), lambda w: F.when(w.rlike(r"^\p{Lu}"), F.lower(w)).otherwise(""))
+    )
     gaps = F.split(text, ANY)
-    filled = F.zip_with(gaps, F.transform("__found", replaced), lambda gap, s: F.concat(gap, F.coalesce(s, F.lit(""))))
+    gaps = F.when(
+        F.size("__old_words") > 0, F.transform(gaps, lambda g: _other_mentions(g, F.col("__old_words"), F.col("__new_words")))
+    ).otherwise(gaps)
+    filled = F.zip_with(gaps, "__new", lambda gap, s: F.concat(gap, F.coalesce(s, F.lit(""))))
     new_text = F.when(F.size("__found") > 0, F.array_join(filled, "")).otherwise(text)
     out = [new_text.alias(c) if c == text_col else F.col(c) for c in columns]
     return whole.select(*out, *([F.size("__found").alias(count_col)] if count_col else []))

@@ -15,6 +15,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urljoin
 
@@ -65,6 +66,52 @@ def _http(message: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return first, [(k.strip(), v.strip()) for k, _, v in (x.partition(":") for x in lines) if k.strip()], body
 
 
+def _unchunked(body: bytes) -> bytes:
+    """The body of a chunked transfer; one that isn't chunked, though its headers say so, stays."""
+    parts, at = [], 0
+    while at < len(body):
+        end = body.find(b"\r\n", at)
+        size = re.fullmatch(rb"\s*([0-9a-fA-F]+)\s*(?:;.*)?", body[at:end]) if end >= 0 else None
+        if not size:
+            return b"".join(parts) if parts else body
+        n = int(size[1], 16)
+        if not n:
+            break
+        parts.append(body[end + 2 : end + 2 + n])
+        at = end + 2 + n + 2
+    return b"".join(parts)
+
+
+def _inflated(body: bytes, coding: str) -> bytes:
+    """The unpacked body, as far as it goes where it is cut off; one that isn't packed stays."""
+    for bits in (31,) if "gzip" in coding else (15, -15):  # deflate comes with and without a header
+        made, rest = [], body
+        try:
+            while rest:  # gzip bodies can have several members
+                unpack = zlib.decompressobj(bits)
+                made.append(unpack.decompress(rest))
+                rest = unpack.unused_data
+        except zlib.error:
+            if not made:
+                continue
+        return b"".join(made)
+    return body
+
+
+def _plain(body: bytes, headers: list[tuple[str, str]]) -> bytes:
+    """The body without the transfer and content codings that its headers name."""
+
+    def codings(name: str) -> list[str]:
+        return [c.strip().lower() for k, v in headers if k.lower() == name for c in v.split(",")][::-1]
+
+    for coding in codings("transfer-encoding") + codings("content-encoding"):
+        if coding == "chunked":
+            body = _unchunked(body)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            body = _inflated(body, coding)
+    return body
+
+
 def _decoded(body: bytes, content_type: str) -> str:
     named = _CHARSET.search(content_type) or _CHARSET.search(body[:1024].decode("latin-1"))
     try:
@@ -78,7 +125,7 @@ def _derive(record_id: str | None, uri: str | None, date: str | None, message: b
     status, headers, body = _http(message)
     content_type = next((v for k, v in headers if k.lower() == "content-type"), "")
     kind = content_type.partition(";")[0].strip().lower()
-    page = _decoded(body, content_type) if kind in ("text/html", "application/xhtml+xml", "text/plain") else None
+    page = _decoded(_plain(body, headers), content_type) if kind in ("text/html", "application/xhtml+xml", "text/plain") else None
     is_html = page is not None and kind != "text/plain"
     title = _TITLE.search(page) if is_html else None
     about = {
@@ -110,7 +157,9 @@ def derive_records(responses: DataFrame) -> DataFrame:
 
     ``responses`` has record_id, target_uri, warc_date and block, the whole
     HTTP message in bytes; other columns are left out.  A null block counts
-    as an empty message, which gives a metadata record alone.  Null ids,
+    as an empty message, which gives a metadata record alone.  Chunked, gzip
+    and deflate bodies are unpacked for the text; digests are over the stored
+    bytes.  Null ids,
     addresses and dates are carried on, and repeated responses give repeated
     records.  Text that its character set can't decode keeps replacement
     characters.

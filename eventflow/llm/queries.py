@@ -12,7 +12,9 @@ from eventflow.llm import (
     exact_topk,
     jaccard_join,
     pii_surrogates,
+    secret_scan,
     sentencepiece_codec,
+    token_alignment,
     token_counts,
     token_files,
     toxicity,
@@ -88,3 +90,29 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's class of near copies and the number of its links."""
     return jaccard_join.near_copies(table(spark, tables_dir, "documents"))
+
+
+def token_alignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are."""
+    return token_alignment.align_tokenizers(
+        table(spark, tables_dir, "documents"),
+        tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"),
+        outputs=("groups_sha256",),
+    )
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document.  A document stands for a repository and its source for the owner."""
+    found = secret_scan.scan_secrets(table(spark, tables_dir, "documents"), repository="doc_id", owner="source")
+    named = [kind for kind, *_ in secret_scan.NAMED]
+    base = F.filter("spans", lambda s: s.kind.isin(named))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in named),
+        F.sha2(written(base).cast("binary"), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s.example)).cast("long").alias("n_examples"),
+    )

@@ -185,6 +185,32 @@ def row_ordinal(
     return with_prefix(df, order_by, [Prefix(name, "count")], keys, slice_width)
 
 
+def with_next(
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    columns: Sequence[str],
+    name: str = "next",
+    keys: Sequence[str] = (),
+    slice_width: int | None = None,
+) -> DataFrame:
+    """Add a struct of ``columns`` from the row that follows in order (of the same key); null for the last.
+
+    Rows look ahead within their slice.  The last one of a slice gets the
+    first row of the key's next slice, of which there is one per slice and key.
+    The result doesn't depend on ``slice_width`` (see ``order_slice``).
+    """
+    order_by = list(order_by)
+    df, keys, helper_keys = _non_null_keys(df, list(keys))
+    rows = df.withColumn(SLICE, order_slice(df, order_by[0], slice_width))
+    own = F.struct(*columns)
+    order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
+    ahead = F.lead(own).over(Window.partitionBy(SLICE, *keys).orderBy(*order_by))
+    firsts = rows.groupBy(SLICE, *keys).agg(F.min_by(own, order).alias("_first"))
+    later = firsts.select(SLICE, *keys, F.lead("_first").over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_later"))
+    joined = rows.withColumn("_ahead", ahead).join(later, [SLICE, *keys])
+    return joined.withColumn(name, F.coalesce("_ahead", "_later")).drop(SLICE, "_ahead", "_later", *helper_keys)
+
+
 def _session_cells(df: DataFrame, time_col: str, gap_ms: int, keys: Sequence[str], sub: Sequence[str], start: str) -> DataFrame:
     """Cells one gap long per key (and ``sub``), each with the start time of its session.
 

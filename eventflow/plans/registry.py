@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventflow.plans import actions, app_events, io_jobs, page_events, text, topics
+from eventflow.plans import actions, app_events, io_jobs, live, page_events, text, topics, users
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -75,6 +75,18 @@ JOBS: dict[str, Job] = {
     "kafka_lines_write": topics.kafka_lines_write,
     "kafka_start_offsets": topics.kafka_start_offsets,
     "kafka_bounded_backfill": topics.kafka_bounded_backfill,
+    # reports about users, sessions and pages
+    "user_daily_activity": users.user_daily_activity,
+    "ad_funnel_daily": users.ad_funnel_daily,
+    "page_transitions": users.page_transitions,
+    "friend_suggestions": users.friend_suggestions,
+    "user_top_pages": users.user_top_pages,
+    "user_retention_daily": users.user_retention_daily,
+    "peak_concurrent_users": users.peak_concurrent_users,
+    # raw tables read as streams
+    "window_keyed_event_sliding_stream": live.window_keyed_event_sliding_stream,
+    "user_activity_digest": live.user_activity_digest,
+    "page_topic_ingest": live.page_topic_ingest,
     # user-defined sources and sinks
     "sink_text_labeled": io_jobs.sink_text_labeled,
     "sink_partition_tagged": io_jobs.sink_partition_tagged,

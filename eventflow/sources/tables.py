@@ -77,3 +77,14 @@ def kafka_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_info_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "user_info_lines")
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A raw table as a stream, whether it is stored as one file or as a folder of files."""
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    folder, file = path.rsplit("/", 1)
+    if len(files) == 1 and files[0].endswith(f"/{file}"):  # streams read folders only
+        return reader.option("pathGlobFilter", file).parquet(folder)
+    return reader.parquet(path)

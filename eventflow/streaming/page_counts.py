@@ -3,15 +3,14 @@
 Landed files are read as a stream with an explicit schema.  Two queries
 share the landing folder, each with its own checkpoint:
 
-* counts: each micro-batch writes its own counts per guid and window to a
-  folder of its batch number; ``results`` adds them up;
+* counts: each micro-batch writes its own counts per guid and window;
+  ``results`` adds them up, and older batches are merged as they pile up;
 * quarantine: every line that fails validation, with file, line_no and its
   status, appended to the quarantine table.
 
 Nothing waits for a watermark, so a line counts however late it arrives and
 a device clock far ahead closes no window.  Both queries resume from their
-checkpoints after a stop.  A micro-batch that runs again writes another
-attempt, and only the last attempt of a batch counts.
+checkpoints after a stop, and a micro-batch that runs again counts once.
 """
 
 from __future__ import annotations
@@ -21,10 +20,17 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.lines import PAGE_STATUS_OK, classify_page_lines, parse_page_events
 from eventflow.operators.time_windows import END, START, count_per_window, event_time, stream_window, window_bounds_ms
-from eventflow.sinks.attempts import attempt_path, read_last_attempts
+from eventflow.sinks.batch_table import BatchTable
 from eventflow.sources.tables import read_table_stream
 from eventflow.streaming.runner import run_available
 
+COUNTS = f"guid BIGINT, {START} BIGINT, {END} BIGINT, n BIGINT"
+
+
+def add_counts(parts: DataFrame) -> DataFrame:
+    """Totals per user and window from the counts of several micro-batches."""
+    return parts.groupBy("guid", START, END).agg(F.sum("n").alias("n"))
+
 
 def quarantine_stream(lines: DataFrame) -> DataFrame:
     """Lines that fail validation, with their file, line number and status."""
@@ -46,7 +52,7 @@ class SlidingCountJob:
     ) -> None:
         self.spark = spark
         self.landing_dir = landing_dir
-        self.output_dir = output_dir
+        self.counts = BatchTable(spark, output_dir, COUNTS, merge=add_counts)
         self.quarantine_dir = quarantine_dir
         self.checkpoint_dir = checkpoint_dir.rstrip("/")
         self.max_files_per_trigger = max_files_per_trigger
@@ -73,12 +79,11 @@ class SlidingCountJob:
 
     def _write_counts(self, lines: DataFrame, batch: int) -> None:
         counts = count_per_window(parse_page_events(lines), "ts_ms", 30_000, 10_000, ["guid"])
-        counts.write.parquet(attempt_path(self.output_dir, batch))
+        self.counts.write(counts, batch)
 
     def results(self) -> DataFrame:
         """Counts of every line processed so far; later lines may still add to any window."""
-        parts = read_last_attempts(self.spark, self.output_dir)
-        return parts.groupBy("guid", START, END).agg(F.sum("n").alias("n"))
+        return self.counts.read()
 
     def quarantined(self) -> DataFrame:
         return self.spark.read.parquet(self.quarantine_dir)

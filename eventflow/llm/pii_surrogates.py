@@ -3,14 +3,19 @@
 Names after a title or words such as "my name is", e-mail addresses, phone,
 card, account and insurance numbers, network addresses and credentials are
 replaced by invented ones of the same type and format.  Once a name is found,
-each of its parts is replaced wherever else the document has it.  A surrogate follows from a secret key and the
-value, so a value has one surrogate in all documents.  Where two values
-would meet in one surrogate, or a surrogate is itself a value found in the
-corpus, it is drawn again.
+each of its parts is replaced wherever else the document has it.
+
+A surrogate follows from a secret key and the value, so a value has one
+surrogate in all documents.  Names are drawn word by word, so a surname keeps
+its surrogate whatever stands before it.  Where two values would meet in one
+surrogate, or a surrogate is itself a value found in the corpus, it is drawn
+again, each time from a larger space.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from eventflow.operators.joins import broadcast_if_small
@@ -37,7 +42,7 @@ KEY = (
     r"|(?=[A-Za-z_-]*\d)(?=[a-z0-9_-]*[A-Z])(?=[A-Z0-9_-]*[a-z])[A-Za-z0-9_-]{32,})"
 )
 PATTERNS = {
-    "labelled": rf"(?<!\p{{L}}){LABEL}(?!{SECRET}|{KEY})[^\s\"',;]{{6,}}",
+    "labelled": rf"(?<!\p{{L}}){LABEL}(?!{SECRET}|{KEY})(?=[^\s\"',;]*[\p{{L}}\p{{N}}])[^\s\"',;]{{6,}}",
     "email": r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": SECRET,
     "key": KEY,
@@ -62,6 +67,10 @@ SYLLABLES = {
     "greek": "βα δε φι γο κα λε μι νο πα ρε σι το θα ξυ ζο λυ",
 }
 ENDINGS = {"latin": ("n", "na"), "cyrillic": ("н", "на"), "greek": ("ς", "να")}
+NAME_WORD = "\ue000"  # stands before a word of a name where such words and whole values are mixed
+SAME_FORMAT = 3  # draws that keep the format before a surrogate may be longer than its value
+
+Attempts = Callable[[Column], Column]  # how often a value or a word of a name was drawn again
 
 
 def _nibble(digest: Column, at: Column | int) -> Column:
@@ -110,20 +119,30 @@ def _card(value: Column, digest: Column) -> Column:
     return F.when(valid, F.concat(body, check)).otherwise(drawn)
 
 
-def _name(value: Column, key: str, attempt: Column) -> Column:
+def _script(word: Column, of: Callable[[str], Column]) -> Column:
+    return F.when(word.rlike(r"\p{IsCyrillic}"), of("cyrillic")).when(word.rlike(r"\p{IsGreek}"), of("greek")).otherwise(of("latin"))
+
+
+def _stem(word: Column, key: str, attempt: Column) -> Column:
+    """Four syllables in the script of ``word``, and one more for each new attempt."""
+    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit("name"), F.lower(word), attempt.cast("string")), 256)
+
+    def of(script: str) -> Column:
+        some = F.array(*[F.lit(s) for s in SYLLABLES[script].split()])
+        spoken = F.transform(F.sequence(F.lit(0), attempt + 3), lambda i: F.element_at(some, _nibble(digest, i) % 16 + 1))
+        return F.array_join(spoken, "")
+
+    return _script(word, of)
+
+
+def _name(value: Column, key: str, attempts: Attempts) -> Column:
     """The title stays; each name becomes one of the same script, gender and case, and an initial another one."""
     title = F.regexp_extract(value, f"^{LEAD}", 0)
     female = title.rlike(rf"^(?:{FEMALE})\.? ").cast("int")
 
     def invented(word: Column) -> Column:
-        digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit("name"), F.lower(word), attempt.cast("string")), 256)
-
-        def of(script: str) -> Column:
-            some = F.array(*[F.lit(s) for s in SYLLABLES[script].split()])
-            spoken = F.concat(*[F.element_at(some, _nibble(digest, i) % 16 + 1) for i in range(4)])
-            return F.concat(F.initcap(spoken), F.element_at(F.array(*map(F.lit, ENDINGS[script])), female + 1))
-
-        made = F.when(word.rlike(r"\p{IsCyrillic}"), of("cyrillic")).when(word.rlike(r"\p{IsGreek}"), of("greek")).otherwise(of("latin"))
+        ending = _script(word, lambda script: F.element_at(F.array(*map(F.lit, ENDINGS[script])), female + 1))
+        made = F.concat(F.initcap(_stem(word, key, attempts(_name_word(word)))), ending)
         return (
             F.when(word.rlike(r"^\p{Ll}"), word)
             .when(word.endswith("."), F.concat(F.substring(made, 1, 1), F.lit(".")))
@@ -134,6 +153,19 @@ def _name(value: Column, key: str, attempt: Column) -> Column:
     return F.concat(title, F.array_join(F.transform(_names(value), invented), " "))
 
 
+def _name_word(word: Column) -> Column:
+    return F.concat(F.lit(NAME_WORD), F.lower(word))
+
+
+def _drawn_units(values: Column) -> Column:
+    """What is drawn for some found values: each value itself, and each word of a name.
+
+    Initials are drawn too, but there are too few to tell people apart, so they aren't listed.
+    """
+    words = lambda v: F.transform(F.filter(_names(v), lambda w: w.rlike(r"^\p{Lu}") & ~w.endswith(".")), _name_word)
+    return F.array_distinct(F.flatten(F.transform(values, lambda v: F.when(v.rlike(f"^{LEAD}"), words(v)).otherwise(F.array(v)))))
+
+
 def _names(value: Column) -> Column:
     """The words of a found name after its title."""
     return F.split(F.regexp_replace(value, f"^{LEAD}", ""), " ")
@@ -151,9 +183,13 @@ def _other_mentions(gap: Column, old: Column, new: Column) -> Column:
     return F.array_join(F.transform(F.regexp_extract_all(gap, F.lit(PIECE), F.lit(0)), piece), "")
 
 
-def surrogate(value: Column, key: str, attempt: Column) -> Column:
+def surrogate(value: Column, key: str, attempt: Column | Attempts) -> Column:
     """The replacement of a value found by ``ANY``; another ``attempt`` gives another one."""
+    attempts = attempt if callable(attempt) else lambda _: attempt
+    attempt = attempts(value)
     digest = F.sha2(F.concat_ws("|", F.lit(key), value, attempt.cast("string")), 256)
+    # Some formats leave few surrogates, such as a password of one letter among signs.
+    longer = F.substr(digest, F.lit(40), F.greatest(attempt - SAME_FORMAT, F.lit(0)))
     shaped = _same_shape(value, digest)
     domain = F.substring_index(value, "@", -1)
     number = F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(key), domain), 256), 1, 6), 16, 10)
@@ -162,51 +198,61 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     kept = F.regexp_extract(value, rf"^(?:{LABEL}|{ISSUER})", 0)
     labelled = F.substr(value, F.length(kept) + 1)
     of_labelled = F.sha2(F.concat_ws("|", F.lit(key), labelled, attempt.cast("string")), 256)
-    return (
+    made = (
         F.when(is_a["labelled"], F.concat(kept, _same_shape(labelled, of_labelled)))
-        .when(
-            value.contains("@"),
-            F.concat(_same_shape(F.substring_index(value, "@", 1), digest), F.lit("@mail"), number, F.lit(".example.org")),
-        )
         .when(is_a["secret"], _same_shape(value, digest, hexadecimal=True))
         .when(is_a["card"], _card(value, digest))
         .when(is_a["long_address"], _same_shape(value, digest, hexadecimal=True))
         .when(is_a["address"], F.array_join(octets, "."))
-        .when(is_a["name"], _name(value, key, attempt))
         .when(is_a["key"], F.concat(kept, F.substr(shaped, F.length(kept) + 1)))
         .when(is_a["account"], F.concat(F.substring(value, 1, 2), F.substr(shaped, F.lit(3))))
         .when(value.startswith("+"), F.concat(F.regexp_extract(value, r"^\+\d{1,3}(?=\D)|^\+\d", 0), F.regexp_replace(shaped, r"^\+\d{1,3}(?=\D)|^\+\d", "")))
         .otherwise(shaped)
     )
+    mail = F.concat(longer, _same_shape(F.substring_index(value, "@", 1), digest), F.lit("@mail"), number, F.lit(".example.org"))
+    return (
+        F.when(value.contains("@") & ~is_a["labelled"], mail)
+        .when(is_a["name"], _name(value, key, attempts))
+        .otherwise(F.concat(made, longer))
+    )
 
 
-def redrawn(values: DataFrame, key: str, max_rounds: int = 20) -> DataFrame:
-    """``value`` and ``surrogate`` of those values whose first surrogate could not stay.
+def redrawn(values: DataFrame, key: str) -> DataFrame:
+    """``value``, ``attempt`` and ``surrogate`` of those values whose first surrogate could not stay.
 
-    ``values`` has one row per different ``value``.  In each round the
-    smallest value keeps a shared surrogate and the others draw again, as do
-    values whose surrogate is in use as a value.
+    ``values`` has one row per different ``value``, or word of a name behind
+    ``NAME_WORD``.  In each round the smallest value keeps a shared surrogate
+    and the others draw again, as do values whose surrogate is in use as a
+    value.  Surrogates get longer from round to round, so all find one.
     """
-    drawn = materialize(
-        values.withColumn("attempt", F.lit(0)).withColumn("surrogate", surrogate(F.col("value"), key, F.lit(0))), "surrogates"
-    )
-    for _ in range(max_rounds):
+    value, named = F.col("value"), F.col("value").startswith(NAME_WORD)
+    word = F.substr(value, F.lit(2))
+
+    def draw(rows: DataFrame) -> DataFrame:
+        attempt = F.col("attempt")
+        return rows.withColumn(
+            "surrogate", F.when(named, F.concat(F.lit(NAME_WORD), _stem(word, key, attempt))).otherwise(surrogate(value, key, attempt))
+        )
+
+    # A name may end in either way.
+    endings = F.flatten(F.array(*(F.array(*map(F.lit, e)) for e in ENDINGS.values())))
+    looks = F.when(named, F.transform(endings, lambda e: F.concat("surrogate", e))).otherwise(F.array("surrogate"))
+    drawn = materialize(draw(values.select("value", F.lit(0).alias("attempt"))), "surrogates")
+    while True:
         shared = drawn.groupBy("surrogate").agg(F.count("*").alias("n"), F.min("value").alias("keeper")).where("n > 1")
+        in_use = drawn.select("value", "attempt", F.explode(looks).alias("look")).join(values.select(value.alias("look")), "look")
         again = materialize(
             drawn.join(shared, "surrogate")
             .where("value != keeper")
             .select("value", "attempt")
-            .unionByName(drawn.join(values.select(F.col("value").alias("surrogate")), "surrogate").select("value", "attempt"))
+            .unionByName(in_use.select("value", "attempt"))
             .distinct(),
             "surrogates-again",
         )
         if again.isEmpty():
-            return drawn.where("attempt > 0").select("value", "surrogate")
-        redone = again.withColumn("attempt", F.col("attempt") + 1).withColumn(
-            "surrogate", surrogate(F.col("value"), key, F.col("attempt"))
-        )
+            return drawn.where("attempt > 0").select("value", "attempt", "surrogate")
+        redone = draw(again.withColumn("attempt", F.col("attempt") + 1))
         drawn = materialize(drawn.join(again.select("value"), "value", "left_anti").unionByName(redone), "surrogates")
-    raise RuntimeError("some values found no surrogate of their own; their format leaves too few")
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = None) -> DataFrame:
@@ -214,7 +260,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
 
     ``count_col`` names an added column with the number of replaced values,
     without further mentions of a name.  A name that never follows a title
-    or cue in its document isn't found.
+    or cue in its document isn't found, and a password of signs alone, such as
+    ``********``, stays.  Repeated rows get the same surrogates.
     Null and empty texts stay as they are.  ``key`` decides all surrogates:
     keep it secret, and keep it to get the same ones again.
     """
@@ -222,28 +269,29 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     none = F.array().cast("array<string>")
     found = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(none)
     values = docs.select(F.explode(F.array_distinct(found)).alias("value")).distinct()
+    values = values.select(F.explode(_drawn_units(F.array("value"))).alias("value")).distinct()
     others = redrawn(materialize(values, "personal-values"), key)
 
     columns = docs.columns
     whole = docs.withColumn("__found", F.coalesce(found, none))
-    mapping = F.lit(None).cast("map<string,string>")
+    again = F.lit(None).cast("map<string,int>")
     if not others.isEmpty():
         held = (
-            docs.select(text.alias("__text"), F.explode(F.array_distinct(found)).alias("value"))
+            docs.select(text.alias("__text"), F.explode(_drawn_units(found)).alias("value"))
             .join(broadcast_if_small(others), "value")
             .groupBy(F.xxhash64("__text").alias("__hash"), F.md5("__text").alias("__digest"))
-            .agg(F.map_from_entries(F.collect_set(F.struct("value", "surrogate"))).alias("__others"))
+            .agg(F.map_from_entries(F.collect_set(F.struct("value", "attempt"))).alias("__others"))
         )
         has_any = F.size("__found") > 0
         whole = (
             whole.withColumn("__hash", F.when(has_any, F.xxhash64(text)))
             .withColumn("__digest", F.when(has_any, F.md5(text)))
-            .join(broadcast_if_small(held.withColumn("__others", F.col("__others"))), ["__hash", "__digest"], "left")
+            .join(broadcast_if_small(held), ["__hash", "__digest"], "left")
         )
-        mapping = F.col("__others")
+        again = F.col("__others")
 
     def replaced(value: Column) -> Column:
-        return F.coalesce(F.element_at(mapping, value), surrogate(value, key, F.lit(0)))
+        return surrogate(value, key, lambda drawn: F.coalesce(F.element_at(again, drawn), F.lit(0)))
 
     def of_names(values: str) -> Column:
         """Words of the found names, taken from these values or their surrogates."""

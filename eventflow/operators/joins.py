@@ -76,11 +76,13 @@ def cogroup_window(
 
 
 def _row_bytes(dim: DataFrame) -> Column:
-    """Approximate bytes of a row: text and binary lengths plus 8 per other field."""
+    """Approximate bytes of a row: the length of texts, and of nested fields as JSON, plus 8 per other field."""
     parts = []
     for f in dim.schema.fields:
         if isinstance(f.dataType, (T.StringType, T.BinaryType)):
             parts.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)))
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            parts.append(F.coalesce(F.octet_length(F.to_json(F.struct(f.name))), F.lit(0)))
         else:
             parts.append(F.lit(8))
     total = F.lit(0)

@@ -6,6 +6,9 @@ each pair that meets, the question is then laid over the document at that
 place, which gives the share of equal tokens and the values that its slots
 take.  A value of the question must become one and the same value
 throughout, unless the place is a copy with single words changed.
+
+Questions that are too short for such a window, or mostly made of numbers and
+names, have no template to go by.  They are looked up by their own words.
 """
 
 from __future__ import annotations
@@ -48,10 +51,36 @@ def _one_value_each(slots: Column) -> Column:
     )
 
 
-def _windows(tokens: str) -> Column:
-    last = F.size(tokens) - WINDOW
+def _windows(tokens: Column, size: Column | int) -> Column:
+    """Hashes of all runs of ``size`` tokens, in order."""
+    last = F.size(tokens) - size
     starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(tokens, i + 1, WINDOW)))
+    return F.transform(starts, lambda i: F.xxhash64(F.slice(tokens, i + 1, size)))
+
+
+def _words(spaced: Column) -> Column:
+    """The words themselves, in small letters and without punctuation."""
+    return F.split(F.regexp_replace(F.lower(spaced), PUNCTUATION, ""), " ")
+
+
+def _literal_places(spaced: DataFrame, items: DataFrame, templated: DataFrame) -> DataFrame:
+    """``doc``, ``item_id`` and ``shift`` where a question without a template window begins word for word."""
+    size = F.least(F.size("item_words"), F.lit(WINDOW))
+    rest = (
+        items.where("item_spaced != ''")
+        .join(templated.select("item_id").distinct(), "item_id", "left_anti")
+        .select("item_id", _words(F.col("item_spaced")).alias("item_words"))
+        .select("item_id", size.alias("size"), F.xxhash64(F.slice("item_words", 1, size)).alias("hash"))
+    )
+    rest = materialize(rest, "literal-questions")
+    sizes = [r["size"] for r in rest.select("size").distinct().collect()]  # at most WINDOW numbers
+    if not sizes:
+        return spaced.select("doc", F.lit(0).alias("shift")).join(rest.select("item_id").limit(0)).select("doc", "item_id", "shift")
+    words = spaced.select("doc", _words(F.col("spaced")).alias("words"))
+    runs = words.select("doc", "words", F.explode(F.array(*map(F.lit, sorted(sizes)))).alias("size")).select(
+        "doc", "size", F.posexplode(_windows(F.col("words"), F.col("size"))).alias("shift", "hash")
+    )
+    return runs.join(broadcast_if_small(rest), ["size", "hash"]).select("doc", "item_id", "shift")
 
 
 def find_leaks(
@@ -68,9 +97,10 @@ def find_leaks(
     in the document, from 0) and ``changed`` (slots with another value).
 
     A run of six template tokens always meets.  Runs that are mostly
-    placeholders don't count, nor do questions under six tokens, null or
-    empty texts.  Equal questions are reported under each id; a document id
-    that occurs twice is reported once.  A question value may become several
+    placeholders don't count.  Questions that have no other runs are found
+    where their first six words, or all of fewer, stand unchanged.  Null and
+    empty texts and documents without an id are left out.  Equal questions are
+    reported under each id; a document id that occurs twice is reported once.  A question value may become several
     values only where the other tokens reach ``min_coverage`` unchanged, and
     then only by single edits: numbers that all changed must still agree.
     """
@@ -81,37 +111,46 @@ def find_leaks(
 
     literal = F.size(F.filter(F.slice("item_tokens", F.col("item_at") + 1, WINDOW), lambda t: ~_is_slot(t)))
     of_items = (
-        items.select("item_id", "item_tokens", F.posexplode(_windows("item_tokens")).alias("item_at", "hash"))
+        items.select("item_id", "item_tokens", F.posexplode(_windows(F.col("item_tokens"), WINDOW)).alias("item_at", "hash"))
         .where(literal * 2 >= WINDOW)
         .select("item_id", "item_at", "hash")
     )
+    of_items = materialize(of_items, "template-questions")
     of_docs = (
         spaced.select("doc", _template(F.col("spaced")).alias("tokens"))
-        .select("doc", F.posexplode(_windows("tokens")).alias("doc_at", "hash"))
+        .select("doc", F.posexplode(_windows(F.col("tokens"), WINDOW)).alias("doc_at", "hash"))
     )
     met = materialize(
         of_docs.join(broadcast_if_small(of_items), "hash")
         .select("doc", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"))
+        .unionByName(_literal_places(spaced, items, of_items))
         .distinct(),
         "template-matches",
     )
 
-    # Written out, as the checks below would otherwise split the texts again for every token.
+    # Only the part of a document that a question covers is written out, and the checks below go by that.
+    cut = lambda tokens: F.slice(tokens, F.greatest("shift", F.lit(0)) + 1, F.size("item_tokens"))
     laid = materialize(
         spaced.join(broadcast_if_small(met), "doc")
         .join(broadcast_if_small(items), "item_id")
-        .withColumn("tokens", _template(F.col("spaced")))
-        .withColumn("words", F.split("spaced", " "))
-        .withColumn("item_words", F.split("item_spaced", " "))
-        .drop("spaced", "item_spaced"),
+        .select(
+            "doc",
+            "item_id",
+            "shift",
+            "item_tokens",
+            F.split("item_spaced", " ").alias("item_words"),
+            cut(_template(F.col("spaced"))).alias("tokens"),
+            cut(F.split("spaced", " ")).alias("words"),
+        ),
         "template-places",
     )
-    here = lambda i: i + F.col("shift")
+    here = lambda i: i + F.least("shift", F.lit(0))
+    # A word may get another template in a document, so equal words count too.
+    same = lambda i: F.get("item_tokens", i).eqNullSafe(F.get("tokens", F.greatest(here(i), F.lit(0)))) | (
+        F.lower(_bare(F.get("item_words", i))) == F.lower(_bare(F.get("words", F.greatest(here(i), F.lit(0)))))
+    )
     inside = F.filter(
-        F.sequence(F.lit(0), F.size("item_tokens") - 1),
-        lambda i: (here(i) >= 0)
-        & (here(i) < F.size("tokens"))
-        & F.get("item_tokens", i).eqNullSafe(F.get("tokens", F.greatest(here(i), F.lit(0)))),
+        F.sequence(F.lit(0), F.size("item_tokens") - 1), lambda i: (here(i) >= 0) & (here(i) < F.size("tokens")) & same(i)
     )
     slots = F.transform(
         F.filter("equal", lambda i: _is_slot(F.get("item_tokens", i))),

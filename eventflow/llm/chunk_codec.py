@@ -17,8 +17,10 @@ from collections.abc import Callable, Iterable
 from functools import lru_cache
 from itertools import chain
 
+from eventflow.llm.word_end_codec import latin_encoder
+
 _MARKED = re.compile(" +[^ ]*")
-_CODECS: dict[tuple[str, str], "ChunkCodec"] = {}
+_CODECS: dict[tuple[str, str], "ChunkCodec | LatinFirstCodec"] = {}
 
 
 class ChunkCodec:
@@ -62,6 +64,21 @@ class ChunkCodec:
         return self._decode([array("I", x).tolist() for x in ids])
 
 
+class LatinFirstCodec:
+    """Encodes texts in common Latin letters whole, and leaves the others to a codec of chunks."""
+
+    def __init__(self, latin: Callable[[str], bytes | None], others: ChunkCodec):
+        self._latin, self._others = latin, others
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text; a null text counts as empty."""
+        ids = [self._latin(t or "") for t in texts]
+        rest = [i for i, x in enumerate(ids) if x is None]
+        for i, x in zip(rest, self._others.encode([texts[i] for i in rest])):
+            ids[i] = x
+        return ids
+
+
 def model_bytes(path: str) -> bytes:
     """A tokenizer file's content, read once where the job is built and sent along with it."""
     with open(path, "rb") as f:
@@ -100,7 +117,7 @@ def _sentencepiece(model: bytes) -> ChunkCodec:
     return ChunkCodec(_marked_words, encode_chunks, lambda ids: sp.decode(ids, num_threads=1))
 
 
-def _tokenizers(model: bytes) -> ChunkCodec:
+def _tokenizers(model: bytes) -> ChunkCodec | LatinFirstCodec:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
     from tokenizers.pre_tokenizers import ByteLevel
@@ -135,10 +152,12 @@ def _tokenizers(model: bytes) -> ChunkCodec:
         return (straight(*m.groups()) if m else _packed(next(rest).ids) for m in found)
 
     lines_too = tok.encode("a\nb", add_special_tokens=False).ids == tok.encode("a b", add_special_tokens=False).ids
-    return ChunkCodec(lambda text: (text.replace("\n", " ") if lines_too else text).split(" "), encode_chunks)
+    chunks = ChunkCodec(lambda text: (text.replace("\n", " ") if lines_too else text).split(" "), encode_chunks)
+    latin = latin_encoder(model)
+    return LatinFirstCodec(latin, chunks) if latin else chunks
 
 
-def codec(kind: str, model: bytes) -> ChunkCodec:
+def codec(kind: str, model: bytes) -> ChunkCodec | LatinFirstCodec:
     """The worker's codec for a model; it outlives a task, so later tasks find its table filled."""
     key = (kind, hashlib.sha256(model).hexdigest())
     if key not in _CODECS:

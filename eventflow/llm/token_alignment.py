@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from eventflow.llm.chunk_codec import model_bytes
+from eventflow.llm.word_end_codec import byte_of_char
 from eventflow.operators.joins import broadcast_if_small
 from eventflow.session import materialize, ship_package
 
@@ -37,13 +38,6 @@ _BYTE_LEVEL_WORDS = (
 )
 
 
-def _byte_of_char() -> dict[str, int]:
-    """Byte-level vocabularies spell printable bytes as themselves and the others as U+0100 and on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
-
-
 class _Vocabulary:
     """The bytes of each token id, one after another, with their places, lengths and leading spaces."""
 
@@ -74,7 +68,7 @@ def _byte_level(model: bytes) -> tuple[_Vocabulary, Callable[[str], np.ndarray]]
     """
     spec = json.loads(model)
     vocabulary, special = spec["model"]["vocab"], {t["content"] for t in spec["added_tokens"]}
-    byte = _byte_of_char()
+    byte = byte_of_char()
     tokens = {i: bytes(byte[c] for c in t) for t, i in vocabulary.items() if t not in special}
     pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
     merged = [vocabulary[a + b] for a, b in pairs]

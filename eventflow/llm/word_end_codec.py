@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Callable
 
 # Small letters and numbers of the Latin blocks; digits stand alone.
@@ -68,11 +69,11 @@ def latin_encoder(model: bytes) -> Callable[[str], bytes | None] | None:
         return None
     import tiktoken
 
-    words = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+    words = tiktoken.Encoding("words", pat_str=r"\w+\x00|[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> bytes | None:
         if "<|" in text or not _LATIN.fullmatch(text):
             return None
-        return words.encode_to_numpy(_marked(text.lower()), disallowed_special=()).tobytes()
+        return array("I", words.encode_ordinary(_marked(text.lower()))).tobytes()
 
     return encode

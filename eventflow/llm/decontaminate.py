@@ -75,7 +75,8 @@ def _literal_places(spaced: DataFrame, items: DataFrame, templated: DataFrame) -
     rest = materialize(rest, "literal-questions")
     sizes = [r["size"] for r in rest.select("size").distinct().collect()]  # at most WINDOW numbers
     if not sizes:
-        return spaced.select("doc", F.lit(0).alias("shift")).join(rest.select("item_id").limit(0)).select("doc", "item_id", "shift")
+        none = F.lit(None).cast(items.schema["item_id"].dataType)
+        return spaced.limit(0).select("doc", none.alias("item_id"), F.lit(0).alias("shift"))
     words = spaced.select("doc", _words(F.col("spaced")).alias("words"))
     runs = words.select("doc", "words", F.explode(F.array(*map(F.lit, sorted(sizes)))).alias("size")).select(
         "doc", "size", F.posexplode(_windows(F.col("words"), F.col("size"))).alias("shift", "hash")

@@ -1,11 +1,17 @@
 """Documents that share most of their five-word shingles.
 
-Candidates come from an LSH forest.  Each text gets a MinHash label per
-tree, and texts whose labels begin alike meet.  The compared beginning
-starts at the full label and is shortened until a pair at the threshold is
-found with the wanted recall.  Texts that meet, directly or through others,
-form a group, and within it the shingle sets themselves are compared, in
-blocks.  Equal texts are compared once, and no pair is ever written out.
+Candidates come from an LSH forest.  A text's MinHash signature is cut into
+one label per tree, and each tree is a trie of labels in sorted order:
+
+1. Texts meet in a tree where their labels begin alike.  Within such a run the
+   signatures tell texts that may be near copies from chance meetings, so
+   texts that share only a footer stay apart.
+2. What remains falls into small groups, and within them the shingle sets
+   themselves are compared, in blocks.
+3. The similarities found say how many links this length of prefix must have
+   missed.  While that is too many, the prefixes are shortened by one.
+
+Equal texts are compared once, and no pair is ever written out.
 """
 
 from __future__ import annotations
@@ -23,8 +29,9 @@ from eventflow.operators.joins import broadcast_if_small
 from eventflow.session import materialize, ship_package
 
 WORDS = 5
-TREES, LABEL = 32, 8
+TREES, LABEL = 36, 7
 BLOCK = 256
+_NOISE = 0.15  # over four standard deviations of a similarity estimated from a signature
 
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(0, 2**32, TREES * LABEL, np.uint32) | np.uint32(1)
@@ -47,49 +54,92 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(_mixed(sum(h[i : len(h) - n + 1 + i] * _PLACES[i] for i in range(n))))
 
 
-def label_length(threshold: float, recall: float) -> int:
-    """The longest beginning of a label by which a pair at ``threshold`` is found with this recall."""
-    for length in range(LABEL, 0, -1):
-        if 1 - (1 - threshold**length) ** TREES >= recall:
-            return length
-    raise ValueError(f"{TREES} trees can't reach a recall of {recall} at {threshold}")
-
-
-def _labels(sh: np.ndarray, length: int) -> np.ndarray:
-    """One hash per tree of the first ``length`` minima of its label."""
+def signature(sh: np.ndarray) -> bytes:
+    """One byte per minimum, label after label."""
     x = (sh >> np.uint64(32)).astype(np.uint32)
     least = np.full(TREES * LABEL, 2**32 - 1, np.uint32)
     for at in range(0, len(x), 1024):
         np.minimum(least, (x[at : at + 1024, None] * _FACTORS + _TERMS).min(axis=0), out=least)
-    begun = least.reshape(TREES, LABEL)[:, :length].astype(np.uint64)
-    return _mixed((begun * _PLACES[:length]).sum(axis=1) + np.arange(TREES, dtype=np.uint64) * _PLACES[-1]).view(np.int64)
-
+    return (least * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8).tobytes()
+
+
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        known: dict[str | None, tuple[bytes, bytes]] = {}
+        made = []
+        for value in batch.column(1):
+            text = value.as_py()
+            if text not in known:
+                sh = shingles(text)
+                known[text] = hashlib.blake2b(sh.tobytes(), digest_size=16).digest(), signature(sh)
+            made.append(known[text])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(2), *(pa.array([m[i] for m in made], pa.binary()) for i in (0, 1))],
+            names=["doc", "content", "node", "signature"],
+        )
+
+
+def _near(threshold: float):
+    """Connect the texts of each run that may be near copies.
+
+    Rows come sorted by prefix.  The first text of a run leads those that
+    seem to reach the threshold with it; of the others the first leads next.
+    Two near copies are both within twice the allowed distance of the leader
+    of either, so each text is connected to all leaders that close.  Only
+    leaders are carried from batch to batch.
+    """
+    far = 2 * threshold - 1 - _NOISE
 
-def _signatures(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = None
         for batch in batches:
-            known: dict[str | None, tuple[bytes, np.ndarray]] = {}
-            made = []
-            for value in batch.column(1):
-                text = value.as_py()
-                if text not in known:
-                    sh = shingles(text)
-                    known[text] = hashlib.blake2b(sh.tobytes(), digest_size=16).digest(), _labels(sh, length)
-                made.append(known[text])
-            labels = np.concatenate([m[1] for m in made]) if made else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    batch.column(2),
-                    pa.array([m[0] for m in made], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(made) + 1) * TREES, pa.int32()), pa.array(labels)),
-                ],
-                names=["doc", "content", "node", "labels"],
-            )
+            rows = pa.Table.from_batches([batch])
+            if carried is not None:
+                rows = pa.concat_tables([carried, rows])
+            prefix = rows.column("prefix").to_numpy()
+            marks = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint8).reshape(len(prefix), TREES * LABEL)
+            left, leaders, found = np.arange(len(prefix)), [], []
+            while len(left):
+                opens = np.append(True, np.diff(prefix[left]) != 0)
+                lead = left[opens][np.cumsum(opens) - 1]
+                alike = (marks[left] == marks[lead]).mean(axis=1)
+                others = left != lead
+                close = others & (alike >= far)
+                found.append((left[close], lead[close]))
+                leaders.append(left[opens])
+                left = left[others & (alike < threshold)]
+            if leaders:
+                kept = np.sort(np.concatenate(leaders))
+                carried = rows.take(kept[prefix[kept] == prefix[-1]])
+                node = rows.column("node").combine_chunks()
+                yield pa.RecordBatch.from_arrays(
+                    [node.take(pa.array(np.concatenate([f[i] for f in found]))) for i in (0, 1)], names=["a", "b"]
+                )
 
     return run
 
 
+def meetings(nodes: DataFrame, length: int, threshold: float) -> DataFrame:
+    """Edges (a, b) that connect all near copies whose labels begin alike, for ``length`` minima, in any tree."""
+    prefix = F.transform(
+        F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(t, F.substring(F.col("signature"), t * LABEL + 1, F.lit(length)))
+    )
+    entries = nodes.select("node", F.explode(prefix).alias("prefix"))
+    runs = entries.groupBy("prefix").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")
+    )
+    # The same texts often meet in many trees; one of these runs will do.
+    once = runs.where("n > 1").groupBy("n", "x", "y").agg(F.min("prefix").alias("prefix"))
+    return (
+        entries.join(once.select("prefix"), "prefix")
+        .join(nodes.select("node", "signature"), "node")
+        .select("prefix", "node", "signature")
+        .repartition("prefix")
+        .sortWithinPartitions("prefix", "node")
+        .mapInArrow(_near(threshold), "a binary, b binary")
+    )
+
+
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     """Shared shingles of each two sets."""
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -108,8 +158,12 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _verify(threshold: float):
-    """Links and components among the texts of one or two blocks of a group."""
+def _verify(threshold: float, length: int):
+    """Links and components among the texts of one or two blocks of a group.
+
+    ``missed`` is the number of links that prefixes of this length miss for
+    those they find: a link found with probability p stands for 1 / p links.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         sets = [shingles(t.as_py()) for t in table.column("text")]
@@ -118,10 +172,13 @@ def _verify(threshold: float):
         sizes = np.array([len(s) for s in sets], np.float64)
         shared = _overlaps(sets)
         union = sizes[:, None] + sizes - shared
+        alike = shared / np.maximum(union, 1)
         linked = shared >= threshold * np.maximum(union, 1)
         if table.column("i")[0] != table.column("j")[0]:
             linked &= block[:, None] != block
         np.fill_diagonal(linked, False)
+        unseen = (1 - np.where(linked, alike, 1) ** length) ** TREES
+        missed = (unseen / (1 - unseen) * copies).sum(axis=1)
         root = np.arange(len(sets))
         while True:
             lower = np.minimum(root, np.where(linked, root, len(sets)).min(axis=1))
@@ -130,42 +187,19 @@ def _verify(threshold: float):
                 break
             root = lower
         node = table.column("node").combine_chunks()
-        return pa.table({"node": node, "to": node.take(pa.array(root)), "links": pa.array((linked * copies).sum(axis=1).astype(np.int64))})
+        links = (linked * copies).sum(axis=1).astype(np.int64)
+        return pa.table({"node": node, "to": node.take(pa.array(root)), "links": pa.array(links), "missed": pa.array(missed)})
 
     return run
 
 
-def near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: its id, ``class_id`` and ``n_links``.
-
-    ``n_links`` counts the other documents whose shingle sets have a Jaccard
-    similarity of ``threshold`` or more.  Documents linked directly or
-    through others share a class, named by its smallest id.  Words are
-    lower-cased runs between white space.  A text under five words is one
-    shingle, and texts without words, null ones included, equal each other.
-    Rows with a null id take part like others.
-    """
-    ship_package(docs.sparkSession)
-    id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text")).withColumn(
-        "content", F.unhex(F.md5(F.coalesce("text", F.lit(""))))
-    )
-    signed = materialize(
-        texts.select("doc", "text", "content").mapInArrow(
-            _signatures(label_length(threshold, recall)), f"doc {id_type}, content binary, node binary, labels array<bigint>"
-        ),
-        "signatures",
-    )
-    nodes = signed.groupBy("node").agg(F.count("*").alias("copies"), F.min("content").alias("content"))
-
-    entries = signed.select("node", F.explode("labels").alias("label")).distinct()
-    leaders = entries.groupBy("label").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b != last")
-    met = connected_components(entries.join(leaders.select("label", "b"), "label").select(F.col("node").alias("a"), "b"))
-
+def _links(texts: DataFrame, nodes: DataFrame, length: int, threshold: float) -> DataFrame:
+    """Verified links of the texts that meet by prefixes of this length."""
+    met = connected_components(meetings(nodes, length, threshold))
     group_size = met.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     placed = (
         met.join(group_size, "root")
-        .join(nodes, "node")
+        .join(nodes.drop("signature"), "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     )
     placed = materialize(placed, "groups")
@@ -180,9 +214,41 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.999,
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("root", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "copies", "text")
     )
-    found = materialize(
-        pairs.groupBy("root", "i", "j").applyInArrow(_verify(threshold), "node binary, to binary, links long"), "links"
+    verified = pairs.groupBy("root", "i", "j").applyInArrow(
+        _verify(threshold, length), "node binary, to binary, links long, missed double"
     )
+    return materialize(verified, "links")
+
+
+def near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9999, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its id, ``class_id`` and ``n_links``.
+
+    ``n_links`` counts the other documents whose shingle sets have a Jaccard
+    similarity of ``threshold`` or more.  Documents linked directly or
+    through others share a class, named by its smallest id.  ``recall`` is
+    the share of links between different texts that is to be found.  Words are
+    lower-cased runs between white space.  A text under five words is one
+    shingle, and texts without words, null ones included, equal each other.
+    Rows with a null id take part like others.
+    """
+    ship_package(docs.sparkSession)
+    id_type = docs.schema[id_col].dataType.simpleString()
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("string").alias("text")).withColumn(
+        "content", F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+    )
+    signed = materialize(
+        texts.select("doc", "text", "content").mapInArrow(_sign, f"doc {id_type}, content binary, node binary, signature binary"),
+        "signatures",
+    )
+    nodes = materialize(
+        signed.groupBy("node").agg(F.count("*").alias("copies"), F.min("content").alias("content"), F.min("signature").alias("signature")),
+        "distinct-texts",
+    )
+    for length in range(LABEL, 0, -1):
+        found = _links(texts, nodes, length, threshold)
+        seen, missed = found.agg(F.sum("links"), F.sum("missed")).first()
+        if not seen or missed <= (1 - recall) * (seen + missed):
+            break
     classes = connected_components(found.select(F.col("node").alias("a"), F.col("to").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
 

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from eventflow.operators.joins import broadcast_if_small
+from eventflow.session import materialize
+
 START, END = "<|im_start|>", "<|im_end|>"
 
 
@@ -85,12 +88,15 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     conversation of one turn.  Markers inside a text are broken by a space, so no text
     can open or close a turn.
     """
-    kept = maximal_conversations(turns).withColumnsRenamed({"conv_id": "kept_id", "lone": "kept_lone"})
+    maximal = maximal_conversations(turns).withColumnsRenamed({"conv_id": "kept_id", "lone": "kept_lone"})
+    # Read back for its size: as a rule it is small enough to drop the other turns where they are read.
+    kept = broadcast_if_small(materialize(maximal, "maximal-conversations"))
     safe = F.replace(F.replace("text", F.lit(START), F.lit("<| im_start|>")), F.lit(END), F.lit("<| im_end|>"))
     rendered = F.concat(F.lit(START), "role", F.lit("\n"), safe, F.lit(END + "\n"))
-    rows = _turns(turns).select("conv_id", "lone", F.struct("turn", "role", "digest", rendered.alias("text")).alias("said"))
     return (
-        rows.join(kept, F.col("conv_id").eqNullSafe(F.col("kept_id")) & F.col("lone").eqNullSafe(F.col("kept_lone")))
+        _turns(turns)
+        .join(kept, F.col("conv_id").eqNullSafe(F.col("kept_id")) & F.col("lone").eqNullSafe(F.col("kept_lone")))
+        .withColumn("said", F.struct("turn", "role", "digest", rendered.alias("text")))
         .groupBy("conv_id", "lone", "n_turns", "n_copies")
         .agg(F.array_join(F.sort_array(F.collect_set("said"))["text"], "").alias("text"))
         .drop("lone")

@@ -16,7 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventflow.llm.chunk_codec import codec, model_bytes
-from eventflow.session import ship_package
+from eventflow.operators.joins import broadcast_if_small
+from eventflow.session import materialize, ship_package
 
 _STORED = "digest binary, n_tokens long"
 _SLICE = 64
@@ -67,11 +68,13 @@ def count_tokens(
                     [batch.column(0), pa.array(counts, pa.int64())], names=["digest", "n_tokens"]
                 )
 
-    distinct = docs.select(digest.alias("digest"), content.alias("content")).groupBy("digest").agg(
-        F.first("content").alias("content")
-    )
-    misses = distinct.join(stored_counts(spark, stored_at), "digest", "left_anti")
-    misses.mapInArrow(encode, _STORED).write.mode("append").parquet(stored_at)
+    texts = docs.select(digest.alias("digest"), content.alias("content"))
+    stored = stored_counts(spark, stored_at)
+    if not stored.isEmpty():  # look digests up first, so that only texts without a count are moved
+        misses = texts.select("digest").distinct().join(stored, "digest", "left_anti")
+        texts = texts.join(broadcast_if_small(materialize(misses, "uncounted-digests")), "digest", "left_semi")
+    distinct = texts.groupBy("digest").agg(F.first("content").alias("content"))
+    distinct.mapInArrow(encode, _STORED).write.mode("append").parquet(stored_at)
 
     keyed = docs.select(
         F.col(id_col),

@@ -79,14 +79,29 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The first of all rows that edges (a, b) connect a row to, for each of ``n`` rows."""
+    root = np.arange(n)
+    while True:
+        low = np.minimum(root[a], root[b])
+        lower = root.copy()
+        for ends in (a, b, root[a], root[b]):
+            np.minimum.at(lower, ends, low)
+        lower = lower[lower]
+        if (lower == root).all():
+            return root
+        root = lower
+
+
 def _near(threshold: float):
     """Connect the texts of each run that may be near copies.
 
     Rows come sorted by prefix.  The first text of a run leads those that
     seem to reach the threshold with it; of the others the first leads next.
     Two near copies are both within twice the allowed distance of the leader
-    of either, so each text is connected to all leaders that close.  Only
-    leaders are carried from batch to batch.
+    of either, so each text is connected to all leaders that close.  One edge
+    per text then says what it is connected to.  Only leaders are carried
+    from batch to batch.
     """
     far = 2 * threshold - 1 - _NOISE
 
@@ -111,10 +126,10 @@ def _near(threshold: float):
             if leaders:
                 kept = np.sort(np.concatenate(leaders))
                 carried = rows.take(kept[prefix[kept] == prefix[-1]])
+                root = _roots(len(prefix), *(np.concatenate(ends) for ends in zip(*found)))
+                hung = np.flatnonzero(root != np.arange(len(root)))
                 node = rows.column("node").combine_chunks()
-                yield pa.RecordBatch.from_arrays(
-                    [node.take(pa.array(np.concatenate([f[i] for f in found]))) for i in (0, 1)], names=["a", "b"]
-                )
+                yield pa.RecordBatch.from_arrays([node.take(pa.array(ends)) for ends in (hung, root[hung])], names=["a", "b"])
 
     return run
 

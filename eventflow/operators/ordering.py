@@ -29,6 +29,7 @@ from pyspark.sql.types import IntegralType, TimestampType
 
 SLICE = "_slice"
 HOUR_US = 3_600_000_000
+MINUTE_US = 60_000_000
 RUN = 100_000  # whole numbers in a slice
 
 _KINDS = ("sum", "count", "max", "min", "last")
@@ -71,6 +72,22 @@ def order_slice(df: DataFrame, order: str | Column, width: int | None = None) ->
     return F.coalesce(value - F.pmod(value, F.lit(width)), F.lit(-(1 << 62)))
 
 
+def fit_slice_width(df: DataFrame, order: str, per_task: int = 8) -> int:
+    """Slice width in microseconds at which no slice of a timestamp is a large part of any task's share.
+
+    Rows are counted per minute.  The busiest minute decides the width, so
+    that a slice holds at most one ``per_task``-th of the rows per shuffle
+    partition, as far as rows differ in time; it is never over an hour.  Only
+    one row comes back from the count.
+    """
+    minute = F.unix_micros(order) - F.pmod(F.unix_micros(order), F.lit(MINUTE_US))
+    counts = df.groupBy(minute.alias("minute")).agg(F.count(F.lit(1)).alias("n"))
+    hours = counts.groupBy(F.floor(F.col("minute") / HOUR_US)).agg(F.sum("n").alias("hour"), F.max("n").alias("minute"))
+    rows, hour, busiest = hours.agg(F.sum("hour"), F.max("hour"), F.max("minute")).first()
+    share = (rows or 0) / (int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * per_task)
+    return HOUR_US if not rows or hour <= share else max(1, min(HOUR_US, int(MINUTE_US * share / busiest)))
+
+
 def _non_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str], list[str]]:
     """Replace nullable keys by non-null stand-ins (value or default, null flag).
 

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.text import json_record
 from eventflow.operators.ordering import session_summary
+from eventflow.operators.repair import repair_events, write_loaded
 from eventflow.operators.time_windows import END, START, count_per_window
 from eventflow.operators.transforms import SideOutputs, key_by
 from eventflow.operators.watermarks import is_late, windows_after_late_drop, with_lane_watermark, with_watermark_trace
+from eventflow.session import scratch_path
 from eventflow.sources import tables
 
 WINDOW_MS = 30_000
@@ -248,3 +250,12 @@ def ingest_lag_by_lane_hour(spark: SparkSession, tables_dir: str, accuracy: int
         "max_lag_ms",
         "over_2min",
     )
+
+
+def app_event_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw log loaded into a clean table and a quarantine table, read back together.
+
+    Kinds and missing users are repaired, and each event is kept once.
+    ``reason`` is null for clean events.
+    """
+    return write_loaded(repair_events(_events(spark, tables_dir)), scratch_path(spark, "app-event-load"))

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from eventflow.operators.time_windows import END, START
 from eventflow.plans.topics import PAGE_TOPIC
 from eventflow.session import scratch_path
-from eventflow.sources.tables import stream_table
+from eventflow.sources.tables import profile_snapshot, stream_table
 from eventflow.streaming.activity_digest import ActivityDigest
 from eventflow.streaming.late_windows import ClosingWindowCounts
+from eventflow.streaming.profile_history import ProfileHistory
+from eventflow.streaming.revised_totals import RevisedHourlyTotals
 from eventflow.streaming.topic_counts import TopicCountJob
 
 
@@ -50,3 +52,21 @@ def page_topic_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     job.run_available()
     return job.quarantined().select("partition", "offset", F.col("status").alias("reason"), "key", "value", "timestamp")
+
+
+def hourly_report_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hour's app events, published once all active lanes have passed the hour, and again when late events change it."""
+    work = scratch_path(spark, "hourly-report")
+    job = RevisedHourlyTotals(stream_table(spark, tables_dir, "app_events"), work, f"{work}/checkpoint")
+    job.run_available()
+    job.end()
+    return job.results()
+
+
+def profile_dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every profile and the time span in which it held, from the snapshot and the update stream."""
+    work = scratch_path(spark, "profile-history")
+    snapshot, lines = profile_snapshot(spark, tables_dir), stream_table(spark, tables_dir, "profile_lines")
+    job = ProfileHistory(snapshot, lines, work, f"{work}/checkpoint")
+    job.run_available()
+    return job.results()

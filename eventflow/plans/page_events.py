@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.lines import split_fields
 from eventflow.operators.count_windows import count_sliding, count_tumbling
-from eventflow.operators.ordering import Prefix, with_prefix
+from eventflow.operators.ordering import Prefix, fit_slice_width, with_prefix
 from eventflow.operators.time_windows import END, START, count_per_window, tumbling_start
 from eventflow.operators.transforms import named_transform
 from eventflow.operators.watermarks import is_late, windows_after_late_drop, with_watermark_trace
@@ -24,6 +24,11 @@ def _events(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("file
     return valid_events(tables.page_event_lines(spark, tables_dir), keep=keep)
 
 
+def _slice_width(spark: SparkSession, tables_dir: str) -> int:
+    """Width of the slices for scans in arrival order; it reads only the arrival times."""
+    return fit_slice_width(tables.page_event_lines(spark, tables_dir), "recv_ts")
+
+
 def sliding_counts(events: DataFrame, size_ms: int = SLIDE_SIZE_MS, slide_ms: int = SLIDE_STEP_MS) -> DataFrame:
     """Per guid, events in each sliding event-time window."""
     return count_per_window(events, "ts_ms", size_ms, slide_ms, keys=["guid"])
@@ -110,38 +115,38 @@ def window_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 def running_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, running total of durations after every event in arrival order."""
     ev = _events(spark, tables_dir).select(*ARRIVAL_ORDER, "guid", F.col("duration").cast("bigint").alias("duration"))
-    out = with_prefix(ev, ARRIVAL_ORDER, [Prefix("running_duration", "sum", "duration")], keys=["guid"])
+    out = with_prefix(ev, ARRIVAL_ORDER, [Prefix("running_duration", "sum", "duration")], ["guid"], _slice_width(spark, tables_dir))
     return out.select("file", "line_no", "guid", "running_duration")
 
 
 def window_all_count_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every 10 consecutive events (all users) form a window; total duration."""
-    out = count_tumbling(_events(spark, tables_dir), ARRIVAL_ORDER, 10, "duration")
+    out = count_tumbling(_events(spark, tables_dir), ARRIVAL_ORDER, 10, "duration", slice_width=_slice_width(spark, tables_dir))
     return out.select("window_no", "n", "total_duration")
 
 
 def window_all_count_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After every second event (all users), total duration of the last 10."""
-    out = count_sliding(_events(spark, tables_dir), ARRIVAL_ORDER, 10, 2, "duration")
+    out = count_sliding(_events(spark, tables_dir), ARRIVAL_ORDER, 10, 2, "duration", slice_width=_slice_width(spark, tables_dir))
     return out.select("firing_no", "n", "total_duration")
 
 
 def window_keyed_count_tumbling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, every 10 consecutive events form a window; total duration."""
-    out = count_tumbling(_events(spark, tables_dir), ARRIVAL_ORDER, 10, "duration", keys=["guid"])
+    out = count_tumbling(_events(spark, tables_dir), ARRIVAL_ORDER, 10, "duration", keys=["guid"], slice_width=_slice_width(spark, tables_dir))
     return out.select("guid", "window_no", "total_duration")
 
 
 def window_keyed_count_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, after every second event, total duration of the last 10."""
-    out = count_sliding(_events(spark, tables_dir), ARRIVAL_ORDER, 10, 2, "duration", keys=["guid"])
+    out = count_sliding(_events(spark, tables_dir), ARRIVAL_ORDER, 10, 2, "duration", keys=["guid"], slice_width=_slice_width(spark, tables_dir))
     return out.select("guid", "firing_no", "n", "total_duration")
 
 
 def watermark_audit(spark: SparkSession, tables_dir: str, delay_ms: int = 0) -> DataFrame:
     """Per valid event: the watermark when it arrived and how far behind it is."""
     ev = _events(spark, tables_dir).select(*ARRIVAL_ORDER, "guid", "ts_ms")
-    traced = with_watermark_trace(ev, ARRIVAL_ORDER, "ts_ms", delay_ms)
+    traced = with_watermark_trace(ev, ARRIVAL_ORDER, "ts_ms", delay_ms, slice_width=_slice_width(spark, tables_dir))
     return traced.select(
         "file",
         "line_no",
@@ -156,7 +161,7 @@ def watermark_audit(spark: SparkSession, tables_dir: str, delay_ms: int = 0) ->
 def late_event_drop(spark: SparkSession, tables_dir: str, delay_ms: int = 0) -> DataFrame:
     """Flagship sliding counts with rows left out of windows already closed."""
     ev = _events(spark, tables_dir).select(*ARRIVAL_ORDER, "guid", "ts_ms")
-    traced = with_watermark_trace(ev, ARRIVAL_ORDER, "ts_ms", delay_ms)
+    traced = with_watermark_trace(ev, ARRIVAL_ORDER, "ts_ms", delay_ms, slice_width=_slice_width(spark, tables_dir))
     out = windows_after_late_drop(traced, "ts_ms", SLIDE_SIZE_MS, SLIDE_STEP_MS, ["guid"])
     return out.select("guid", START, END, "n", "dropped")
 

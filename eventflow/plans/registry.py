@@ -47,6 +47,7 @@ JOBS: dict[str, Job] = {
     "key_by_partition": app_events.key_by_partition,
     "proc_session_idle_close": app_events.proc_session_idle_close,
     "app_event_first_arrivals": app_events.app_event_first_arrivals,
+    "app_event_load": app_events.app_event_load,
     "page_line_first_landing": page_events.page_line_first_landing,
     "ingest_lag_by_lane_hour": app_events.ingest_lag_by_lane_hour,
     # action and profile line streams
@@ -83,10 +84,13 @@ JOBS: dict[str, Job] = {
     "user_top_pages": users.user_top_pages,
     "user_retention_daily": users.user_retention_daily,
     "peak_concurrent_users": users.peak_concurrent_users,
+    "user_return_forecast": users.user_return_forecast,
     # raw tables read as streams
     "window_keyed_event_sliding_stream": live.window_keyed_event_sliding_stream,
     "user_activity_digest": live.user_activity_digest,
     "page_topic_ingest": live.page_topic_ingest,
+    "hourly_report_live": live.hourly_report_live,
+    "profile_dimension_history": live.profile_dimension_history,
     # user-defined sources and sinks
     "sink_text_labeled": io_jobs.sink_text_labeled,
     "sink_partition_tagged": io_jobs.sink_partition_tagged,

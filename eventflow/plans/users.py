@@ -10,12 +10,14 @@ from eventflow.operators.funnel import three_step_funnel
 from eventflow.operators.graph import friendships, suggest_friends
 from eventflow.operators.joins import lookup
 from eventflow.operators.ordering import Prefix, session_summary, with_next, with_prefix
+from eventflow.operators.return_forecast import return_probability
 from eventflow.operators.time_windows import tumbling_start
 from eventflow.sources import tables
 
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
 VISIT_GAP_MS = 30_000
+FORECAST_CUTOFF_MS = 1_772_928_000_000  # 2026-03-08 00:00 UTC; the day after it is known, so forecasts can be judged
 
 
 def _views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,3 +131,11 @@ def peak_concurrent_users(spark: SparkSession, tables_dir: str, active_ms: int =
     first_peak = F.max(F.struct("users", (-F.col("at")).alias("before")))
     peaks = running.groupBy(tumbling_start("at", HOUR_MS).alias("hour_start_ms")).agg(first_peak.alias("peak"))
     return peaks.select("hour_start_ms", F.col("peak.users").alias("peak_users"), (-F.col("peak.before")).alias("peak_ms"))
+
+
+def user_return_forecast(spark: SparkSession, tables_dir: str, cutoff_ms: int = FORECAST_CUTOFF_MS) -> DataFrame:
+    """For every user known by the cutoff, the forecast that they use the app on the next day, and whether they did."""
+    events = tables.app_events(spark, tables_dir).select("guid", "session_id", "ts_ms", "recv_ms")
+    next_day = (F.col("ts_ms") >= cutoff_ms) & (F.col("ts_ms") < cutoff_ms + DAY_MS)
+    came = events.where(next_day).groupBy("guid").agg(F.lit(True).alias("returned"))
+    return return_probability(events, cutoff_ms).join(came, "guid", "left").fillna(False, ["returned"])

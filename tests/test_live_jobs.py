@@ -16,6 +16,8 @@ from eventflow.sources import tables
 from eventflow.streaming.activity_digest import ActivityDigest
 from eventflow.streaming.joins import closing_window_join
 from eventflow.streaming.late_windows import ClosingWindowCounts
+from eventflow.streaming.profile_history import ProfileHistory
+from eventflow.streaming.revised_totals import RevisedHourlyTotals
 from landing import land_by_edges
 
 
@@ -129,3 +131,51 @@ def test_pairs_appear_when_their_window_has_ended(spark, sf_small, scratch):
     want = window_join(left, right.withColumnRenamed("arrival_ts", "at"), "id", "arrival_ts", "at", 20_000)
     columns = ["id", "window_start", "seq", "event_id", "profile_seq", "age", "city"]
     assert _rows(job.results().select(columns)) == _rows(want.select(columns))
+
+
+def test_hourly_totals_are_published_when_due_and_survive_restarts(spark, sf_small, scratch):
+    events = tables.app_events(spark, sf_small)
+    cuts = events.approxQuantile("recv_ms", [0.3, 0.6], 0.0)  # cuts within an hour
+    landing = os.path.join(scratch, "landing")
+    stream = _landed(spark, events, "recv_ms", cuts, landing, "app_events")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    RevisedHourlyTotals(stream, out, ck).run_available()
+    job = RevisedHourlyTotals(stream, out, ck)  # a new process goes on from the checkpoint
+    early = _rows(job.results())
+    last = spark.read.schema(tables.SCHEMAS["app_events"]).parquet(os.path.join(landing, "part-0002.parquet"))
+    job.write_batch(last, 2)  # the last batch runs again
+    assert _rows(job.results()) == early
+    job.end()
+    final = _rows(job.results())
+    assert early and set(early) < set(final)
+    assert final == _rows(live.hourly_report_live(spark, sf_small))
+
+
+def test_a_silent_lane_holds_no_hour_back(spark, scratch):
+    hour = 3_600_000
+    # made-up rows (lane, event time, arrival time) in hours
+    parts = [[(0, 0.1, 0.2), (1, 0.2, 0.3)], [(0, 1.5, 1.6), (1, 0.9, 1.7)], [(0, 2.1, 2.2)], [(1, 0.5, 3.1), (0, 3.0, 3.2)], [(0, 4.5, 4.6)]]
+    job = RevisedHourlyTotals(tables.read_table_stream(spark, scratch, "app_events"), os.path.join(scratch, "out"), "unused")
+    seen = []
+    for batch, rows in enumerate(parts):
+        rows = [(lane, int(t * hour), int(at * hour)) for lane, t, at in rows]
+        job.write_batch(spark.createDataFrame(rows, "lane int, ts_ms long, recv_ms long"), batch)
+        seen.append(sorted((r.hour_start_ms // hour, r.revision, r.batch_ms // hour, r.n) for r in job.results().collect()))
+    # Lane 1 holds hour 0 back in epoch 1 and is silent in epoch 2; its late row of epoch 3 revises hour 0.
+    first = [(0, 1, 2, 3), (1, 1, 2, 1)]
+    assert seen == [[], [], [], first, sorted([*first, (0, 2, 3, 4)])]
+    job.end()
+    assert {(r.hour_start_ms // hour, r.n) for r in job.results().collect()} == {(0, 3), (0, 4), (1, 1), (2, 1), (3, 1), (4, 1)}
+
+
+def test_profile_versions_find_their_place_in_any_order(spark, scratch):
+    at = lambda day: dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc)
+    # made-up profiles
+    snapshot = spark.createDataFrame([("7", None, "Ulm", at(2)), ("8", "20", "Bonn", at(1))], tables.SCHEMAS["profile_snapshot"])
+    batches = [[(3, at(5), "7,31,Ulm"), (4, at(5), "7,32,Ulm"), (5, at(6), "7,32,Ulm,x,,")], [(1, at(2), "7,30,Ulm"), (2, at(3), "7,30"), (6, at(9), "9,,Kiel")]]
+    job = ProfileHistory(snapshot, tables.read_table_stream(spark, scratch, "profile_lines"), os.path.join(scratch, "out"), "unused")
+    for batch in (0, 0, 1):
+        job.write_batch(spark.createDataFrame(batches[batch], tables.SCHEMAS["profile_lines"]), batch)
+    day = lambda t: t and t.astimezone(dt.timezone.utc).day
+    got = {(r.id, day(r.valid_from), day(r.valid_to), r.age, r.city) for r in job.results().collect()}
+    assert got == {("7", 2, 5, "30", "Ulm"), ("7", 5, None, "32", "Ulm"), ("8", 1, None, "20", "Bonn"), ("9", 9, None, "", "Kiel")}

@@ -6,10 +6,15 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventflow.operators.funnel import three_step_funnel
 from eventflow.operators.graph import friendships, suggest_friends
-from eventflow.operators.ordering import with_next
+from eventflow.operators.ordering import HOUR_US, SLICE, Prefix, fit_slice_width, order_slice, with_next, with_prefix
+from eventflow.operators.repair import repair_events
+from eventflow.operators.return_forecast import DAY_MS, return_probability
+from eventflow.plans import users
+from eventflow.sources import tables
 
 
 def test_funnel_equals_a_search_for_ordered_events(spark):
@@ -58,3 +63,51 @@ def test_next_row_is_found_across_slices(spark, width):
         want.update(zip(((k, t) for t, _ in own), [*own[1:], None]))
     got = {(r.k, r.t): r.next and tuple(r.next) for r in with_next(df, ["t"], ["t", "v"], keys=["k"], slice_width=width).collect()}
     assert got == want
+
+
+def test_slices_fit_rows_that_all_arrive_in_one_hour(spark):
+    busy = spark.range(40_000).select("id", F.timestamp_micros(F.col("id") * 50_000).alias("at"))  # 33 minutes
+    width = fit_slice_width(busy, "at")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    share = busy.count() / tasks
+    sliced = busy.withColumn(SLICE, order_slice(busy, "at", width)).repartition(tasks, SLICE)
+    assert sliced.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 2 * share
+    total = [Prefix("total", "sum", "id")]
+    fitted, hourly = (with_prefix(busy, ["at"], total, slice_width=w).select("id", "total") for w in (width, HOUR_US))
+    assert fitted.exceptAll(hourly).count() == 0 and fitted.count() == 40_000
+    calm = spark.range(5_000).select(F.timestamp_seconds(F.col("id") * 3_600).alias("at"))
+    assert fit_slice_width(calm, "at") == fit_slice_width(calm.limit(0), "at") == HOUR_US
+
+
+def test_repaired_events_keep_one_row_per_event(spark):
+    # made-up events: seq, guid, session, kind, time, info
+    rows = [
+        (1, None, "A", "\tADCLICK ", 5, {"x": "1", "y": "2"}),
+        (2, 7, "A", "adClick", 5, {"y": "2", "x": "1"}),
+        (3, 7, "B", "adShow", 6, None),
+        (4, 8, "B", "adShow", 6, None),
+        (5, None, "B", "adShow", 6, {}),
+        (6, None, None, " nothing ", 6, None),
+        (7, 9, "C", None, 6, None),
+    ]
+    events = spark.createDataFrame(rows, "seq long, guid long, session_id string, event_id string, ts_ms long, event_info map<string,string>")
+    got = {(r.seq, r.guid, r.event_id, r.reason) for r in repair_events(events).collect()}
+    assert got == {
+        (1, 7, "adClick", None), (3, 7, "adShow", None), (4, 8, "adShow", None),
+        (5, None, "adShow", "user"), (6, None, " nothing ", "kind"), (7, 9, None, "kind"),
+    }
+    assert repair_events(events.limit(0)).count() == 0
+
+
+def test_forecast_uses_known_rows_only_and_beats_chance(spark, sf_mid):
+    cutoff = users.FORECAST_CUTOFF_MS
+    events = tables.app_events(spark, sf_mid).select("guid", "session_id", "ts_ms", "recv_ms")
+    known = events.where((F.col("ts_ms") < cutoff) & (F.col("recv_ms") < cutoff))
+    chance = {r.guid: r.probability for r in return_probability(known, cutoff).collect()}
+    judged = users.user_return_forecast(spark, sf_mid).collect()
+    assert {r.guid: r.probability for r in judged} == chance and all(0 <= p <= 1 for p in chance.values())
+    came, away = ([r.probability for r in judged if r.returned == y] for y in (True, False))
+    assert sum((a > b) + (a == b) / 2 for a in came for b in away) > 0.6 * len(came) * len(away)
+    assert return_probability(events.limit(0), cutoff).count() == 0
+    only = spark.createDataFrame([(1, None, cutoff - 40 * DAY_MS, cutoff - 1)], events.schema)
+    assert [0 <= r.probability <= 1 for r in return_probability(only, cutoff).collect()] == [True]

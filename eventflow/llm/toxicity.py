@@ -30,7 +30,7 @@ from eventflow.session import ship_package
 CARRIER = b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ!#"
 ORDINARY_WORDS = 4000
 STEMS = (4, 5, 6, 7, 8)  # characters of a word's beginning that can be typical by itself
-SIGNIFICANT = 25.0  # log-likelihood ratio from which a word is typical of toxic text
+SIGNIFICANT = 32.0  # log-likelihood ratio from which a word is typical of toxic text
 LEAST_TEXTS = 5  # toxic texts that a typical word occurs in
 MARKED = 3  # bytes saved from which a window counts as toxic
 _TABLE_WORDS = 400_000
@@ -108,7 +108,7 @@ def _typical(toxic: list[list[str]], ordinary: list[list[str]]) -> tuple[list[st
         return 2 * sum(seen * math.log(seen / expected) for seen, expected in parts if seen)
 
     typical = {w for w, x in a.items() if texts[w] >= LEAST_TEXTS and b[w] * n < x * m and ratio(x, b[w]) >= SIGNIFICANT}
-    common = [w for w, _ in b.most_common(ORDINARY_WORDS) if w not in typical]
+    common = [w for w in sorted(b, key=lambda w: (-b[w], w))[:ORDINARY_WORDS] if w not in typical]
     return sorted(typical, key=lambda w: (a[w], w)), common[::-1]
 
 

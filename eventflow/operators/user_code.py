@@ -21,9 +21,11 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Any, Protocol
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from eventflow.session import ship_package
 
@@ -54,37 +56,59 @@ def two_phase_aggregate(
     acc: Accumulator,
     result_type: str,
     result_name: str = "result",
+    max_states: int = 100_000,
 ) -> DataFrame:
-    """Aggregate with a user accumulator: partials per task, then merged per key."""
+    """Aggregate with a user accumulator: partials per task, then merged per key.
+
+    A task holds at most ``max_states`` accumulators; when its table is full,
+    it passes them on and starts anew, so there may be any number of keys.  The
+    partials of a key are merged one by one as they come in key order, so only
+    one accumulator is held there.  Null keys form a group.
+    """
     ship_package(df.sparkSession)
     keys = list(keys)
-    key_schema = df.select(*keys).schema
-
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict = {}
-        for pdf in batches:
-            for key, rows in pdf.groupby(keys, dropna=False, sort=False):
-                k = key if isinstance(key, tuple) else (key,)
-                state[k] = acc.add(state.get(k, acc.create()), rows)
-        if state:
-            out = pd.DataFrame([list(k) for k in state], columns=keys)
-            out["_acc"] = [pickle.dumps(v) for v in state.values()]
-            yield out
-
-    partial_schema = T.StructType([*key_schema.fields, T.StructField("_acc", T.BinaryType())])
-    partials = df.mapInPandas(partial, partial_schema)
-
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        merged = acc.create()
-        for blob in pdf["_acc"]:
-            merged = acc.merge(merged, pickle.loads(blob))
-        row = {k: [pdf[k].iloc[0]] for k in keys}
-        row[result_name] = [acc.result(merged)]
-        return pd.DataFrame(row)
-
-    result_field = T.StructType.fromDDL(f"{result_name} {result_type}").fields[0]
-    out_schema = T.StructType([*key_schema.fields, result_field])
-    return partials.groupBy(*keys).applyInPandas(final, out_schema)
+    key_fields = df.select(*keys).schema.fields
+    partial_schema = T.StructType([*key_fields, T.StructField("_acc", T.BinaryType())])
+    out_schema = T.StructType([*key_fields, *T.StructType.fromDDL(f"{result_name} {result_type}").fields])
+    partial_arrow, out_arrow = to_arrow_schema(partial_schema), to_arrow_schema(out_schema)
+
+    def rows_of(found: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+        columns = zip(*found) if found else [()] * len(schema)
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+    def keys_of(batch: pa.RecordBatch) -> list[tuple]:
+        return list(zip(*(batch.column(batch.schema.get_field_index(k)).to_pylist() for k in keys)))
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states: dict[tuple, Any] = {}
+        for batch in batches:
+            places: dict[tuple, list[int]] = {}
+            for i, key in enumerate(keys_of(batch)):
+                places.setdefault(key, []).append(i)
+            rows = batch.to_pandas()
+            for key, at in places.items():
+                if key not in states and len(states) >= max_states:
+                    yield rows_of([(*k, pickle.dumps(v)) for k, v in states.items()], partial_arrow)
+                    states.clear()
+                states[key] = acc.add(states[key] if key in states else acc.create(), rows.iloc[at])
+        yield rows_of([(*k, pickle.dumps(v)) for k, v in states.items()], partial_arrow)
+
+    def final(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, merged = None, None
+        for batch in batches:
+            done = []
+            for key, state in zip(keys_of(batch), batch.column("_acc").to_pylist()):
+                if key != now:
+                    if now is not None:
+                        done.append((*now, acc.result(merged)))
+                    now, merged = key, acc.create()
+                merged = acc.merge(merged, pickle.loads(state))
+            yield rows_of(done, out_arrow)
+        if now is not None:
+            yield rows_of([(*now, acc.result(merged))], out_arrow)
+
+    partials = df.mapInArrow(partial, partial_schema)
+    return partials.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(final, out_schema)
 
 
 class PartitionProcessor(Protocol):

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.lines import split_fields
+from eventflow.functions.sketches import RelativeQuantiles
 from eventflow.operators.count_windows import count_sliding, count_tumbling
 from eventflow.operators.ordering import Prefix, fit_slice_width, with_prefix
 from eventflow.operators.time_windows import END, START, count_per_window, tumbling_start
 from eventflow.operators.transforms import named_transform
+from eventflow.operators.user_code import two_phase_aggregate
 from eventflow.operators.watermarks import is_late, windows_after_late_drop, with_watermark_trace
 from eventflow.sources import tables
 from eventflow.sources.page_events import ARRIVAL_ORDER, classify_lines, valid_events
@@ -183,3 +185,10 @@ def page_line_first_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     first = F.min_by(F.struct("file", "value", "recv_ts"), F.struct("recv_ts", "file"))
     out = keyed.groupBy("original_file", "line_no").agg(first.alias("_first"), F.count(F.lit(1)).alias("landings"))
     return out.select("original_file", "line_no", "_first.file", "_first.value", "_first.recv_ts", "landings")
+
+
+def page_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page, the median, 90th and 99th percentile of viewing seconds, each within 1 % of its value."""
+    views = _events(spark, tables_dir, keep=()).select("page_id", "duration")
+    found = two_phase_aggregate(views, ["page_id"], RelativeQuantiles("duration", (0.5, 0.9, 0.99)), "array<double>", "q")
+    return found.select("page_id", F.get("q", 0).alias("p50"), F.get("q", 1).alias("p90"), F.get("q", 2).alias("p99"))

@@ -17,6 +17,7 @@ JOBS: dict[str, Job] = {
     "line_split_fields": page_events.line_split_fields,
     "transform_double": page_events.transform_double,
     "page_hourly_totals": page_events.page_hourly_totals,
+    "page_duration_quantiles": page_events.page_duration_quantiles,
     "window_reduce": page_events.window_reduce,
     "window_apply": page_events.window_apply,
     "running_sum": page_events.running_sum,

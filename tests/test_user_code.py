@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pandas as pd
@@ -9,7 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.functions.lines import parse_page_events
+from eventflow.functions.sketches import RelativeQuantiles
 from eventflow.operators.user_code import flat_map_udtf, process_keyed, process_partitions, scalar_udf, two_phase_aggregate
+from eventflow.plans.page_events import page_duration_quantiles
+from eventflow.sources import tables
 from eventflow.sources.files import read_numbered_lines, read_text_lines
 
 
@@ -36,6 +40,29 @@ def test_two_phase_aggregate_with_a_hot_key(spark):
     assert got == pytest.approx(want)
 
 
+def test_aggregate_with_more_keys_than_a_task_holds(spark):
+    big = 1 << 60  # would change if keys went through floating point
+    rows = [(None if i % 50 == 0 else big + i % 997, None if i % 7 == 0 else i % 400 - 5) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "k BIGINT, v INT").repartition(3)
+    sketch = RelativeQuantiles("v", (0.5, 0.99))
+    got = two_phase_aggregate(df, ["k"], sketch, "array<double>", max_states=10).collect()
+    groups = {}
+    for k, v in rows:
+        groups.setdefault(k, []).extend([] if v is None else [max(v, 0)])
+    assert len(got) == len(groups) == 998
+    for r in got:
+        values = sorted(groups[r["k"]])
+        exact = [values[math.ceil(q * len(values)) - 1] for q in (0.5, 0.99)] if values else None
+        assert r["result"] == (exact and pytest.approx(exact, rel=0.0101))
+    assert two_phase_aggregate(df.limit(0), ["k"], sketch, "array<double>").count() == 0
+
+
+def test_page_quantiles_are_near_the_exact_ones(spark, sf_small):
+    views = parse_page_events(tables.page_event_lines(spark, sf_small)).toPandas()
+    exact = views.groupby("page_id")["duration"].apply(lambda v: sorted(max(x, 0) for x in v)[math.ceil(0.9 * len(v)) - 1]).to_dict()
+    assert {r.page_id: r.p90 for r in page_duration_quantiles(spark, sf_small).collect()} == pytest.approx(exact, rel=0.0101)
+
+
 def test_partition_and_keyed_processing(spark):
     class Doubler:
         def open(self, partition_id):

@@ -30,7 +30,7 @@ from eventflow.session import ship_package
 CARRIER = b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ!#"
 ORDINARY_WORDS = 4000
 STEMS = (4, 5, 6, 7, 8)  # characters of a word's beginning that can be typical by itself
-SIGNIFICANT = 32.0  # log-likelihood ratio from which a word is typical of toxic text
+SIGNIFICANT = (25.0, 32.0)  # log-likelihood ratios from which a word may count as typical of toxic text
 LEAST_TEXTS = 5  # toxic texts that a typical word occurs in
 MARKED = 3  # bytes saved from which a window counts as toxic
 _TABLE_WORDS = 400_000
@@ -88,7 +88,7 @@ def _without_near_copies(texts: list[str]) -> list[list[str]]:
     return kept
 
 
-def _typical(toxic: list[list[str]], ordinary: list[list[str]]) -> tuple[list[str], list[str]]:
+def _typical(toxic: list[list[str]], ordinary: list[list[str]], significant: float) -> tuple[list[str], list[str]]:
     """Words of both dictionaries, the most frequent last, where zstandard reaches them at least cost."""
 
     def stems(word: str) -> set[str]:
@@ -107,7 +107,7 @@ def _typical(toxic: list[list[str]], ordinary: list[list[str]]) -> tuple[list[st
         parts = ((x, n * p), (y, m * p), (n - x, n * (1 - p)), (m - y, m * (1 - p)))
         return 2 * sum(seen * math.log(seen / expected) for seen, expected in parts if seen)
 
-    typical = {w for w, x in a.items() if texts[w] >= LEAST_TEXTS and b[w] * n < x * m and ratio(x, b[w]) >= SIGNIFICANT}
+    typical = {w for w, x in a.items() if texts[w] >= LEAST_TEXTS and b[w] * n < x * m and ratio(x, b[w]) >= significant}
     common = [w for w in sorted(b, key=lambda w: (-b[w], w))[:ORDINARY_WORDS] if w not in typical]
     return sorted(typical, key=lambda w: (a[w], w)), common[::-1]
 
@@ -130,17 +130,23 @@ def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 30, penalty: float = 0.
 def fit(toxic: list[str], ordinary: list[str]) -> ToxicityModel | None:
     """A model from labelled texts, or None where a class has fewer than three different ones.
 
-    Two thirds of them train the dictionaries, the rest the curve.
+    Two thirds of them train the dictionaries, the rest the curve.  Of the
+    levels of significance the one whose curve fits that rest best is taken.
     """
     kinds = [_without_near_copies(t) for t in (toxic, ordinary)]
     if min(map(len, kinds)) < 3:
         return None
-    typical = _typical(*([t for i, t in enumerate(k) if i % 3] for k in kinds))
-    words = [(" " + " ".join(w) + " ").encode()[-(1 << 15) :] for w in typical]
-    saved = ToxicityModel(words[0], words[1], (0.0, 0.0, 0.0, 0.0)).savings()
-    rest = [[_features([saved(w) for w in t]) for t in islice(k, 0, None, 3)] for k in kinds]
-    curve = _logistic(np.array(rest[0] + rest[1]), np.array([1.0] * len(rest[0]) + [0.0] * len(rest[1])))
-    return ToxicityModel(words[0], words[1], tuple(map(float, curve)))
+    parts = [[t for i, t in enumerate(k) if i % 3] for k in kinds]
+    y = np.array([1.0 - i for i, k in enumerate(kinds) for _ in islice(k, 0, None, 3)])
+    fitted = []
+    for level in SIGNIFICANT:
+        toxic_words, ordinary_words = ((" " + " ".join(w) + " ").encode()[-(1 << 15) :] for w in _typical(*parts, level))
+        saved = ToxicityModel(toxic_words, ordinary_words, (0.0, 0.0, 0.0, 0.0)).savings()
+        x = np.array([_features([saved(w) for w in t]) for k in kinds for t in islice(k, 0, None, 3)])
+        curve = _logistic(x, y)
+        loss = np.logaddexp(0, (1 - 2 * y) * (x @ curve)).sum()
+        fitted.append((loss, ToxicityModel(toxic_words, ordinary_words, tuple(map(float, curve)))))
+    return min(fitted, key=lambda f: f[0])[1]
 
 
 def train(

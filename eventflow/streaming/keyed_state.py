@@ -17,11 +17,14 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventflow.session import ship_package
 
+KEY_GROUPS = 4096  # groups that share the keys of idle sessions
+
 
 def _combined(chunks: Iterator[pd.DataFrame], order: Sequence[str]) -> pd.DataFrame:
     pdf = pd.concat(list(chunks), ignore_index=True)
@@ -180,6 +183,27 @@ def asof_enrich_stream(
     )
 
 
+def _merged_sessions(parts: Sequence[pd.DataFrame], key: str, gap_ms: int) -> pd.DataFrame:
+    """Sessions of ``parts`` (key, first, last, n, due) by key and time; those up to a gap apart become one."""
+    rows = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+    owner = pd.factorize(rows[key], use_na_sentinel=False)[0]
+    order = np.lexsort((rows["first"], owner))
+    rows, owner = rows.iloc[order], owner[order]
+    first, last = rows["first"].to_numpy(), rows["last"].to_numpy()
+    reached = pd.Series(last).groupby(owner).cummax().to_numpy()
+    opens = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (first[1:] - reached[:-1] > gap_ms)))
+    return pd.DataFrame(
+        {
+            key: rows[key].to_numpy()[opens],
+            "first": first[opens],
+            "last": np.maximum.reduceat(last, opens),
+            "n": np.add.reduceat(rows["n"].to_numpy(), opens),
+            "due": np.maximum.reduceat(rows["due"].to_numpy(), opens),
+            "newest": np.append(owner[opens][1:] != owner[opens][:-1], True),
+        }
+    )
+
+
 def idle_sessions_stream(
     events: DataFrame,
     key: str,
@@ -196,6 +220,10 @@ def idle_sessions_stream(
     passes its last time plus the gap (``events`` must carry a watermark).
     A gap inside the data closes a session at once.  Emits (key,
     session_start_ms, session_end_ms = last + gap, n).
+
+    Keys are dealt over ``KEY_GROUPS`` groups.  Each keeps the open sessions
+    of its keys and the time at which the first of them is due, so many keys
+    cost one call, and rows are folded into sessions as they come in.
     """
     ship_package(events.sparkSession)
     key_field = _fields(events, [key])[0]
@@ -207,45 +235,44 @@ def idle_sessions_stream(
             T.StructField("n", T.LongType()),
         ]
     )
-    conf = GroupStateTimeout.ProcessingTimeTimeout if timeout == "processing" else GroupStateTimeout.EventTimeTimeout
-
-    def emit(k, starts, lasts, counts):
-        return pd.DataFrame(
-            {key: k[0], "session_start_ms": starts, "session_end_ms": lasts + gap_ms, "n": counts}
-        ).astype({"session_start_ms": "int64", "session_end_ms": "int64", "n": "int64"})
-
-    def step(k, chunks, state):
-        if state.hasTimedOut:
-            start, last, n = state.get
-            state.remove()
-            yield emit(k, np.array([start]), np.array([last]), np.array([n]))
-            return
-        pdf = _combined(chunks, [time_ms])
-        t = pdf[time_ms].astype("int64").to_numpy()
-        breaks = np.nonzero(np.diff(t) > gap_ms)[0]
-        first_idx = np.concatenate([[0], breaks + 1])
-        last_idx = np.concatenate([breaks, [len(t) - 1]])
-        starts, lasts = t[first_idx], t[last_idx]
-        counts = last_idx - first_idx + 1
+    kept = [key, "first", "last", "n", "due"]
+    types = [key_field.dataType, *[T.LongType()] * 4]
+    state_schema = T.StructType([T.StructField(f"c{i}", T.ArrayType(t)) for i, t in enumerate(types)])
+    by_clock = timeout == "processing"
+    conf = GroupStateTimeout.ProcessingTimeTimeout if by_clock else GroupStateTimeout.EventTimeTimeout
+
+    def step(_, chunks, state):
+        now = state.getCurrentProcessingTimeMs() if by_clock else state.getCurrentWatermarkMs()
+        sessions = []
         if state.exists:
-            p_start, p_last, p_n = state.get
-            if t[0] - p_last > gap_ms:
-                starts = np.concatenate([[p_start], starts])
-                lasts = np.concatenate([[p_last], lasts])
-                counts = np.concatenate([[p_n], counts])
+            sessions = [pd.DataFrame({c: list(v) for c, v in zip(kept, state.get)})]
+        for pdf in () if state.hasTimedOut else chunks:
+            t = pdf[time_ms].astype("int64").to_numpy()
+            due = np.full(len(t), now + gap_ms) if by_clock else t + gap_ms
+            rows = pd.DataFrame({key: pdf[key].to_numpy(), "first": t, "last": t, "n": 1, "due": due})
+            sessions = [_merged_sessions([*sessions, rows], key, gap_ms)]
+        found = sessions[0]
+        is_open = (found["due"] >= now).to_numpy()
+        if "newest" in found:
+            is_open &= found["newest"].to_numpy()
+        left, closed = found[is_open], found[~is_open]
+        if len(left):
+            state.update(tuple([_plain(v, t) for v in left[c]] for c, t in zip(kept, types)))
+            if by_clock:
+                state.setTimeoutDuration(max(1, int(left["due"].min()) - now))
             else:
-                starts[0] = p_start
-                counts[0] += p_n
-        if len(starts) > 1:
-            yield emit(k, starts[:-1], lasts[:-1], counts[:-1])
-        state.update((int(starts[-1]), int(lasts[-1]), int(counts[-1])))
-        if timeout == "processing":
-            state.setTimeoutDuration(gap_ms)
+                state.setTimeoutTimestamp(int(left["due"].min()))
         else:
-            state.setTimeoutTimestamp(int(lasts[-1]) + gap_ms)
-
-    return events.groupBy(key).applyInPandasWithState(
-        step, out_schema, "start LONG, last LONG, n LONG", "append", conf
+            state.remove()
+        if len(closed):
+            yield pd.DataFrame(
+                {key: closed[key], "session_start_ms": closed["first"], "session_end_ms": closed["last"] + gap_ms, "n": closed["n"]}
+            )
+
+    # Null keys have a group of their own, as they would turn whole numbers beside them into floats.
+    group = F.when(F.col(key).isNotNull(), F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS)))
+    return events.withColumn("_group", group).groupBy("_group").applyInPandasWithState(
+        step, out_schema, state_schema, "append", conf
     )
 
 

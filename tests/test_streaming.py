@@ -201,6 +201,29 @@ def test_idle_sessions_close_without_new_input(spark, scratch):
     assert got == {(1, 1000, 3500, 2), (1, 9000, 11000, 1), (2, 2000, 4000, 1)}
 
 
+def test_idle_sessions_of_many_keys_share_groups(spark, scratch):
+    # made-up arrivals of 5,000 users in two batches; half of the second batch continues an open session
+    landing = os.path.join(scratch, "landing")
+    schema = "guid BIGINT, t_ms BIGINT"
+
+    def run():
+        stream = spark.readStream.schema(schema + ", ts TIMESTAMP").parquet(landing).withWatermark("ts", "1 day")
+        sessions = idle_sessions_stream(stream, "guid", "t_ms", gap_ms=1000, timeout="event")
+        return run_available(
+            sessions.writeStream.format("parquet").option("path", os.path.join(scratch, "out"))
+            .option("checkpointLocation", os.path.join(scratch, "ck"))
+        )
+
+    users = spark.range(5000).select(F.col("id").alias("guid"))
+    for t in (F.lit(100_000), F.lit(101_000) + F.col("guid") % 2):
+        rows = users.withColumn("t_ms", t.cast("bigint")).withColumn("ts", F.timestamp_millis("t_ms"))
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        query = run()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4096
+    got = spark.read.parquet(os.path.join(scratch, "out")).collect()
+    assert sorted(tuple(r) for r in got) == [(g, 100_000, 101_000, 1) for g in range(1, 5000, 2)]
+
+
 def test_line_words_stream_with_bounded_files_per_trigger(spark, sf_small, scratch):
     from eventflow.operators.words import words
 

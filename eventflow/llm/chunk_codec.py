@@ -18,9 +18,9 @@ from functools import lru_cache
 from itertools import chain
 
 from eventflow.llm.word_end_codec import latin_encoder
+from eventflow.llm.worker_tables import kept_by
 
 _MARKED = re.compile(" +[^ ]*")
-_CODECS: dict[tuple[str, str], "ChunkCodec | LatinFirstCodec"] = {}
 
 
 class ChunkCodec:
@@ -114,7 +114,8 @@ def _sentencepiece(model: bytes) -> ChunkCodec:
         found = sp.encode(chunks, num_threads=1)
         return (_packed(ids) if chunk else marker for chunk, ids in zip(chunks, found))
 
-    return ChunkCodec(_marked_words, encode_chunks, lambda ids: sp.decode(ids, num_threads=1))
+    # Rare words are quickly encoded again, so a smaller table costs little time.
+    return ChunkCodec(_marked_words, encode_chunks, lambda ids: sp.decode(ids, num_threads=1), limit=50_000_000)
 
 
 def _tokenizers(model: bytes) -> ChunkCodec | LatinFirstCodec:
@@ -159,7 +160,8 @@ def _tokenizers(model: bytes) -> ChunkCodec | LatinFirstCodec:
 
 def codec(kind: str, model: bytes) -> ChunkCodec | LatinFirstCodec:
     """The worker's codec for a model; it outlives a task, so later tasks find its table filled."""
+    codecs = kept_by("codecs")
     key = (kind, hashlib.sha256(model).hexdigest())
-    if key not in _CODECS:
-        _CODECS[key] = {"sentencepiece": _sentencepiece, "tokenizers": _tokenizers}[kind](model)
-    return _CODECS[key]
+    if key not in codecs:
+        codecs[key] = {"sentencepiece": _sentencepiece, "tokenizers": _tokenizers}[kind](model)
+    return codecs[key]

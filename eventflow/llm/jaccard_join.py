@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 
 from eventflow.llm.components import connected_components
+from eventflow.llm.worker_tables import kept_by
 from eventflow.operators.joins import broadcast_if_small
 from eventflow.session import materialize, ship_package
 
@@ -64,15 +65,15 @@ def signature(sh: np.ndarray) -> bytes:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kept_by("near copies")  # The texts need the room that tables of other operators take.
     for batch in batches:
-        known: dict[str | None, tuple[bytes, bytes]] = {}
+        known: dict[bytes, tuple[bytes, bytes]] = {}
         made = []
-        for value in batch.column(1):
-            text = value.as_py()
-            if text not in known:
-                sh = shingles(text)
-                known[text] = hashlib.blake2b(sh.tobytes(), digest_size=16).digest(), signature(sh)
-            made.append(known[text])
+        for text, content in zip(batch.column(1), batch.column(2).to_pylist()):
+            if content not in known:
+                sh = shingles(text.as_py())
+                known[content] = hashlib.blake2b(sh.tobytes(), digest_size=16).digest(), signature(sh)
+            made.append(known[content])
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(2), *(pa.array([m[i] for m in made], pa.binary()) for i in (0, 1))],
             names=["doc", "content", "node", "signature"],

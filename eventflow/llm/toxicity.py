@@ -25,6 +25,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
+from eventflow.llm.worker_tables import kept_by
 from eventflow.session import ship_package
 
 CARRIER = b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ!#"
@@ -34,7 +35,7 @@ SIGNIFICANT = (25.0, 32.0)  # log-likelihood ratios from which a word may count
 LEAST_TEXTS = 5  # toxic texts that a typical word occurs in
 MARKED = 3  # bytes saved from which a window counts as toxic
 _TABLE_WORDS = 400_000
-_TABLES: dict[int, dict[str, int]] = {}
+_SLICE = 256
 
 
 @dataclass(frozen=True)
@@ -179,7 +180,10 @@ def train(
 def _scorer(model: ToxicityModel | None) -> Callable[[pa.Array], np.ndarray]:
     """Scores of a column of texts; windows seen before are looked up."""
     saved = model.savings() if model else None
-    table = _TABLES.setdefault(hash(model), {})
+    tables = kept_by("toxicity")
+    if model not in tables:
+        tables.clear()
+    table = tables.setdefault(model, {})
 
     def score(texts: pa.Array) -> np.ndarray:
         scores = []
@@ -226,7 +230,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = _scorer(model)
-        for batch in batches:
-            yield batch.filter(pa.array(score(batch.column(at)) < threshold))
+        for whole in batches:
+            for start in range(0, whole.num_rows, _SLICE):  # so that the kept texts are never copied all at once
+                batch = whole.slice(start, _SLICE)
+                yield batch.filter(pa.array(score(batch.column(at)) < threshold))
 
     return docs.mapInArrow(run, docs.schema)

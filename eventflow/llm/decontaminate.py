@@ -189,6 +189,6 @@ def find_leaks(
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows in whose own text no question is found, with all their columns."""
     # Equal texts hold equal questions, so the digest of a text decides for each of its rows.
-    keyed = docs.withColumn("__digest", F.md5("text"))
-    leaked = find_leaks(keyed, benchmark, id_col="__digest").select("__digest").distinct()
-    return keyed.join(leaked, "__digest", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("__digest", F.unhex(F.md5("text")))
+    leaked = materialize(find_leaks(keyed, benchmark, id_col="__digest").select("__digest").distinct(), "leaked-texts")
+    return keyed.join(broadcast_if_small(leaked), "__digest", "left_anti").select(docs.columns)

@@ -279,9 +279,23 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9999,
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """One row of each class, with all its columns: the one with the smallest id, or any where none has an id."""
-    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))
-    # Written out, as the numbers of the rows could differ when they are read again.
-    keyed = materialize(docs.withColumn("__key", key), "numbered-rows")
-    others = near_copies(keyed, id_col="__key").where("__key != class_id").select(F.col("__key.row").alias("__row"))
-    return keyed.withColumn("__row", F.col("__key.row")).join(others, "__row", "left_anti").select(docs.columns)
+    """One row of each class, with all its columns: one with the smallest id, or any where none has an id.
+
+    Texts stay where they are: only digests of the rows to leave out are
+    joined, and rows that occur more than once are the only ones grouped.
+    """
+    digest = F.unhex(F.md5(F.to_json(F.struct(*docs.columns))))
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), digest.alias("digest"))
+    classes = near_copies(docs.withColumn("__key", key), id_col="__key")
+    by_row = classes.groupBy(F.col("__key.digest").alias("__digest")).agg(
+        F.max(F.col("__key") != F.col("class_id")).alias("other"), F.count("*").alias("n")
+    )
+    apart = materialize(by_row.where("other OR n > 1").select("__digest", "other"), "near-copies")
+    rows = docs.withColumn("__digest", digest)
+    single = rows.join(broadcast_if_small(apart.select("__digest")), "__digest", "left_anti").select(docs.columns)
+    repeated = (
+        rows.join(broadcast_if_small(apart.where("NOT other").select("__digest")), "__digest", "left_semi")
+        .groupBy("__digest")
+        .agg(F.first(F.struct(*docs.columns)).alias("row"))
+    )
+    return single.unionByName(repeated.select("row.*"))

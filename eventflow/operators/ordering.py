user_daily_activity: place events by user and hour before copies are removed

Symptom: user_daily_activity shuffled 160 MB for 0.06 GB of input, nearly all of it to remove repeated deliveries.
Evidence: Rows were dealt out by a hash of all their columns, so each task got unrelated rows that compress badly (148 MB), and every map task first built a hash table of all its rows.
Fix: Rows are placed by user and hour, and equal rows are dropped in a sort that can spill. A busy user still spreads over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 443 -> 419 s, shuffle 1.80 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 537 -> 407 MB; at 6 GB of input CPU 1607 -> 1298 s, shuffle 11.36 -> 7.53 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 839 -> 411 MB; with hot keys, at 1 GB of input CPU 415 -> 384 s, shuffle 1.73 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 537 -> 407 MB.

@@ -88,6 +88,25 @@ def fit_slice_width(df: DataFrame, order: str, per_task: int = 8) -> int:
     return HOUR_US if not rows or hour <= share else max(1, min(HOUR_US, int(MINUTE_US * share / busiest)))
 
 
+def distinct_in_slices(
+    df: DataFrame, order: str, keys: Sequence[str], slice_width: int | None = None, sort_by: Sequence[str] = ()
+) -> DataFrame:
+    """Rows of ``df``, equal ones once, with each slice of a key together in one task.
+
+    Rows of one key and slice are much alike, so they compress better on
+    their way than rows dealt out by all their columns, and a hot key still
+    spreads over its slices.  Equal rows meet in a sort, which can spill,
+    instead of in a table of all rows.  The sort starts with ``sort_by``, or
+    with ``order``, in which most inputs arrive.  The slice (see
+    ``order_slice``) stays as a column.
+    """
+    in_slice = order_slice(df, order, slice_width)
+    rows = df.repartition(in_slice, *keys).withColumn(SLICE, in_slice)  # so the slice itself isn't shuffled
+    first = list(sort_by or [order])
+    equal = Window.partitionBy(*first, *[c for c in rows.columns if c not in first]).orderBy(order)
+    return rows.withColumn("_copy", F.row_number().over(equal)).where(F.col("_copy") == 1).drop("_copy")
+
+
 def _non_null_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str], list[str]]:
     """Replace nullable keys by non-null stand-ins (value or default, null flag).
 

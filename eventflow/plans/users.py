@@ -9,7 +9,7 @@ from eventflow.functions.lines import PAGE_EVENT_FIELDS, parse_integer, parse_pa
 from eventflow.operators.funnel import three_step_funnel
 from eventflow.operators.graph import friendships, suggest_friends
 from eventflow.operators.joins import lookup
-from eventflow.operators.ordering import Prefix, session_summary, with_next, with_prefix
+from eventflow.operators.ordering import Prefix, distinct_in_slices, session_summary, with_next, with_prefix
 from eventflow.operators.return_forecast import return_probability
 from eventflow.operators.time_windows import tumbling_start
 from eventflow.sources import tables
@@ -29,7 +29,7 @@ def user_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user and day: app events, launches, page views and viewing seconds, with the user's profile.
 
     Both inputs take one common form, in which repeated deliveries are equal
-    rows.  One aggregation removes these and a second one adds up, so users
+    rows.  These are removed first and an aggregation adds up, so users
     found in only one input need no outer join.
     """
     events = tables.app_events(spark, tables_dir).where(F.col("guid").isNotNull())
@@ -40,7 +40,7 @@ def user_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     app = events.select(*common(True, F.col("session_id"), F.lit(None), F.array_sort(F.map_entries("event_info"))))
     page = parse_page_events(tables.page_event_lines(spark, tables_dir))
     page = page.select(*common(False, F.col("page_id"), F.col("duration"), no_info))
-    once = app.unionByName(page).groupBy(*app.columns).agg(F.count(F.lit(1)).alias("copies"))
+    once = distinct_in_slices(app.unionByName(page), "ts_ms", ["guid"], HOUR_MS)
     count = lambda condition: F.count(F.when(condition, True))
     days = once.groupBy("guid", tumbling_start("ts_ms", DAY_MS).alias("day_start_ms")).agg(
         count(F.col("app")).alias("app_events"),

@@ -62,6 +62,12 @@ def test_ordered_scans_never_move_all_rows_to_one_task(spark, sf_small):
             assert gathered & {"_slice", "_first"} and "file" not in gathered
 
 
+def test_daily_activity_places_rows_by_user_and_hour(spark, sf_small):
+    text = plan(JOBS["user_daily_activity"](spark, sf_small))
+    placed = re.findall(r"Arguments: hashpartitioning\((.*)\), ", text)
+    assert len(placed) == 2 and all(set(re.findall(r"(\w+)#", keys)) <= {"guid", "ts_ms", "_groupingexpression"} for keys in placed)
+
+
 def test_lookup_falls_back_to_a_shuffle_join_beyond_the_limit(spark, sf_small):
     from pyspark.sql import functions as F
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventflow.operators.funnel import three_step_funnel
 from eventflow.operators.graph import friendships, suggest_friends
-from eventflow.operators.ordering import HOUR_US, SLICE, Prefix, fit_slice_width, order_slice, with_next, with_prefix
+from eventflow.operators.ordering import HOUR_US, SLICE, Prefix, distinct_in_slices, fit_slice_width, order_slice, with_next, with_prefix
 from eventflow.operators.repair import repair_events
 from eventflow.operators.return_forecast import DAY_MS, return_probability
 from eventflow.plans import users
@@ -79,6 +79,46 @@ def test_slices_fit_rows_that_all_arrive_in_one_hour(spark):
     assert fit_slice_width(calm, "at") == fit_slice_width(calm.limit(0), "at") == HOUR_US
 
 
+def test_equal_rows_count_once_in_their_slice(spark):
+    draw = random.Random(4)
+    rows = [tuple(draw.choice([None, *range(3)]) for _ in range(3)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "k long, t long, v long").repartition(5)
+    once = distinct_in_slices(df, "t", ["k"], slice_width=2)
+    assert sorted(map(str, once.select("k", "t", "v").collect())) == sorted(map(str, df.distinct().collect()))
+    tasks = once.withColumn("task", F.spark_partition_id()).groupBy(SLICE, "k").agg(F.count_distinct("task").alias("n"))
+    assert tasks.agg(F.max("n")).first()[0] == 1
+    assert distinct_in_slices(df.limit(0), "t", ["k"]).count() == 0
+
+
+def test_daily_activity_of_odd_rows(spark, scratch):
+    day = users.DAY_MS
+    # made-up events: seq, guid, session, kind, time, info
+    events = [
+        (1, 7, "A", "appLaunch", 5, {"x": "1", "y": None}),
+        (2, 7, "A", "appLaunch", 5, {"y": None, "x": "1"}),  # the first one again
+        (3, 7, "A", "appLaunch", 5, {"x": "1"}),
+        (4, 7, "A", "appLaunch", 5, {}),
+        (5, 7, "A", "appLaunch", 5, None),
+        (6, 7, "A", "appLaunch", 5, None),  # the one before again
+        (7, 7, None, "A", 5, None),
+        (8, 7, "A", None, 5, None),
+        (9, 7, None, None, day, None),
+        (10, None, "A", "appLaunch", 5, None),
+    ]
+    # made-up page views, one of them landed twice
+    lines = ["7,e1,5,p1,30", "7,e1,5,p1,30,,", " 7 ,e1,5,p1,31", "7,,5,,2", "8,e1,-1,p1,4", "x,e1,5,p1,30", "7,e1,5", ""]
+    made = {
+        "app_events": [(*e, e[4], 0) for e in events],
+        "page_event_lines": [("f", i, value, None) for i, value in enumerate(lines)],
+        "profile_snapshot": [("7", "40", "Ubrich", None)],
+    }
+    for name, rows in made.items():
+        spark.createDataFrame(rows, tables.SCHEMAS[name]).write.parquet(tables.table_path(scratch, name))
+    assert sorted(map(tuple, users.user_daily_activity(spark, scratch).collect())) == [
+        (7, 0, 6, 4, 3, 63, "40", "Ubrich"), (7, day, 1, 0, 0, 0, "40", "Ubrich"), (8, -day, 0, 0, 1, 4, None, None),
+    ]
+
+
 def test_repaired_events_keep_one_row_per_event(spark):
     # made-up events: seq, guid, session, kind, time, info
     rows = [

page_transitions: move each page view once instead of twice

Symptom: page_transitions shuffled 116 MB and read 144 MB for 0.01 GB of input.
Evidence: All views were shuffled once to remove re-landed lines (29 MB), again by hour and user to find the next page (42 MB), and partly a third time for the first view of each hour (11 MB).
Fix: Re-landed lines are dropped where a user's hour already lies together and in order, and the search for the next page uses that placement and that sort. user_top_pages shares the step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 466 -> 396 s, shuffle 1.24 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 306 -> 273 MB; at 6 GB of input CPU 1432 -> 969 s, shuffle 7.72 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 570 -> 545 MB; with hot keys, at 1 GB of input CPU 473 -> 366 s, shuffle 1.24 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 306 -> 273 MB.

@@ -233,11 +233,13 @@ def with_next(
 
     Rows look ahead within their slice.  The last one of a slice gets the
     first row of the key's next slice, of which there is one per slice and key.
-    The result doesn't depend on ``slice_width`` (see ``order_slice``).
+    The result doesn't depend on ``slice_width`` (see ``order_slice``).  Rows
+    that ``distinct_in_slices`` has placed by the same order and keys, none
+    of them nullable, keep their slices and stay where they are.
     """
     order_by = list(order_by)
     df, keys, helper_keys = _non_null_keys(df, list(keys))
-    rows = df.withColumn(SLICE, order_slice(df, order_by[0], slice_width))
+    rows = df if SLICE in df.columns else df.withColumn(SLICE, order_slice(df, order_by[0], slice_width))
     own = F.struct(*columns)
     order = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order_by])
     ahead = F.lead(own).over(Window.partitionBy(SLICE, *keys).orderBy(*order_by))

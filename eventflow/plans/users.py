@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventflow.functions.lines import PAGE_EVENT_FIELDS, parse_integer, parse_page_events
+from eventflow.functions.lines import parse_integer, parse_page_events
 from eventflow.operators.funnel import three_step_funnel
 from eventflow.operators.graph import friendships, suggest_friends
 from eventflow.operators.joins import lookup
-from eventflow.operators.ordering import Prefix, distinct_in_slices, session_summary, with_next, with_prefix
+from eventflow.operators.ordering import SLICE, Prefix, distinct_in_slices, session_summary, with_next, with_prefix
 from eventflow.operators.return_forecast import return_probability
 from eventflow.operators.time_windows import tumbling_start
 from eventflow.sources import tables
@@ -20,9 +20,11 @@ VISIT_GAP_MS = 30_000
 FORECAST_CUTOFF_MS = 1_772_928_000_000  # 2026-03-08 00:00 UTC; the day after it is known, so forecasts can be judged
 
 
-def _views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid page views; lines that landed more than once count once."""
-    return parse_page_events(tables.page_event_lines(spark, tables_dir)).groupBy(*PAGE_EVENT_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
+def _views(spark: SparkSession, tables_dir: str, slice_ms: int = HOUR_MS) -> DataFrame:
+    """Valid page views, placed and sorted by slice, user, time and page; lines that landed more than once count once."""
+    views = parse_page_events(tables.page_event_lines(spark, tables_dir))
+    views = views.withColumn("guid", F.coalesce("guid", F.lit(0)))  # never null in valid views, which Spark can't tell
+    return distinct_in_slices(views, "ts_ms", ["guid"], slice_ms, sort_by=[SLICE, "guid", "ts_ms", "page_id"])
 
 
 def user_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +69,7 @@ def ad_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_transitions(spark: SparkSession, tables_dir: str, slice_ms: int = HOUR_MS) -> DataFrame:
     """How often users go straight from one page to the next within 30 seconds, for every pair of pages."""
-    views = _views(spark, tables_dir).select("guid", "ts_ms", "page_id")
+    views = _views(spark, tables_dir, slice_ms).select("guid", "ts_ms", "page_id", SLICE)
     followed = with_next(views, ["ts_ms", "page_id"], ["ts_ms", "page_id"], keys=["guid"], slice_width=slice_ms)
     steps = followed.where(F.col("next.ts_ms") - F.col("ts_ms") <= VISIT_GAP_MS)
     # Counted per user first, so that distinct users need no set.

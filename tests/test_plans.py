@@ -68,6 +68,13 @@ def test_daily_activity_places_rows_by_user_and_hour(spark, sf_small):
     assert len(placed) == 2 and all(set(re.findall(r"(\w+)#", keys)) <= {"guid", "ts_ms", "_groupingexpression"} for keys in placed)
 
 
+def test_transitions_move_each_view_once_before_they_are_counted(spark, sf_small):
+    text = plan(JOBS["page_transitions"](spark, sf_small))
+    inputs = re.findall(r"\(\d+\) Exchange\s*\nInput \[\d+\]: \[([^\]]*)\]\nArguments: (.*)", text)
+    views = [arguments for columns, arguments in inputs if "ts_ms#" in columns]
+    assert views and all("REPARTITION_BY_COL" in arguments for arguments in views)
+
+
 def test_lookup_falls_back_to_a_shuffle_join_beyond_the_limit(spark, sf_small):
     from pyspark.sql import functions as F
 

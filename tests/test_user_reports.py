@@ -119,6 +119,24 @@ def test_daily_activity_of_odd_rows(spark, scratch):
     ]
 
 
+@pytest.mark.parametrize("width", [7, 50_000, users.HOUR_MS])
+def test_transitions_of_odd_rows(spark, scratch, width):
+    draw = random.Random(5)
+    # made-up page views, many of them landed twice, some at equal times
+    views = {(draw.choice([1, 2, 0]), draw.choice(["e1", ""]), 9_000 * draw.randint(-30, 90), draw.choice(["a", "b", ""]), 1) for _ in range(300)}
+    lines = [",".join(map(str, v)) for v in [*views, *list(views)[:99]]] + [",e1,5,a,1", "1,e1,x,a,1", "", None]
+    rows = [("f", i, line, None) for i, line in enumerate(lines)]
+    spark.createDataFrame(rows, tables.SCHEMAS["page_event_lines"]).write.parquet(tables.table_path(scratch, "page_event_lines"))
+    found = defaultdict(list)
+    for guid in range(3):
+        own = sorted((t, page) for g, _, t, page, _ in views if g == guid)
+        for (t, page), (later, following) in zip(own, own[1:]):
+            if later - t <= 30_000:
+                found[page, following].append(guid)
+    got = {(r.from_page, r.to_page): (r.n, r.users) for r in users.page_transitions(spark, scratch, width).collect()}
+    assert got == {pages: (len(who), len(set(who))) for pages, who in found.items()}
+
+
 def test_repaired_events_keep_one_row_per_event(spark):
     # made-up events: seq, guid, session, kind, time, info
     rows = [

op12_hard_negatives: search only the best column groups for high scores

Symptom: op12_hard_negatives spent most of its CPU time in Python, 476 of 691 seconds a GB.
Evidence: For 64 anchors and 12,000 vectors the scores took 9 ms to compute, but picking the best ones took 390 ms: each of an anchor's five windows built its own masks and partitioned every score again.
Fix: Scores are ranked once per block. Each window takes the maximum of groups of 64 columns and searches only the groups that can hold its best rows. All pairs are still scored, and ties still go to the smaller id.
Effect: at 0.6 GB of input CPU 228 -> 183 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 3830 -> 1280 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 490 -> 96 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 0.6 GB of input CPU 192 -> 199 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -24,6 +24,8 @@ from eventflow.session import materialize, ship_package
 
 BLOCK_ROWS = 32_768
 _ANCHORS = 64  # anchors multiplied with a block at once
+_GROUP = 64  # columns of scores that share one maximum
+_NOWHERE = np.iinfo(np.int64).min
 
 _PAIRS = "anchor_id long, vec_id long, score long"
 _MINED = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
@@ -47,16 +49,26 @@ def _components(batch: pa.RecordBatch) -> np.ndarray:
     return m.astype(np.float64) if not m.size or np.abs(m).max() ** 2.0 * m.shape[1] < 2**52 else m
 
 
-def _first(score: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of the k highest allowed scores of each row, ties to the left."""
+def _places(score: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """Allowed scores as numbers of which the left one is higher at a tie, filled up to whole groups of columns."""
     n = score.shape[1]
-    place = np.where(allowed, score * n + np.arange(n - 1, -1, -1), np.iinfo(np.int64).min)
-    if k < n:
-        best = np.argpartition(place, n - k, axis=1)[:, n - k :]
-    else:
-        best = np.broadcast_to(np.arange(n), place.shape)
-    row, at = np.nonzero(np.take_along_axis(allowed, best, axis=1))
-    return row, best[row, at]
+    place = np.full((len(score), -(-n // _GROUP) * _GROUP), _NOWHERE)
+    place[:, :n] = np.where(allowed, score * n + np.arange(n - 1, -1, -1), _NOWHERE)
+    return place
+
+
+def _highest(place: np.ndarray, k: int, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the k highest places in each row, made from n scores.
+
+    They lie in the k groups of columns with the highest maxima, so only these few groups are searched.
+    """
+    groups = place.reshape(len(place), _GROUP, -1)
+    top = groups.max(axis=1)
+    best = np.argpartition(top, max(top.shape[1] - k, 0), axis=1)[:, max(top.shape[1] - k, 0) :]
+    near = np.take_along_axis(groups, best[:, None, :], axis=2).reshape(len(place), -1)
+    found = np.partition(near, max(near.shape[1] - k, 0), axis=1)[:, max(near.shape[1] - k, 0) :]
+    row, at = np.nonzero(found != _NOWHERE)
+    return row, n - 1 - found[row, at] % n
 
 
 def _by_block(pick: Callable[..., tuple[np.ndarray, np.ndarray]]):
@@ -98,7 +110,7 @@ def _by_block(pick: Callable[..., tuple[np.ndarray, np.ndarray]]):
 
 
 def _positives(k: int):
-    return lambda score, same, own, asked: _first(score, same & ~own, k)
+    return lambda score, same, own, asked: _highest(_places(score, same & ~own), k, score.shape[1])
 
 
 def _negatives(k: int, low: int, high: int):
@@ -106,14 +118,17 @@ def _negatives(k: int, low: int, high: int):
         opened = asked.column("opened")
         ends = opened.offsets.to_numpy()
         flat, count = opened.values.to_numpy(), np.diff(ends)
+        n = score.shape[1]
+        place = _places(score, ~same & ~own)
         found = [np.zeros(0, np.int64)]
         for nth in range(int(count.max(initial=0))):
             has = count > nth
-            positive = np.where(has, flat[np.minimum(ends[:-1] + nth, len(flat) - 1)], 0)[:, None]
-            inside = (score * 100 >= positive * low) & (score * 100 <= positive * high)
-            row, col = _first(score, inside & ~same & ~own & has[:, None], k)
-            found.append(row * score.shape[1] + col)
-        return np.divmod(np.unique(np.concatenate(found)), score.shape[1])
+            positive = np.where(has, flat[np.minimum(ends[:-1] + nth, len(flat) - 1)], 0)
+            above = np.where(has, (positive * high // 100 + 1) * n, _NOWHERE)[:, None]
+            row, col = _highest(np.where(place < above, place, _NOWHERE), k, n)
+            inside = score[row, col] * 100 >= positive[row] * low
+            found.append(row[inside] * n + col[inside])
+        return np.divmod(np.unique(np.concatenate(found)), n)
 
     return pick
 

@@ -130,6 +130,29 @@ def test_negatives_equal_brute_force(spark, monkeypatch, block_rows):
     assert hard_negatives.mine(vectors, vectors.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n", [1, 3, 64, 65, 1000])
+def test_highest_scores_equal_a_full_sort(n):
+    draw = np.random.default_rng(4)
+    score = draw.integers(-9, 9, (20, n))  # many ties
+    allowed = draw.random((20, n)) < np.linspace(0, 1, 20)[:, None]
+    for k in (1, 3, 70):
+        row, col = hard_negatives._highest(hard_negatives._places(score, allowed), k, n)
+        want = [(i, j) for i in range(20) for j in sorted(np.flatnonzero(allowed[i]), key=lambda j: (-score[i, j], j))[:k]]
+        assert sorted(zip(row.tolist(), col.tolist())) == sorted(want)
+
+
+def test_negatives_of_negative_and_missing_positives(spark):
+    # made-up vectors: two labels that point away from each other, and one row alone in its label
+    x = [(i, i % 2, [(-1) ** i * (i % 5), i % 3, -1]) for i in range(40)] + [(50, 2, [3, 1, 2]), (100, 0, [-4, -3, 1])]
+    vectors = spark.createDataFrame(x, "vec_id long, label int, v array<long>")
+    got = hard_negatives.mine(vectors, vectors.where("vec_id % 10 = 0")).collect()
+    want = _mined_by_hand(x, [r for r in x if r[0] % 10 == 0])
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+    assert not any(r.anchor_id == 50 for r in got)
+    best = min(sorted((int(np.dot(x[-1][2], v)) for i, label, v in x if label == 0 and i != 100), reverse=True)[:5])
+    assert best < 0
+
+
 # Made-up credentials and ordinary text in every test below.
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
